@@ -8,6 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civicledger.operators import dashboard as dash
+from civicledger.operators import metrics
+from civicledger.operators.dashboard import DashboardFilters
 from civicledger.plans.warehouse import Warehouse
 
 
@@ -183,3 +186,136 @@ def project_coverage_current(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def project_participant_current(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _wh(spark, raw_dir).project_participant_current.drop("ingestion_id")
+
+
+# Dashboard ------------------------------------------------------------------
+def filter_projects(spark: SparkSession, raw_dir: str, filters: DashboardFilters | None = None) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return dash.filter_projects(w.market_overview_current, w.project_location_current, w.current_ingestion, filters)
+
+
+def filtered_kpis(spark: SparkSession, raw_dir: str, filters: DashboardFilters | None = None) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return dash.filtered_kpis(w.market_overview_current, w.project_location_current, w.current_ingestion, filters)
+
+
+def filtered_status_counts(spark: SparkSession, raw_dir: str, filters: DashboardFilters | None = None) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return dash.filtered_status_counts(
+        w.market_overview_current, w.project_location_current, w.current_ingestion, filters
+    )
+
+
+def investment_band(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return dash.investment_bands(_wh(spark, raw_dir).market_overview_current)
+
+
+def registration_period_projects(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return dash.registration_period_projects(w.market_overview_current, w.current_ingestion)
+
+
+def partial_data_flags(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return dash.partial_data_flags(w.market_overview_current, w.project_location_current)
+
+
+def map_points(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return dash.map_points(_wh(spark, raw_dir).project_location_current)
+
+
+def filter_options(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return dash.filter_options(w.market_overview_current, w.project_location_current)
+
+
+def project_location_label(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return dash.project_location_label(w.market_overview_current, w.project_location_current)
+
+
+def project_coverage_label(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return dash.project_coverage_label(_wh(spark, raw_dir).project_coverage_current)
+
+
+def study_divergence(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return dash.study_divergence(w.current_projects, w.feasibility_study_current)
+
+
+def unique_project_lookup(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return dash.unique_project_lookup(_wh(spark, raw_dir).market_overview_current)
+
+
+def status_history_head(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return dash.status_history_head(_wh(spark, raw_dir).project_status_history_current)
+
+
+def funding_share(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return dash.funding_share(w.project_investment_current, w.market_overview_current)
+
+
+# Fan-out-safe metrics --------------------------------------------------------
+def projects_by_municipality(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return metrics.projects_by_municipality(_wh(spark, raw_dir).project_location_current)
+
+
+def projects_by_organization(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return metrics.projects_by_organization(_wh(spark, raw_dir).market_overview_current)
+
+
+def investment_by_organization(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return metrics.investment_by_organization(_wh(spark, raw_dir).market_overview_current)
+
+
+def projects_by_registration_year(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return metrics.projects_by_registration_year(_wh(spark, raw_dir).market_overview_current)
+
+
+def active_over_80_by_municipality(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return metrics.active_over_80_by_municipality(
+        w.market_overview_current, w.project_location_current, w.execution_current
+    )
+
+
+def top_project_by_municipality(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return metrics.top_project_by_municipality(w.market_overview_current, w.project_location_current)
+
+
+def extreme_contracts_by_municipality(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return metrics.extreme_contracts_by_municipality(
+        w.market_overview_current, w.project_location_current, w.contract_current
+    )
+
+
+def max_contract_by_organization(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return metrics.max_contract_by_organization(w.market_overview_current, w.contract_current)
+
+
+def contract_and_commitment_per_project(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return metrics.contract_and_commitment_per_project(w.contract_current, w.commitment_current)
+
+
+def child_counts_by_organization(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return metrics.child_counts_by_organization(
+        w.market_overview_current, w.contract_current, w.project_participant_current
+    )
+
+
+def contract_count_current(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return metrics.contract_count(_wh(spark, raw_dir).contract_current)
+
+
+def investment_ranking(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return metrics.investment_ranking(_wh(spark, raw_dir).market_overview_current)
+
+
+def positive_investment_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return metrics.positive_investment_totals(_wh(spark, raw_dir).market_overview_current)
