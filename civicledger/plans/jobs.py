@@ -8,10 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civicledger.operators import audit, landing, quality, questions
 from civicledger.operators import dashboard as dash
 from civicledger.operators import metrics
 from civicledger.operators.dashboard import DashboardFilters
+from civicledger.plans.build import build_warehouse
 from civicledger.plans.warehouse import Warehouse
+from civicledger.sources import RAW_TABLES
+from civicledger.streaming.inbox import inbox_path, land_inbox_stream
 
 
 def _wh(spark: SparkSession, raw_dir: str) -> Warehouse:
@@ -319,3 +323,147 @@ def investment_ranking(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def positive_investment_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
     return metrics.positive_investment_totals(_wh(spark, raw_dir).market_overview_current)
+
+
+# Landing and load audits -----------------------------------------------------
+def _raw_tables(w: Warehouse) -> dict[str, DataFrame]:
+    return {name: w.raw[name] for name in RAW_TABLES}
+
+
+def landing_load(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return landing.landing_load(_wh(spark, raw_dir).raw["page_inbox"])
+
+
+def inbox_stream_landing(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return land_inbox_stream(spark, inbox_path(raw_dir)).records()
+
+
+def resource_progress_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
+    job = land_inbox_stream(spark, inbox_path(raw_dir))
+    return job.progress(_wh(spark, raw_dir).ingestion_resource)
+
+
+def audit_page_envelope(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return landing.audit_page_envelope(_wh(spark, raw_dir).raw["page_inbox"])
+
+
+def audit_repeated_page(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return audit.audit_repeated_page(_wh(spark, raw_dir).raw["page_inbox"])
+
+
+def audit_totals_changed(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return audit.audit_totals_changed(w.raw["ingestion_page"], w.raw["page_inbox"])
+
+
+def audit_failed_resource_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return audit.audit_failed_resource_counts(w.ingestion_resource, w.raw["ingestion_page"])
+
+
+def audit_resource_reconcile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return audit.audit_resource_reconcile(w.ingestion_resource, w.raw["ingestion_page"], _raw_tables(w))
+
+
+def audit_run_publishable(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return audit.audit_run_publishable(w.ingestion_run, w.ingestion_resource)
+
+
+def skip_known_snapshot(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return audit.skip_known_snapshot(_wh(spark, raw_dir).ingestion_run)
+
+
+def source_update_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return audit.source_update_check(w.raw["raw_source_update"], w.ingestion_run)
+
+
+def record_hash_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return audit.record_hash_check(_raw_tables(_wh(spark, raw_dir)))
+
+
+def scope_hash_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return audit.scope_hash_check(_wh(spark, raw_dir).ingestion_run)
+
+
+def run_status_rules(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return audit.run_status_rules(_wh(spark, raw_dir).ingestion_run)
+
+
+# Whole transform job ----------------------------------------------------------
+def warehouse_build(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Write every Silver and Gold table and return rows per (table, load) read back from them."""
+    return build_warehouse(spark, raw_dir).row_counts
+
+
+# Data quality -----------------------------------------------------------------
+def dq_current_is_latest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return quality.dq_current_is_latest(w.ingestion_run, w.current_ingestion)
+
+
+def dq_view_grain(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return quality.dq_view_grain(w.market_overview_current, w.project_investment_current, w.project_location_current)
+
+
+def dq_scope(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return quality.dq_scope(w.fct_project_snapshot, w.stg_project)
+
+
+def dq_snapshot_relationships(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return quality.dq_snapshot_relationships(
+        w.fct_project_snapshot, w.fct_planned_investment, w.project_locations, w.fct_contract, w.fct_commitment
+    )
+
+
+def dq_coordinates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.dq_coordinates(_wh(spark, raw_dir).project_location_current)
+
+
+def dq_participant_identity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.dq_participant_identity(_wh(spark, raw_dir).project_participants)
+
+
+def dq_published_has_source_date(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.dq_published_has_source_date(_wh(spark, raw_dir).ingestion_run)
+
+
+def dq_silver_gold_reconcile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return quality.dq_silver_gold_reconcile(
+        w.stg_project, w.project_investment_items, w.ingestion_run, w.fct_project_snapshot, w.fct_planned_investment
+    )
+
+
+def dq_metadata_reconcile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return quality.dq_metadata_reconcile(
+        w.snapshot_metadata_current, w.fct_project_snapshot, w.fct_planned_investment, w.project_locations, w.current_ingestion
+    )
+
+
+def dq_staging_keeps_snapshots(spark: SparkSession, raw_dir: str) -> DataFrame:
+    w = _wh(spark, raw_dir)
+    return quality.dq_staging_keeps_snapshots(w.raw["raw_project"], w.stg_project)
+
+
+def dq_integrity_suite(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.dq_integrity_suite(_wh(spark, raw_dir))
+
+
+def dq_views_use_current(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.dq_views_use_current(_wh(spark, raw_dir))
+
+
+def dq_unique_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.dq_unique_keys(_wh(spark, raw_dir))
+
+
+# Question log -----------------------------------------------------------------
+def question_classify(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return questions.question_classify(_wh(spark, raw_dir).raw["conversations"])

@@ -28,6 +28,18 @@ class Warehouse:
     def open(cls, spark: SparkSession, raw_dir: str) -> "Warehouse":
         return cls(RawInputs(spark, raw_dir))
 
+    def with_tables(self, tables: dict[str, DataFrame]) -> "Warehouse":
+        """Use the given DataFrames (e.g. written tables) for these relations.
+
+        Relations built later on this instance read from them instead of
+        recomputing them from the raw records.
+        """
+        for name, df in tables.items():
+            if not isinstance(getattr(type(self), name, None), cached_property):
+                raise AttributeError(f"unknown warehouse relation {name!r}")
+            self.__dict__[name] = df
+        return self
+
     @property
     def spark(self) -> SparkSession:
         return self.raw.spark
