@@ -15,7 +15,7 @@ from civicledger.operators.dashboard import DashboardFilters
 from civicledger.plans.build import build_warehouse
 from civicledger.plans.warehouse import Warehouse
 from civicledger.sources import RAW_TABLES
-from civicledger.streaming.inbox import inbox_path, land_inbox_stream
+from civicledger.streaming.inbox import INBOX_FILE, land_inbox_stream
 
 
 def _wh(spark: SparkSession, raw_dir: str) -> Warehouse:
@@ -335,11 +335,11 @@ def landing_load(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def inbox_stream_landing(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return land_inbox_stream(spark, inbox_path(raw_dir)).records()
+    return land_inbox_stream(spark, raw_dir, INBOX_FILE).records()
 
 
 def resource_progress_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
-    job = land_inbox_stream(spark, inbox_path(raw_dir))
+    job = land_inbox_stream(spark, raw_dir, INBOX_FILE)
     return job.progress(_wh(spark, raw_dir).ingestion_resource)
 
 

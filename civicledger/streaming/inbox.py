@@ -20,8 +20,6 @@ resource is recomputed from the landed page table after every batch.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,9 +48,10 @@ class InboxLanding:
     and the stream checkpoint; reuse the same ``out_dir`` to resume.
     """
 
-    def __init__(self, spark: SparkSession, inbox_path: str, out_dir: str):
+    def __init__(self, spark: SparkSession, inbox_dir: str, out_dir: str, file_glob: str = "*.parquet"):
         self.spark = spark
-        self.inbox_path = inbox_path
+        self.inbox_dir = inbox_dir
+        self.file_glob = file_glob
         self.out_dir = out_dir.rstrip("/")
 
     def _path(self, name: str) -> str:
@@ -95,7 +94,12 @@ class InboxLanding:
 
     def run(self) -> None:
         """Process everything available now, then stop (resumable with the same ``out_dir``)."""
-        stream = self.spark.readStream.schema(INBOX_SCHEMA).parquet(self.inbox_path)
+        stream = (
+            self.spark.readStream.schema(INBOX_SCHEMA)
+            .option("pathGlobFilter", self.file_glob)
+            .option("maxFilesPerTrigger", 64)
+            .parquet(self.inbox_dir)
+        )
         query = (
             stream.writeStream.foreachBatch(self._land_batch)
             .option("checkpointLocation", self._path("_checkpoint"))
@@ -177,12 +181,14 @@ PROGRESS_SCHEMA = T.StructType(
 )
 
 
-def land_inbox_stream(spark: SparkSession, inbox_path: str, out_dir: str | None = None) -> InboxLanding:
-    """Run the landing stream over ``inbox_path`` into ``out_dir`` (a fresh work folder by default)."""
-    job = InboxLanding(spark, inbox_path, out_dir or new_output_dir(spark, "inbox-landing"))
+def land_inbox_stream(
+    spark: SparkSession, inbox_dir: str, file_glob: str = "*.parquet", out_dir: str | None = None
+) -> InboxLanding:
+    """Run the landing stream over the inbox files into ``out_dir`` (a fresh work folder by default)."""
+    job = InboxLanding(spark, inbox_dir, out_dir or new_output_dir(spark, "inbox-landing"), file_glob)
     job.run()
     return job
 
 
-def inbox_path(raw_dir: str) -> str:
-    return os.path.join(raw_dir, "page_inbox.parquet")
+# File name of the fetched-envelope table inside a landed-tables folder.
+INBOX_FILE = "page_inbox.parquet"
