@@ -46,8 +46,12 @@ def keep_latest(df: DataFrame, partition: list[Column], order: list[Column]) ->
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
-_LATEST_BY_POSITION = [F.col("fetched_at").desc(), F.col("page_number").desc(), F.col("record_index").desc()]
-_LATEST_BY_HASH = [F.col("fetched_at").desc(), F.col("record_hash").desc()]
+def _latest_by_position() -> list[Column]:
+    return [F.col("fetched_at").desc(), F.col("page_number").desc(), F.col("record_index").desc()]
+
+
+def _latest_by_hash() -> list[Column]:
+    return [F.col("fetched_at").desc(), F.col("record_hash").desc()]
 
 
 def _t(member: str) -> Column:
@@ -64,7 +68,7 @@ def project_records(raw_project: DataFrame) -> DataFrame:
     kept = keep_latest(
         parsed,
         [F.col("ingestion_id"), F.coalesce(F.col("project_id"), F.col("record_hash"))],
-        _LATEST_BY_POSITION,
+        _latest_by_position(),
     )
     return kept.select(
         "ingestion_id",
@@ -107,7 +111,7 @@ def stg_geometry(raw_geometry: DataFrame) -> DataFrame:
     kept = keep_latest(
         parsed,
         [F.col("ingestion_id"), F.coalesce(F.col("geometry_id").cast("string"), F.col("record_hash"))],
-        _LATEST_BY_POSITION,
+        _latest_by_position(),
     )
     return kept.select(
         "ingestion_id",
@@ -131,7 +135,7 @@ def stg_contract(raw_contract: DataFrame) -> DataFrame:
     kept = keep_latest(
         parsed,
         [F.col("ingestion_id"), F.col("project_id"), F.coalesce(F.col("contract_source_id"), F.col("record_hash"))],
-        _LATEST_BY_POSITION,
+        _latest_by_position(),
     )
     v = F.col("v")
     return kept.select(
@@ -179,7 +183,7 @@ def stg_commitment(raw_commitment: DataFrame) -> DataFrame:
         _t("id_minuta").alias("minuta"),
         _t("data_emissao").alias("emission_text"),
     )
-    kept = keep_latest(parsed, [F.col("ingestion_id"), *[F.col(c) for c in COMMITMENT_KEY]], _LATEST_BY_HASH)
+    kept = keep_latest(parsed, [F.col("ingestion_id"), *[F.col(c) for c in COMMITMENT_KEY]], _latest_by_hash())
     v = F.col("v")
     return kept.select(
         "ingestion_id",
@@ -205,7 +209,7 @@ def stg_physical_execution(raw_execution: DataFrame) -> DataFrame:
     ]
     w_all = Window.partitionBy(*partition)
     counted = parsed.withColumn("source_record_count", F.count(F.lit(1)).over(w_all))
-    kept = keep_latest(counted, partition, _LATEST_BY_HASH)
+    kept = keep_latest(counted, partition, _latest_by_hash())
     return kept.select(
         "ingestion_id",
         _t("id_projeto_investimento").alias("project_id"),
@@ -230,7 +234,7 @@ def stg_status_history(raw_status: DataFrame) -> DataFrame:
             json_text(v, "id_projeto_investimento"),
             F.coalesce(json_text(v, "id_historico_situacao_investimento"), F.col("record_hash")),
         ],
-        _LATEST_BY_HASH,
+        _latest_by_hash(),
     )
     return kept.select(
         "ingestion_id",
@@ -258,7 +262,7 @@ def stg_feasibility_study(raw_study: DataFrame) -> DataFrame:
     kept = keep_latest(
         parsed,
         [F.col("ingestion_id"), F.col("project_id"), F.col("study_type"), normalize_text(F.col("study_specification"))],
-        _LATEST_BY_HASH,
+        _latest_by_hash(),
     )
     return kept.select(
         "ingestion_id",
