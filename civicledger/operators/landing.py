@@ -83,7 +83,15 @@ def envelope_checks(inbox: DataFrame) -> DataFrame:
         "item_not_object": has_list
         & F.exists(F.col("_data"), lambda e: ~F.coalesce(F.schema_of_variant(e).startswith("OBJECT"), F.lit(False))),
     }
-    checked = parsed.select("*", *[F.coalesce(c, F.lit(False)).alias(f"broken_{r}") for r, c in rules.items()])
+    checked = parsed.select(
+        *inbox.columns,
+        *[F.col(f"_ok_{n}") for n in ENVELOPE_INTS],
+        *[F.col(f"_{n}") for n in ENVELOPE_INTS],
+        F.col("_obj"),
+        F.when(F.col("_data").isNotNull(), n_items).alias("_n_items"),
+        *[F.coalesce(c, F.lit(False)).alias(f"broken_{r}") for r, c in rules.items()],
+    )
+    # The parsed body is dropped here: later steps shuffle only scalar fields and the body text.
     return checked.withColumn("valid", ~F.greatest(*[F.col(f"broken_{r}") for r in PAGE_RULES]))
 
 
@@ -146,7 +154,7 @@ def page_audit_rows(pages: DataFrame) -> DataFrame:
         F.col("_page_number").cast("int").alias("page_number"),
         F.col("requested_page_size").cast("int").alias("requested_page_size"),
         F.col("_page_size").cast("int").alias("returned_page_size"),
-        F.size("_data").cast("int").alias("returned_item_count"),
+        F.col("_n_items").cast("int").alias("returned_item_count"),
         F.col("_total_pages").cast("int").alias("total_pages"),
         F.col("_total_items").cast("int").alias("total_items"),
         F.col("received_at").alias("fetched_at"),

@@ -1,14 +1,13 @@
 """The transform job: write every cleaned and modelled table, check it, publish current views.
 
-``build_warehouse`` materialises the Silver and Gold tables of every load
-as parquet partitioned by ``ingestion_id``.  Writing uses dynamic partition
-overwrite, so re-running a load replaces that load's partitions instead of
-appending; other loads stay untouched.  Each table is conformed to its
-declared schema before it is written.
-
-Once written, later tables and every current view read the written tables
-(not the raw JSON again), which cuts the lineage at each layer border and
-lets the current-load filter prune partitions.
+``materialize_warehouse`` writes the Silver tables of every load from the
+raw records, then the Gold facts from the *written* Silver tables, each as
+parquet partitioned by ``ingestion_id``.  Reading back at each layer border
+cuts the lineage (a lost executor recomputes from the last written layer,
+not from the raw JSON) and lets the one-row current-load filter prune
+partitions of the Gold tables.  Writing uses dynamic partition overwrite,
+so re-running a load replaces that load's partitions instead of appending.
+Every table with a declared schema is conformed to it before it is written.
 """
 
 from __future__ import annotations
@@ -21,9 +20,21 @@ from pyspark.sql import functions as F
 
 from civicledger.operators import quality
 from civicledger.plans.warehouse import Warehouse
-from civicledger.schemas import BUILD_TABLES, enforce
+from civicledger.schemas import BUILD_TABLES, TABLE_DDL, enforce
 from civicledger.session import new_output_dir
 
+# Silver relations written besides the declared tables (exploded project collections).
+SILVER_ITEMS = (
+    "project_investment_items",
+    "project_axis_items",
+    "project_pins",
+    "project_participants",
+    "project_context_items",
+    "project_ppa_elements",
+)
+SILVER_TABLES = tuple(t for t in BUILD_TABLES if t.startswith("stg_")) + SILVER_ITEMS
+GOLD_TABLES = tuple(t for t in BUILD_TABLES if not t.startswith("stg_")) + ("project_locations",)
+
 
 @dataclass
 class BuildResult:
@@ -44,35 +55,49 @@ def _write(df: DataFrame, path: str) -> None:
     )
 
 
-def build_warehouse(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> BuildResult:
-    """Write all Silver and Gold tables of every load under ``out_dir`` and check them.
+def _write_layer(spark: SparkSession, source: Warehouse, tables: tuple[str, ...], out_dir: str) -> dict[str, DataFrame]:
+    written = {}
+    for table in tables:
+        df = getattr(source, table)
+        if table in TABLE_DDL:
+            df = enforce(df, table)
+        path = f"{out_dir}/{table}"
+        _write(df, path)
+        # Column order of the plan is kept (partition columns are appended last on read).
+        written[table] = spark.read.parquet(path).select(*df.columns)
+    return written
 
-    Returns the per-(table, load) row counts, read back from the written
-    tables, and the data-quality failures found on the written warehouse.
-    """
+
+def materialize_warehouse(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> tuple[str, Warehouse]:
+    """Write Silver then Gold under ``out_dir``; return it and a warehouse reading the written tables."""
     out_dir = out_dir or new_output_dir(spark, "warehouse")
-    source = Warehouse.open(spark, raw_dir)
-    written: dict[str, DataFrame] = {}
-    for table in BUILD_TABLES:
-        path = f"{out_dir}/{table}"
-        _write(enforce(getattr(source, table), table), path)
-        written[table] = spark.read.parquet(path)
+    wh = Warehouse.open(spark, raw_dir)
+    wh.with_tables(_write_layer(spark, wh, SILVER_TABLES, out_dir))
+    wh.with_tables(_write_layer(spark, wh, GOLD_TABLES, out_dir))
+    return out_dir, wh
 
-    counts = reduce(
+
+def row_counts(w: Warehouse) -> DataFrame:
+    """Rows per (table, load) of every declared table, for loads having rows."""
+    return reduce(
         DataFrame.unionByName,
         [
-            df.groupBy("ingestion_id").agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(table).alias("table_name"), "ingestion_id", "row_count"
-            )
-            for table, df in written.items()
+            getattr(w, table)
+            .groupBy("ingestion_id")
+            .agg(F.count(F.lit(1)).alias("row_count"))
+            .select(F.lit(table).alias("table_name"), "ingestion_id", "row_count")
+            for table in BUILD_TABLES
         ],
     )
-    published = Warehouse.open(spark, raw_dir).with_tables(written)
-    failures = _quality_failures(published)
-    return BuildResult(out_dir=out_dir, row_counts=counts, quality_failures=failures, warehouse=published)
 
 
-def _quality_failures(w: Warehouse) -> DataFrame:
+def build_warehouse(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> BuildResult:
+    """Write all Silver and Gold tables of every load under ``out_dir`` and check them."""
+    out_dir, wh = materialize_warehouse(spark, raw_dir, out_dir)
+    return BuildResult(out_dir=out_dir, row_counts=row_counts(wh), quality_failures=quality_failures(wh), warehouse=wh)
+
+
+def quality_failures(w: Warehouse) -> DataFrame:
     """Count of offending rows per check (checks with no offending rows are absent)."""
     checks = {
         "dq_scope": quality.dq_scope(w.fct_project_snapshot, w.stg_project),

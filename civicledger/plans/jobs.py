@@ -12,14 +12,15 @@ from civicledger.operators import audit, landing, quality, questions
 from civicledger.operators import dashboard as dash
 from civicledger.operators import metrics
 from civicledger.operators.dashboard import DashboardFilters
-from civicledger.plans.build import build_warehouse
+from civicledger.plans.build import row_counts
+from civicledger.plans.shared import shared_landing, shared_warehouse
 from civicledger.plans.warehouse import Warehouse
 from civicledger.sources import RAW_TABLES
-from civicledger.streaming.inbox import INBOX_FILE, land_inbox_stream
 
 
 def _wh(spark: SparkSession, raw_dir: str) -> Warehouse:
-    return Warehouse.open(spark, raw_dir)
+    """The session's warehouse over ``raw_dir``: Silver and Gold written once, then read."""
+    return shared_warehouse(spark, raw_dir)
 
 
 # Silver ---------------------------------------------------------------------
@@ -335,12 +336,11 @@ def landing_load(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def inbox_stream_landing(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return land_inbox_stream(spark, raw_dir, INBOX_FILE).records()
+    return shared_landing(spark, raw_dir).records()
 
 
 def resource_progress_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
-    job = land_inbox_stream(spark, raw_dir, INBOX_FILE)
-    return job.progress(_wh(spark, raw_dir).ingestion_resource)
+    return shared_landing(spark, raw_dir).progress(_wh(spark, raw_dir).ingestion_resource)
 
 
 def audit_page_envelope(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -394,8 +394,8 @@ def run_status_rules(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # Whole transform job ----------------------------------------------------------
 def warehouse_build(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Write every Silver and Gold table and return rows per (table, load) read back from them."""
-    return build_warehouse(spark, raw_dir).row_counts
+    """Rows per (table, load) of every written Silver and Gold table (building them when needed)."""
+    return row_counts(_wh(spark, raw_dir))
 
 
 # Data quality -----------------------------------------------------------------

@@ -80,7 +80,7 @@ class InboxLanding:
             pages = pages.persist()
             tag = f"batch_id={batch_id}"
             page_rows = pages.select(
-                *PAGE_KEY, F.size("_data").cast("bigint").alias("items"), F.col("received_at")
+                *PAGE_KEY, F.col("_n_items").cast("bigint").alias("items"), F.col("received_at")
             )
             page_rows.write.mode("overwrite").parquet(f"{self._path('pages')}/{tag}")
             landing.landed_records(pages).write.mode("overwrite").parquet(f"{self._path('records')}/{tag}")
