@@ -32,7 +32,9 @@ SILVER_ITEMS = (
     "project_context_items",
     "project_ppa_elements",
 )
-SILVER_TABLES = tuple(t for t in BUILD_TABLES if t.startswith("stg_")) + SILVER_ITEMS
+# The kept project records (parsed payload as VARIANT) are written first, so the
+# typed project table and every collection explode from one parse of the JSON.
+SILVER_TABLES = ("project_records",) + tuple(t for t in BUILD_TABLES if t.startswith("stg_")) + SILVER_ITEMS
 GOLD_TABLES = tuple(t for t in BUILD_TABLES if not t.startswith("stg_")) + ("project_locations",)
 
 
@@ -58,6 +60,8 @@ def _write(df: DataFrame, path: str) -> None:
 def _write_layer(spark: SparkSession, source: Warehouse, tables: tuple[str, ...], out_dir: str) -> dict[str, DataFrame]:
     written = {}
     for table in tables:
+        if table in written:
+            continue
         df = getattr(source, table)
         if table in TABLE_DDL:
             df = enforce(df, table)
@@ -65,6 +69,8 @@ def _write_layer(spark: SparkSession, source: Warehouse, tables: tuple[str, ...]
         _write(df, path)
         # Column order of the plan is kept (partition columns are appended last on read).
         written[table] = spark.read.parquet(path).select(*df.columns)
+        # Relations built later in this layer read what was just written.
+        source.with_tables({table: written[table]})
     return written
 
 
