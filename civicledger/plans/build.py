@@ -68,7 +68,8 @@ def _write_layer(spark: SparkSession, source: Warehouse, tables: tuple[str, ...]
         path = f"{out_dir}/{table}"
         _write(df, path)
         # Column order of the plan is kept (partition columns are appended last on read).
-        written[table] = spark.read.parquet(path).select(*df.columns)
+        # Read with the plan's schema: an empty table leaves no data file to infer it from.
+        written[table] = spark.read.schema(df.schema).parquet(path).select(*df.columns)
         # Relations built later in this layer read what was just written.
         source.with_tables({table: written[table]})
     return written
