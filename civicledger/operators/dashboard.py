@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from civicledger.functions import NOT_INFORMED, blank_to_null, label, strip_outer_whitespace, utc_date
 from civicledger.operators.current import IN_EXECUTION
+from civicledger.operators.ranking import grouped_row_number
 
 # Planned-investment bands: (inclusive upper bound, label), then the label above the last bound.
 INVESTMENT_BANDS = (
@@ -200,10 +201,15 @@ def filter_options(market: DataFrame, locations: DataFrame) -> DataFrame:
     for p in parts[1:]:
         options = options.unionByName(p)
     options = options.distinct()
-    w = Window.partitionBy("filter_name").orderBy(
-        (F.col("option") == NOT_INFORMED).asc(), F.lower(F.col("option")).asc(), F.col("option").asc()
+    # Option lists can be long (every municipality, every organisation), so the
+    # numbering is range-partitioned instead of one window task per filter.
+    numbered = grouped_row_number(
+        options,
+        ["filter_name"],
+        [(F.col("option") == NOT_INFORMED).asc(), F.lower(F.col("option")).asc(), F.col("option").asc()],
+        "position",
     )
-    return options.withColumn("position", F.row_number().over(w))
+    return numbered.select("filter_name", "option", F.col("position").cast("int").alias("position"))
 
 
 _LOCATION_ORDER = ["municipality_name", "ibge_code", "geometry_id", "latitude", "longitude", "uf", "pin_name"]

@@ -60,3 +60,17 @@ def test_active_over_80_counts_distinct_projects(spark):
     )
     got = {r["municipality_name"]: r["project_count"] for r in metrics.active_over_80_by_municipality(market, loc, execs).collect()}
     assert got == {"X": 1, "Z": 0}
+
+
+def test_grouped_row_number_matches_sorting(spark):
+    from civicledger.operators.ranking import grouped_row_number
+
+    rng = random.Random(3)
+    rows = [(rng.choice(["a", "b", None, "c"]), f"v{rng.randint(0, 10_000):05d}-{i}") for i in range(700)]
+    df = spark.createDataFrame(rows, "g string, v string").repartition(5)
+    got = {(r["g"], r["v"]): r["pos"] for r in grouped_row_number(df, ["g"], [F.col("v").asc()], "pos").collect()}
+    expected = {}
+    for g in {r[0] for r in rows}:
+        for i, v in enumerate(sorted(v for gg, v in rows if gg == g)):
+            expected[(g, v)] = i + 1
+    assert got == expected
