@@ -373,3 +373,20 @@ def current_rows(df: DataFrame, current: DataFrame) -> DataFrame:
 def dedupe_key_text(*cols: str) -> Column:
     """Grain value text: the values joined with ``||``, null as the sentinel."""
     return F.concat_ws("||", *[sentinel(F.col(c)) for c in cols])
+
+
+def project_detail_current(spine: DataFrame, projects: DataFrame, investments: DataFrame, current: DataFrame) -> DataFrame:
+    """Wide header of each current project (all typed source attributes) with its investment total."""
+    key = ["ingestion_id", "project_id"]
+    header = of_current(spine, current).select(*key, "project_snapshot_key", "organization_key", "source_updated_at", "ingested_at")
+    attrs = of_current(projects, current).drop("source_fetched_at")
+    totals = project_investment_totals(of_current(investments, current))
+    return header.join(attrs, key).join(totals, key, "left")
+
+
+def bridge_rows_current(bridge: DataFrame, dimension: DataFrame | None, on: str | None, current: DataFrame) -> DataFrame:
+    """Rows of a bridge for the current load, with the dimension's columns when given."""
+    rows = of_current(bridge, current)
+    if dimension is not None and on is not None:
+        rows = rows.join(dimension, on, "left")
+    return rows

@@ -133,7 +133,9 @@ def filter_projects(
         out = out.crossJoin(F.broadcast(reference_date(current))).filter(
             F.col("registration_date").isNotNull() & in_period(F.col("registration_date"), F.col("ref"), period)
         )
-    if f.municipality:
+    if f.municipality and locations is None:
+        out = filter_by_municipality_text(out, f.municipality)
+    elif f.municipality:
         located = locations.filter(label(F.col("municipality_name")).isin(*sorted(f.municipality))).select(
             "project_id"
         )
@@ -328,3 +330,61 @@ def funding_share(investments: DataFrame, market: DataFrame) -> DataFrame:
         .select("project_id", "funding_source_name", share.alias("share_pct"))
         .withColumn("bar_width", F.least(F.greatest(F.col("share_pct"), F.lit(0.0)), F.lit(100.0)))
     )
+
+
+# Separators of a joined municipality list used by the text fallback filter.
+MUNICIPALITY_SEPARATORS = r"\s*[,;|]\s*"
+
+
+def filter_by_municipality_text(market: DataFrame, chosen: frozenset[str]) -> DataFrame:
+    """Fallback municipality filter on the joined ``municipality_names`` text of each project."""
+    names = F.split(F.coalesce(F.col("municipality_names"), F.lit("")), MUNICIPALITY_SEPARATORS)
+    labels = F.transform(names, lambda n: strip_outer_whitespace(n))
+    return market.filter(F.arrays_overlap(labels, F.array(*[F.lit(c) for c in sorted(chosen)])))
+
+
+def participants_by_role(participants: DataFrame) -> DataFrame:
+    """Participants of each project grouped by role, organisations listed by name."""
+    order = F.struct(
+        F.col("organization_name").isNull().alias("_null"),
+        F.col("organization_name").alias("organization_name"),
+        F.col("organization_cnpj").alias("organization_cnpj"),
+        F.col("organization_key").alias("organization_key"),
+    )
+    return participants.groupBy("project_id", "role").agg(
+        F.count(F.lit(1)).alias("participant_count"),
+        F.transform(
+            F.array_sort(F.collect_list(order)),
+            lambda x: F.struct(x["organization_name"].alias("organization_name"), x["organization_cnpj"].alias("organization_cnpj")),
+        ).alias("organizations"),
+    )
+
+
+# Detail sections of one project -> (warehouse relation, deterministic order).
+DETAIL_SECTIONS = {
+    "header": ("project_detail_current", ["project_id"]),
+    "investments": ("project_investment_current", ["funding_source_name"]),
+    "locations": ("project_location_current", ["row_type", "municipality_name", "geometry_id", "pin_name"]),
+    "axis_types": ("project_axis_type_current", ["position"]),
+    "participants": ("project_participant_current", ["role", "organization_name", "organization_key"]),
+    "ppas": ("project_ppa_current", ["position"]),
+    "restriction_areas": ("project_restriction_area_current", ["position"]),
+    "photo_indicators": ("project_photo_indicator_current", ["position"]),
+    "contracts": ("contract_current", ["contract_source_id", "source_record_hash"]),
+    "commitments": ("commitment_current", ["emission_date", "commitment_number", "source_record_hash"]),
+    "commitment_totals": ("project_commitment_totals_current", ["project_id"]),
+    "executions": ("execution_current", ["execution_id", "source_record_hash"]),
+    "status_history": ("project_status_history_current", ["event_date", "semantic_key"]),
+    "feasibility_studies": ("feasibility_study_current", ["study_type", "study_specification", "source_record_hash"]),
+    "coverage": ("project_coverage_current", ["section_name"]),
+}
+
+
+def project_detail_sections(w, project_id: str) -> dict[str, DataFrame]:
+    """Every detail section of one current project, each its own filtered plan (no cross-fact join)."""
+    return {
+        section: getattr(w, relation).filter(F.col("project_id") == project_id).orderBy(
+            *[F.col(c).asc_nulls_last() for c in order]
+        )
+        for section, (relation, order) in DETAIL_SECTIONS.items()
+    }

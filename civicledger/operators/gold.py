@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicledger.functions import clean_text, hash_key, organization_key, sentinel
+from civicledger.functions import MISSING, clean_text, hash_key, organization_key, sentinel
 
 # Scope of the published warehouse (compared exactly: case and Unicode form matter).
 SCOPE_UF = "CE"
@@ -267,3 +267,76 @@ def dim_intervention(projects: DataFrame) -> DataFrame:
 
 def dim_funding_source(investments: DataFrame) -> DataFrame:
     return investments.select("funding_source_name").filter(F.col("funding_source_name").isNotNull()).distinct()
+
+
+def _bridge(items: DataFrame, spine: DataFrame, *cols) -> DataFrame:
+    return items.join(_snapshot_cols(spine), SNAPSHOT_KEY).select(*SNAPSHOT_KEY, "project_snapshot_key", *cols)
+
+
+def dim_location(locations: DataFrame) -> DataFrame:
+    """Distinct places of in-scope geometries (``locations`` = project_locations)."""
+    return locations.select("geometry_id", "municipality_name", "ibge_code", "uf").distinct()
+
+
+def dim_pin(pins: DataFrame, spine: DataFrame) -> DataFrame:
+    """Reference pins of in-scope project snapshots."""
+    return in_scope_items(pins, spine).select(
+        *SNAPSHOT_KEY, "source_record_hash", "position", "pin_name", "latitude", "longitude"
+    )
+
+
+def bridge_project_pin(pins: DataFrame, spine: DataFrame) -> DataFrame:
+    return _bridge(pins, spine, "position", "pin_name", "latitude", "longitude")
+
+
+def bridge_project_participant(participants: DataFrame, spine: DataFrame) -> DataFrame:
+    """Participants of in-scope project snapshots, per role and organisation key."""
+    return _bridge(participants, spine, "role", "organization_key", "organization_name", "organization_cnpj", "source_count")
+
+
+def restriction_area_key():
+    return F.md5(F.coalesce(F.col("value"), F.lit(MISSING)))
+
+
+def dim_restriction_area(context_items: DataFrame, spine: DataFrame) -> DataFrame:
+    """Distinct restriction areas of in-scope projects; the key hashes the trimmed text."""
+    return (
+        in_scope_items(context_items.filter(F.col("collection") == "restriction_area"), spine)
+        .select(restriction_area_key().alias("restriction_area_key"), F.col("value").alias("restriction_area"))
+        .distinct()
+    )
+
+
+def bridge_project_ppa(ppa_elements: DataFrame, spine: DataFrame) -> DataFrame:
+    return _bridge(
+        ppa_elements.select(
+            *SNAPSHOT_KEY,
+            "position",
+            hash_key(sentinel(F.col("ppa_type_raw")), sentinel(F.col("ppa_description_raw"))).alias("ppa_key"),
+        ),
+        spine,
+        "position",
+        "ppa_key",
+    )
+
+
+def bridge_project_restriction_area(context_items: DataFrame, spine: DataFrame) -> DataFrame:
+    return _bridge(
+        context_items.filter(F.col("collection") == "restriction_area").select(
+            *SNAPSHOT_KEY, "position", restriction_area_key().alias("restriction_area_key")
+        ),
+        spine,
+        "position",
+        "restriction_area_key",
+    )
+
+
+def bridge_project_photo_indicator(context_items: DataFrame, spine: DataFrame) -> DataFrame:
+    return _bridge(
+        context_items.filter(F.col("collection") == "photo_indicator").select(
+            *SNAPSHOT_KEY, "position", F.col("value").alias("photo_indicator")
+        ),
+        spine,
+        "position",
+        "photo_indicator",
+    )

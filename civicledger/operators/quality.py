@@ -13,7 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicledger.functions import MISSING, clean_text, json_text, sentinel
+from civicledger.functions import clean_text, json_text, sentinel
+from civicledger.operators.audit import RUN_STATES
 from civicledger.operators.current import IN_EXECUTION
 from civicledger.operators.gold import SCOPE_NATURE, SCOPE_SPECIES, SCOPE_UF
 
@@ -249,26 +250,14 @@ def dq_integrity_suite(w) -> DataFrame:
     """
     spine = w.fct_project_snapshot.select("project_snapshot_key")
     snap_key = ["project_snapshot_key"]
-    context = w.project_context_items.join(w.fct_project_snapshot.select(*_SNAP, "project_snapshot_key"), _SNAP)
-    ppa_bridge = context.filter(F.col("collection") == "ppa")
-    restriction_bridge = context.filter(F.col("collection") == "restriction_area")
-    photo_bridge = context.filter(F.col("collection") == "photo_indicator")
-    ctx_key = F.concat_ws(":", F.col("ingestion_id"), F.col("source_record_hash"), F.col("collection"), F.col("position").cast("string"))
-    participants = w.project_participants.join(w.fct_project_snapshot.select(*_SNAP, "project_snapshot_key"), _SNAP)
-    part_key = F.concat_ws(":", F.col("ingestion_id"), F.col("source_record_hash"), F.col("role"), F.col("organization_key"))
-
-    ppa_elements = w.project_ppa_elements.select(
-        *_SNAP,
-        F.concat_ws(":", F.col("ingestion_id"), F.col("source_record_hash"), F.lit("ppa"), F.col("position").cast("string")).alias("record_key"),
-        F.md5(F.concat_ws("||", sentinel(F.col("ppa_type_raw")), sentinel(F.col("ppa_description_raw")))).alias("ppa_key"),
-    ).join(w.fct_project_snapshot.select(*_SNAP), _SNAP, "left_semi")
-    restriction_dim = w.project_context_items.filter(F.col("collection") == "restriction_area").select(
-        F.md5(F.coalesce(F.col("value"), F.lit(MISSING))).alias("restriction_area_key")
-    )
-    restriction_keys = restriction_bridge.select(
-        ctx_key.alias("record_key"), F.md5(F.coalesce(F.col("value"), F.lit(MISSING))).alias("restriction_area_key")
-    )
 
+    def bridge_key(*cols: str) -> Column:
+        return F.concat_ws(":", F.col("ingestion_id"), F.col("project_id"), *[F.col(c).cast("string") for c in cols])
+
+    ppa_bridge = w.bridge_project_ppa.withColumn("record_key", bridge_key("position"))
+    restriction_bridge = w.bridge_project_restriction_area.withColumn("record_key", bridge_key("position"))
+    photo_bridge = w.bridge_project_photo_indicator.withColumn("record_key", bridge_key("position"))
+    participants = w.bridge_project_participant.withColumn("record_key", bridge_key("role", "organization_key"))
     coverage = w.project_coverage_current
     cov_key = F.concat(F.col("project_id"), F.lit(":"), F.col("section_name"))
     history = w.project_status_history_current
@@ -279,13 +268,15 @@ def dq_integrity_suite(w) -> DataFrame:
         _orphans("physical_execution_without_project_snapshot", w.fct_physical_execution, spine, snap_key, _record_key()),
         _orphans("status_event_without_project_snapshot", w.fct_status_event, spine, snap_key, _record_key()),
         _orphans("feasibility_study_without_project_snapshot", w.fct_feasibility_study, spine, snap_key, _record_key()),
-        _orphans("participant_without_project_snapshot", participants, spine, snap_key, part_key),
-        _orphans("ppa_without_project_snapshot", ppa_bridge, spine, snap_key, ctx_key),
-        _orphans("restriction_without_project_snapshot", restriction_bridge, spine, snap_key, ctx_key),
-        _orphans("photo_indicator_without_project_snapshot", photo_bridge, spine, snap_key, ctx_key),
+        _orphans("participant_without_project_snapshot", participants, spine, snap_key, F.col("record_key")),
+        _orphans("ppa_without_project_snapshot", ppa_bridge, spine, snap_key, F.col("record_key")),
+        _orphans("restriction_without_project_snapshot", restriction_bridge, spine, snap_key, F.col("record_key")),
+        _orphans("photo_indicator_without_project_snapshot", photo_bridge, spine, snap_key, F.col("record_key")),
         _orphans("contract_without_supplier_dimension", w.fct_contract, w.dim_supplier, ["supplier_key"], _record_key()),
-        _orphans("ppa_without_dimension", ppa_elements, w.dim_ppa, ["ppa_key"], F.col("record_key")),
-        _orphans("restriction_without_dimension", restriction_keys, restriction_dim, ["restriction_area_key"], F.col("record_key")),
+        _orphans("ppa_without_dimension", ppa_bridge, w.dim_ppa, ["ppa_key"], F.col("record_key")),
+        _orphans(
+            "restriction_without_dimension", restriction_bridge, w.dim_restriction_area, ["restriction_area_key"], F.col("record_key")
+        ),
         w.fct_physical_execution.filter(F.col("source_record_count") < 1).select(
             F.lit("physical_execution_invalid_source_count").alias("failure_type"), _record_key().alias("record_key")
         ),
@@ -382,3 +373,38 @@ def dq_unique_keys(w) -> DataFrame:
                 .select(F.lit(table).alias("table_name"), F.lit("not_null").alias("check"), "key_value", "row_count")
             )
     return _union(parts)
+
+
+def dq_not_null(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
+    """Rows per (table, column) with a null where the column is declared not null."""
+    return _union(
+        [
+            df.filter(F.col(c).isNull()).agg(F.count(F.lit(1)).alias("row_count")).select(
+                F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), "row_count"
+            )
+            for c in columns
+        ]
+    ).filter(F.col("row_count") > 0)
+
+
+def dq_accepted_values(df: DataFrame, table: str, column: str, accepted: list[str]) -> DataFrame:
+    """Values of ``column`` outside its declared domain, with their counts (nulls are not checked)."""
+    return (
+        df.filter(F.col(column).isNotNull() & ~F.col(column).isin(*accepted))
+        .groupBy(F.col(column).cast("string").alias("value"))
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "value", "row_count")
+    )
+
+
+def dq_relationships(child: DataFrame, parent: DataFrame, on: list[str], name: str) -> DataFrame:
+    """Child keys (non-null) with no parent row: a declared foreign key that does not hold."""
+    keys = child.select(*on).dropna()
+    return keys.join(parent.select(*on).distinct(), on, "left_anti").select(F.lit(name).alias("relationship"), *on)
+
+
+def dq_declared_domains(w) -> DataFrame:
+    """Declared domain checks: run states and resource states of the audit tables."""
+    return dq_accepted_values(w.ingestion_run, "ingestion_run", "status", list(RUN_STATES)).unionByName(
+        dq_accepted_values(w.ingestion_resource, "ingestion_resource", "status", ["running", "succeeded", "failed"])
+    )

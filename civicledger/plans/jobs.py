@@ -7,8 +7,9 @@ The functions only declare plans; the caller triggers execution.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from civicledger.operators import audit, landing, quality, questions
+from civicledger.operators import audit, landing, quality, questions, results
 from civicledger.operators import dashboard as dash
 from civicledger.operators import metrics
 from civicledger.operators.dashboard import DashboardFilters
@@ -467,3 +468,52 @@ def dq_unique_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
 # Question log -----------------------------------------------------------------
 def question_classify(spark: SparkSession, raw_dir: str) -> DataFrame:
     return questions.question_classify(_wh(spark, raw_dir).raw["conversations"])
+
+
+# Added queries -------------------------------------------------------------------
+def audit_source_changed(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return audit.audit_source_changed(_wh(spark, raw_dir).raw["raw_source_update"])
+
+
+def run_status_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return audit.run_status_summary(_wh(spark, raw_dir).ingestion_run)
+
+
+def project_detail_current(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _wh(spark, raw_dir).project_detail_current.drop("ingestion_id")
+
+
+def dim_restriction_area(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _wh(spark, raw_dir).dim_restriction_area
+
+
+def project_axis_type_current(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _wh(spark, raw_dir).project_axis_type_current
+
+
+def project_ppa_current(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _wh(spark, raw_dir).project_ppa_current
+
+
+def project_restriction_area_current(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _wh(spark, raw_dir).project_restriction_area_current
+
+
+def project_photo_indicator_current(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _wh(spark, raw_dir).project_photo_indicator_current
+
+
+def participants_by_role(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return dash.participants_by_role(_wh(spark, raw_dir).project_participant_current)
+
+
+def market_list_page(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """First page of the public project list (name, then id), within the interactive result budget."""
+    market = _wh(spark, raw_dir).market_overview_current
+    return results.bounded_result(
+        results.public_columns(market), [F.col("project_name").asc_nulls_last(), F.col("project_id").asc()]
+    )
+
+
+def dq_declared_domains(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.dq_declared_domains(_wh(spark, raw_dir))

@@ -171,6 +171,38 @@ class Warehouse:
     def dim_funding_source(self) -> DataFrame:
         return gold.dim_funding_source(self.fct_planned_investment)
 
+    @cached_property
+    def dim_location(self) -> DataFrame:
+        return gold.dim_location(self.project_locations)
+
+    @cached_property
+    def dim_pin(self) -> DataFrame:
+        return gold.dim_pin(self.project_pins, self.fct_project_snapshot)
+
+    @cached_property
+    def dim_restriction_area(self) -> DataFrame:
+        return gold.dim_restriction_area(self.project_context_items, self.fct_project_snapshot)
+
+    @cached_property
+    def bridge_project_pin(self) -> DataFrame:
+        return gold.bridge_project_pin(self.project_pins, self.fct_project_snapshot)
+
+    @cached_property
+    def bridge_project_participant(self) -> DataFrame:
+        return gold.bridge_project_participant(self.project_participants, self.fct_project_snapshot)
+
+    @cached_property
+    def bridge_project_ppa(self) -> DataFrame:
+        return gold.bridge_project_ppa(self.project_ppa_elements, self.fct_project_snapshot)
+
+    @cached_property
+    def bridge_project_restriction_area(self) -> DataFrame:
+        return gold.bridge_project_restriction_area(self.project_context_items, self.fct_project_snapshot)
+
+    @cached_property
+    def bridge_project_photo_indicator(self) -> DataFrame:
+        return gold.bridge_project_photo_indicator(self.project_context_items, self.fct_project_snapshot)
+
     # Current snapshot -------------------------------------------------------
     @cached_property
     def current_ingestion(self) -> DataFrame:
@@ -241,6 +273,32 @@ class Warehouse:
             self.project_participants, self.fct_project_snapshot, self.current_ingestion
         )
 
+    @cached_property
+    def project_detail_current(self) -> DataFrame:
+        return cur.project_detail_current(
+            self.fct_project_snapshot, self.stg_project, self.fct_planned_investment, self.current_ingestion
+        )
+
+    @cached_property
+    def project_axis_type_current(self) -> DataFrame:
+        return cur.bridge_rows_current(
+            self.bridge_project_axis_type, self.dim_axis_type, "axis_type_key", self.current_ingestion
+        )
+
+    @cached_property
+    def project_ppa_current(self) -> DataFrame:
+        return cur.bridge_rows_current(self.bridge_project_ppa, self.dim_ppa, "ppa_key", self.current_ingestion)
+
+    @cached_property
+    def project_restriction_area_current(self) -> DataFrame:
+        return cur.bridge_rows_current(
+            self.bridge_project_restriction_area, self.dim_restriction_area, "restriction_area_key", self.current_ingestion
+        )
+
+    @cached_property
+    def project_photo_indicator_current(self) -> DataFrame:
+        return cur.bridge_rows_current(self.bridge_project_photo_indicator, None, None, self.current_ingestion)
+
     @cached_property
     def contract_current(self) -> DataFrame:
         return cur.current_rows(self.fct_contract, self.current_ingestion)
