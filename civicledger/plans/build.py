@@ -12,6 +12,7 @@ Every table with a declared schema is conformed to it before it is written.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -32,10 +33,17 @@ SILVER_ITEMS = (
     "project_context_items",
     "project_ppa_elements",
 )
-# The kept project records (parsed payload as VARIANT) are written first, so the
-# typed project table and every collection explode from one parse of the JSON.
-SILVER_TABLES = ("project_records",) + tuple(t for t in BUILD_TABLES if t.startswith("stg_")) + SILVER_ITEMS
+SILVER_TABLES = tuple(t for t in BUILD_TABLES if t.startswith("stg_")) + SILVER_ITEMS
 GOLD_TABLES = tuple(t for t in BUILD_TABLES if not t.startswith("stg_")) + ("project_locations",)
+# Write order: the kept project records (parsed payload as VARIANT) come first, so the
+# typed project table and every collection explode from one parse of the JSON; the
+# project spine comes before the facts that join to it.
+LAYERS = (
+    ("project_records",),
+    SILVER_TABLES,
+    ("fct_project_snapshot",),
+    tuple(t for t in GOLD_TABLES if t != "fct_project_snapshot"),
+)
 
 
 @dataclass
@@ -57,30 +65,41 @@ def _write(df: DataFrame, path: str) -> None:
     )
 
 
-def _write_layer(spark: SparkSession, source: Warehouse, tables: tuple[str, ...], out_dir: str) -> dict[str, DataFrame]:
-    written = {}
-    for table in tables:
-        if table in written:
-            continue
-        df = getattr(source, table)
-        if table in TABLE_DDL:
-            df = enforce(df, table)
-        path = f"{out_dir}/{table}"
-        _write(df, path)
-        # Column order of the plan is kept (partition columns are appended last on read).
-        # Read with the plan's schema: an empty table leaves no data file to infer it from.
-        written[table] = spark.read.schema(df.schema).parquet(path).select(*df.columns)
-        # Relations built later in this layer read what was just written.
-        source.with_tables({table: written[table]})
+def _write_table(spark: SparkSession, source: Warehouse, table: str, out_dir: str) -> DataFrame:
+    df = getattr(source, table)
+    if table in TABLE_DDL:
+        df = enforce(df, table)
+    path = f"{out_dir}/{table}"
+    _write(df, path)
+    # Read with the plan's schema: an empty table leaves no data file to infer it from.
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def _write_layer(
+    spark: SparkSession, source: Warehouse, tables: tuple[str, ...], out_dir: str, parallelism: int
+) -> dict[str, DataFrame]:
+    """Write independent tables of one layer as concurrent Spark jobs.
+
+    Tables of a layer depend only on earlier layers, so their jobs can share
+    the cluster at once; small tables then no longer wait for each other.
+    """
+    plans = {t: getattr(source, t) for t in tables}  # build every plan on this thread first
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = {t: pool.submit(_write_table, spark, source, t, out_dir) for t in plans}
+        written = {t: f.result() for t, f in futures.items()}
+    # Relations built later read what was just written.
+    source.with_tables(written)
     return written
 
 
-def materialize_warehouse(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> tuple[str, Warehouse]:
+def materialize_warehouse(
+    spark: SparkSession, raw_dir: str, out_dir: str | None = None, parallelism: int = 4
+) -> tuple[str, Warehouse]:
     """Write Silver then Gold under ``out_dir``; return it and a warehouse reading the written tables."""
     out_dir = out_dir or new_output_dir(spark, "warehouse")
     wh = Warehouse.open(spark, raw_dir)
-    wh.with_tables(_write_layer(spark, wh, SILVER_TABLES, out_dir))
-    wh.with_tables(_write_layer(spark, wh, GOLD_TABLES, out_dir))
+    for layer in LAYERS:
+        _write_layer(spark, wh, layer, out_dir, parallelism)
     return out_dir, wh
 
 

@@ -16,7 +16,7 @@ from civicledger.operators.dashboard import DashboardFilters
 from civicledger.plans.build import row_counts
 from civicledger.plans.shared import shared_landing, shared_warehouse
 from civicledger.plans.warehouse import Warehouse
-from civicledger.sources import RAW_TABLES
+from civicledger.sources import RAW_TABLES, RawInputs
 
 
 def _wh(spark: SparkSession, raw_dir: str) -> Warehouse:
@@ -155,7 +155,7 @@ def project_locations(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # Current snapshot -----------------------------------------------------------
 def current_ingestion(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _wh(spark, raw_dir).current_ingestion
+    return Warehouse(_raw(spark, raw_dir)).current_ingestion
 
 
 def market_overview_current(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -328,12 +328,17 @@ def positive_investment_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 # Landing and load audits -----------------------------------------------------
-def _raw_tables(w: Warehouse) -> dict[str, DataFrame]:
-    return {name: w.raw[name] for name in RAW_TABLES}
+def _raw(spark: SparkSession, raw_dir: str) -> RawInputs:
+    """The landed tables alone, for queries that need no modelled relation."""
+    return RawInputs(spark, raw_dir)
+
+
+def _raw_tables(raw: RawInputs) -> dict[str, DataFrame]:
+    return {name: raw[name] for name in RAW_TABLES}
 
 
 def landing_load(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return landing.landing_load(_wh(spark, raw_dir).raw["page_inbox"])
+    return landing.landing_load(_raw(spark, raw_dir)["page_inbox"])
 
 
 def inbox_stream_landing(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -345,52 +350,52 @@ def resource_progress_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def audit_page_envelope(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return landing.audit_page_envelope(_wh(spark, raw_dir).raw["page_inbox"])
+    return landing.audit_page_envelope(_raw(spark, raw_dir)["page_inbox"])
 
 
 def audit_repeated_page(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return audit.audit_repeated_page(_wh(spark, raw_dir).raw["page_inbox"])
+    return audit.audit_repeated_page(_raw(spark, raw_dir)["page_inbox"])
 
 
 def audit_totals_changed(spark: SparkSession, raw_dir: str) -> DataFrame:
-    w = _wh(spark, raw_dir)
-    return audit.audit_totals_changed(w.raw["ingestion_page"], w.raw["page_inbox"])
+    raw = _raw(spark, raw_dir)
+    return audit.audit_totals_changed(raw["ingestion_page"], raw["page_inbox"])
 
 
 def audit_failed_resource_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
-    w = _wh(spark, raw_dir)
-    return audit.audit_failed_resource_counts(w.ingestion_resource, w.raw["ingestion_page"])
+    raw = _raw(spark, raw_dir)
+    return audit.audit_failed_resource_counts(raw["ingestion_resource"], raw["ingestion_page"])
 
 
 def audit_resource_reconcile(spark: SparkSession, raw_dir: str) -> DataFrame:
-    w = _wh(spark, raw_dir)
-    return audit.audit_resource_reconcile(w.ingestion_resource, w.raw["ingestion_page"], _raw_tables(w))
+    raw = _raw(spark, raw_dir)
+    return audit.audit_resource_reconcile(raw["ingestion_resource"], raw["ingestion_page"], _raw_tables(raw))
 
 
 def audit_run_publishable(spark: SparkSession, raw_dir: str) -> DataFrame:
-    w = _wh(spark, raw_dir)
-    return audit.audit_run_publishable(w.ingestion_run, w.ingestion_resource)
+    raw = _raw(spark, raw_dir)
+    return audit.audit_run_publishable(raw["ingestion_run"], raw["ingestion_resource"])
 
 
 def skip_known_snapshot(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return audit.skip_known_snapshot(_wh(spark, raw_dir).ingestion_run)
+    return audit.skip_known_snapshot(_raw(spark, raw_dir)["ingestion_run"])
 
 
 def source_update_check(spark: SparkSession, raw_dir: str) -> DataFrame:
-    w = _wh(spark, raw_dir)
-    return audit.source_update_check(w.raw["raw_source_update"], w.ingestion_run)
+    raw = _raw(spark, raw_dir)
+    return audit.source_update_check(raw["raw_source_update"], raw["ingestion_run"])
 
 
 def record_hash_check(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return audit.record_hash_check(_raw_tables(_wh(spark, raw_dir)))
+    return audit.record_hash_check(_raw_tables(_raw(spark, raw_dir)))
 
 
 def scope_hash_check(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return audit.scope_hash_check(_wh(spark, raw_dir).ingestion_run)
+    return audit.scope_hash_check(_raw(spark, raw_dir)["ingestion_run"])
 
 
 def run_status_rules(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return audit.run_status_rules(_wh(spark, raw_dir).ingestion_run)
+    return audit.run_status_rules(_raw(spark, raw_dir)["ingestion_run"])
 
 
 # Whole transform job ----------------------------------------------------------
@@ -401,7 +406,7 @@ def warehouse_build(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # Data quality -----------------------------------------------------------------
 def dq_current_is_latest(spark: SparkSession, raw_dir: str) -> DataFrame:
-    w = _wh(spark, raw_dir)
+    w = Warehouse(_raw(spark, raw_dir))
     return quality.dq_current_is_latest(w.ingestion_run, w.current_ingestion)
 
 
@@ -431,7 +436,7 @@ def dq_participant_identity(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def dq_published_has_source_date(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return quality.dq_published_has_source_date(_wh(spark, raw_dir).ingestion_run)
+    return quality.dq_published_has_source_date(_raw(spark, raw_dir)["ingestion_run"])
 
 
 def dq_silver_gold_reconcile(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -467,16 +472,16 @@ def dq_unique_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # Question log -----------------------------------------------------------------
 def question_classify(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return questions.question_classify(_wh(spark, raw_dir).raw["conversations"])
+    return questions.question_classify(_raw(spark, raw_dir)["conversations"])
 
 
 # Added queries -------------------------------------------------------------------
 def audit_source_changed(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return audit.audit_source_changed(_wh(spark, raw_dir).raw["raw_source_update"])
+    return audit.audit_source_changed(_raw(spark, raw_dir)["raw_source_update"])
 
 
 def run_status_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return audit.run_status_summary(_wh(spark, raw_dir).ingestion_run)
+    return audit.run_status_summary(_raw(spark, raw_dir)["ingestion_run"])
 
 
 def project_detail_current(spark: SparkSession, raw_dir: str) -> DataFrame:
