@@ -3,7 +3,7 @@
 The dashboard filters current projects by nine combined criteria and then
 computes its figures on the surviving set.  Here the surviving set never
 leaves Spark: it is a DataFrame of project ids that later plans join with
-``left_semi`` (no id list travels through the driver).
+``left_semi`` (no id list travels through the Spark driver).
 """
 
 from __future__ import annotations
@@ -388,3 +388,46 @@ def project_detail_sections(w, project_id: str) -> dict[str, DataFrame]:
         )
         for section, (relation, order) in DETAIL_SECTIONS.items()
     }
+
+
+NOT_INFORMED_BY_SOURCE = "Não informado pela fonte"
+
+
+def location_rows(locations: DataFrame) -> DataFrame:
+    """Location rows labelled for display: type, municipality with state, and coordinates when both exist."""
+    name = blank_to_null(strip_outer_whitespace(F.col("municipality_name")))
+    uf = blank_to_null(strip_outer_whitespace(F.col("uf")))
+    both = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    return locations.select(
+        "project_id",
+        F.when(name.isNotNull(), F.lit("Município")).otherwise(F.lit("Ponto de referência")).alias("location_type"),
+        F.when(name.isNull(), F.lit(NOT_INFORMED_BY_SOURCE))
+        .when(uf.isNull(), name)
+        .otherwise(F.concat(name, F.lit(" — "), uf))
+        .alias("municipality_label"),
+        F.when(
+            both, F.concat(F.col("latitude").cast("string"), F.lit(", "), F.col("longitude").cast("string"))
+        ).otherwise(F.lit(NOT_INFORMED_BY_SOURCE)).alias("coordinates"),
+        "pin_name",
+        "geometry_id",
+    )
+
+
+def joined_unique_values(df: DataFrame, group: list[str], value: str, order: list[str]) -> DataFrame:
+    """Distinct non-blank values per group joined with ``, `` in first-seen order, else not informed.
+
+    Groups are small (one project's rows); the first-seen position comes from
+    a window over the group and the join from one ordered ``collect_list``.
+    """
+    text = blank_to_null(strip_outer_whitespace(F.col(value).cast("string")))
+    w = Window.partitionBy(*group).orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    seq = df.select(*group, text.alias("_v"), F.row_number().over(w).alias("_seq")).filter(F.col("_v").isNotNull())
+    firsts = seq.groupBy(*group, "_v").agg(F.min("_seq").alias("_seq"))
+    return firsts.groupBy(*group).agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_seq", "_v"))), lambda x: x["_v"]), ", ").alias(value)
+    )
+
+
+def search_projects(market: DataFrame, pattern: str) -> DataFrame:
+    """Current projects whose name matches a case-insensitive ``LIKE`` pattern."""
+    return market.filter(F.col("project_name").ilike(pattern))

@@ -175,3 +175,17 @@ def positive_investment_totals(market: DataFrame) -> DataFrame:
         F.count_distinct("project_id").alias("project_count"),
         F.sum("planned_investment_amount").alias("planned_investment_amount"),
     )
+
+
+def project_count(market: DataFrame) -> DataFrame:
+    return market.agg(F.count_distinct("project_id").alias("project_count"))
+
+
+def in_execution_count(market: DataFrame) -> DataFrame:
+    """Distinct current projects whose status is exactly the in-execution label."""
+    return market.filter(F.col("source_status") == IN_EXECUTION).agg(F.count_distinct("project_id").alias("project_count"))
+
+
+def status_recount(market: DataFrame) -> DataFrame:
+    """Distinct current projects per source status (null is a group)."""
+    return market.groupBy("source_status").agg(F.count_distinct("project_id").alias("project_count"))

@@ -6,7 +6,7 @@ cell and byte budget of an ordered result and says whether it cut anything;
 :func:`public_columns` drops internal columns before anything is shown.
 Both are plans: the budget is applied by Spark (``limit`` plus a running
 byte sum over the first ``max_rows + 1`` rows only), never by pulling the
-whole result to the driver.
+whole result to the Spark driver.
 """
 
 from __future__ import annotations

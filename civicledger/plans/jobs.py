@@ -522,3 +522,15 @@ def market_list_page(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def dq_declared_domains(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.dq_declared_domains(_wh(spark, raw_dir))
+
+
+def project_location_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return dash.location_rows(_wh(spark, raw_dir).project_location_current)
+
+
+def in_execution_count(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return metrics.in_execution_count(_wh(spark, raw_dir).market_overview_current)
+
+
+def status_recount(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return metrics.status_recount(_wh(spark, raw_dir).market_overview_current)
