@@ -15,6 +15,8 @@ from civicledger.functions.columns import (
     guard_year,
     hash_key,
     json_array,
+    json_decimal_text,
+    json_integer_text,
     json_text,
     label,
     normalize_text,
@@ -39,6 +41,8 @@ __all__ = [
     "guard_year",
     "hash_key",
     "json_array",
+    "json_decimal_text",
+    "json_integer_text",
     "json_text",
     "label",
     "normalize_text",

@@ -40,6 +40,23 @@ def json_text(v: Column, member: str) -> Column:
     return F.try_variant_get(v, f"$.{member}", "string")
 
 
+def json_integer_text(v: Column, member: str) -> Column:
+    """Member text for an integer guard, with JSON numbers judged as they were written.
+
+    VARIANT keeps a number's value, not its spelling: ``7.0`` and ``1e3`` come
+    back as integral text.  Written that way they are not integers, so a
+    member stored as a decimal or floating-point number yields null here.
+    """
+    kind = F.schema_of_variant(F.try_variant_get(v, f"$.{member}", "variant"))
+    return F.when(~(kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")) | kind.isNull(), json_text(v, member))
+
+
+def json_decimal_text(v: Column, member: str) -> Column:
+    """Member text for a decimal guard; a number written with an exponent (stored as a float) is null."""
+    kind = F.schema_of_variant(F.try_variant_get(v, f"$.{member}", "variant"))
+    return F.when(~kind.isin("DOUBLE", "FLOAT") | kind.isNull(), json_text(v, member))
+
+
 def json_array(v: Column, member: str) -> Column:
     """``array<variant>`` when the member is a JSON array, else null."""
     return F.try_variant_get(v, f"$.{member}", "array<variant>")

@@ -17,6 +17,8 @@ from civicledger.functions import (
     guard_decimal,
     guard_int,
     json_array,
+    json_decimal_text,
+    json_integer_text,
     json_text,
     organization_key,
 )
@@ -35,13 +37,17 @@ def _e(member: str) -> Column:
     return clean_text(json_text(F.col("e"), member))
 
 
+def _e_int(member: str) -> Column:
+    return clean_text(json_integer_text(F.col("e"), member))
+
+
 def project_investment_items(records: DataFrame) -> DataFrame:
     """One row per planned-investment item: funding source and exact amount."""
     return _explode(records, "investimentos_previstos").select(
         *_RECORD,
         "position",
         _e("desc_nome_fonte_recurso").alias("funding_source_name"),
-        guard_decimal(F.trim(json_text(F.col("e"), "vl_investimento_previsto"))).alias("amount"),
+        guard_decimal(F.trim(json_decimal_text(F.col("e"), "vl_investimento_previsto"))).alias("amount"),
     )
 
 
@@ -50,11 +56,11 @@ def project_axis_items(records: DataFrame) -> DataFrame:
     return _explode(records, "eixos_tipos").select(
         *_RECORD,
         "position",
-        guard_int(_e("id_eixo")).alias("axis_id"),
+        guard_int(_e_int("id_eixo")).alias("axis_id"),
         _e("eixo").alias("axis_name"),
-        guard_int(_e("id_tipo")).alias("type_id"),
+        guard_int(_e_int("id_tipo")).alias("type_id"),
         _e("tipo").alias("type_name"),
-        guard_int(_e("id_subtipo")).alias("subtype_id"),
+        guard_int(_e_int("id_subtipo")).alias("subtype_id"),
         _e("subtipo").alias("subtype_name"),
     )
 

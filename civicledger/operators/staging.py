@@ -28,6 +28,8 @@ from civicledger.functions import (
     guard_local_datetime,
     guard_unsigned_bigint,
     guard_year,
+    json_decimal_text,
+    json_integer_text,
     json_text,
     normalize_text,
 )
@@ -58,6 +60,16 @@ def _t(member: str) -> Column:
     return clean_text(json_text(F.col("v"), member))
 
 
+def _int_text(member: str) -> Column:
+    """Trimmed member text for integer guards (numbers judged as written)."""
+    return clean_text(json_integer_text(F.col("v"), member))
+
+
+def _dec_text(member: str) -> Column:
+    """Untrimmed member text for decimal guards (numbers judged as written)."""
+    return json_decimal_text(F.col("v"), member)
+
+
 def project_records(raw_project: DataFrame) -> DataFrame:
     """The kept project record of every (load, project), with its parsed payload.
 
@@ -92,13 +104,13 @@ def stg_project(records: DataFrame) -> DataFrame:
         _t("organizacao_resp").alias("organization_name"),
         _t("cnpj_organizacao_resp").alias("organization_cnpj"),
         guard_date(_t("dt_cadastro")).alias("registration_date"),
-        guard_year(_t("ano_cadastro")).alias("registration_year"),
+        guard_year(_int_text("ano_cadastro")).alias("registration_year"),
         guard_date(_t("dt_inicial_prevista")).alias("expected_start_date"),
         guard_date(_t("dt_final_prevista")).alias("expected_end_date"),
         guard_date(_t("dt_inicial_efetiva")).alias("actual_start_date"),
         guard_date(_t("dt_final_efetiva")).alias("actual_end_date"),
-        guard_int(_t("populacao_beneficiada")).alias("benefited_population"),
-        guard_int(_t("qtd_empregos_gerados")).alias("jobs_created_count"),
+        guard_int(_int_text("populacao_beneficiada")).alias("benefited_population"),
+        guard_int(_int_text("qtd_empregos_gerados")).alias("jobs_created_count"),
         _t("possui_estudo_viabilidade").alias("feasibility_study_indicator"),
         "source_record_hash",
         "source_fetched_at",
@@ -107,7 +119,7 @@ def stg_project(records: DataFrame) -> DataFrame:
 
 def stg_geometry(raw_geometry: DataFrame) -> DataFrame:
     """One row per (load, geometry id), with municipality, state and IBGE code."""
-    parsed = parse_payload(raw_geometry).withColumn("geometry_id", guard_bigint(_t("id_geometria")))
+    parsed = parse_payload(raw_geometry).withColumn("geometry_id", guard_bigint(_int_text("id_geometria")))
     kept = keep_latest(
         parsed,
         [F.col("ingestion_id"), F.coalesce(F.col("geometry_id").cast("string"), F.col("record_hash"))],
@@ -119,7 +131,7 @@ def stg_geometry(raw_geometry: DataFrame) -> DataFrame:
         _t("id_projeto_investimento").alias("project_id"),
         _t("sg_uf").alias("uf"),
         _t("no_municipio").alias("municipality_name"),
-        guard_unsigned_bigint(_t("cod_ibge")).alias("ibge_code"),
+        guard_unsigned_bigint(_int_text("cod_ibge")).alias("ibge_code"),
         _t("origem_geometria").alias("geometry_origin"),
         F.col("record_hash").alias("source_record_hash"),
     )
@@ -148,10 +160,10 @@ def stg_contract(raw_contract: DataFrame) -> DataFrame:
         _t("situacao_contrato").alias("contract_status"),
         guard_date(json_text(v, "vigencia_inicio_contrato")).alias("validity_start_date"),
         guard_date(json_text(v, "vigencia_fim_contrato")).alias("validity_end_date"),
-        guard_decimal(json_text(v, "valor_global_contrato")).alias("global_value"),
-        guard_decimal(json_text(v, "valor_acumulado_contrato")).alias("accumulated_value"),
-        guard_decimal(json_text(v, "valor_utilizado_pi_contrato")).alias("used_value"),
-        guard_decimal(json_text(v, "valor_incluido_contrato")).alias("included_value"),
+        guard_decimal(_dec_text("valor_global_contrato")).alias("global_value"),
+        guard_decimal(_dec_text("valor_acumulado_contrato")).alias("accumulated_value"),
+        guard_decimal(_dec_text("valor_utilizado_pi_contrato")).alias("used_value"),
+        guard_decimal(_dec_text("valor_incluido_contrato")).alias("included_value"),
         F.col("record_hash").alias("source_record_hash"),
     )
 
@@ -190,10 +202,10 @@ def stg_commitment(raw_commitment: DataFrame) -> DataFrame:
         *COMMITMENT_KEY,
         guard_date(F.col("emission_text")).alias("emission_date"),
         _t("credor").alias("creditor_name"),
-        guard_decimal(json_text(v, "valor_empenho")).alias("committed"),
-        guard_decimal(json_text(v, "aliquidar")).alias("to_settle"),
-        guard_decimal(json_text(v, "liquidado")).alias("settled"),
-        guard_decimal(json_text(v, "pago")).alias("paid"),
+        guard_decimal(_dec_text("valor_empenho")).alias("committed"),
+        guard_decimal(_dec_text("aliquidar")).alias("to_settle"),
+        guard_decimal(_dec_text("liquidado")).alias("settled"),
+        guard_decimal(_dec_text("pago")).alias("paid"),
         F.col("record_hash").alias("source_record_hash"),
     )
 
@@ -214,7 +226,7 @@ def stg_physical_execution(raw_execution: DataFrame) -> DataFrame:
         "ingestion_id",
         _t("id_projeto_investimento").alias("project_id"),
         _t("id_execucao_fisica").alias("execution_id"),
-        guard_decimal(json_text(v, "percentual_execucao_fisica")).alias("percentage"),
+        guard_decimal(_dec_text("percentual_execucao_fisica")).alias("percentage"),
         guard_local_datetime(json_text(v, "dt_cadastro_execucao")).alias("registration_at"),
         guard_date(_t("dt_atualizacao_execucao")).alias("update_date"),
         F.coalesce(F.to_json(F.try_variant_get(v, "$.indicativos", "variant")), F.lit("[]")).alias("indicators"),

@@ -102,3 +102,18 @@ def test_utc_date_ignores_session_zone(spark):
         assert df.select(utc_date(F.col("t")).alias("d")).first()["d"] == datetime.date(2026, 8, 22)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_numbers_are_judged_as_written(spark):
+    from civicledger.functions import json_decimal_text, json_integer_text
+
+    df = spark.createDataFrame([('{"a": 7, "b": 7.0, "c": "7", "d": 1e5, "e": 2.50}',)], "p string").select(
+        F.parse_json("p").alias("v")
+    )
+    row = df.select(
+        *[guard_int(json_integer_text(F.col("v"), k)).alias(k) for k in "abc"],
+        guard_decimal(json_decimal_text(F.col("v"), "d")).alias("d"),
+        guard_decimal(json_decimal_text(F.col("v"), "e")).alias("e"),
+    ).first()
+    assert (row["a"], row["b"], row["c"]) == (7, None, 7)
+    assert row["d"] is None and row["e"] == decimal.Decimal("2.5")
