@@ -49,5 +49,6 @@ def shared_landing(spark: SparkSession, raw_dir: str) -> InboxLanding:
     key = _key(spark, raw_dir)
     with _LOCK:
         if key not in _LANDINGS:
-            _LANDINGS[key] = land_inbox_stream(spark, raw_dir, INBOX_FILE)
+            resources = spark.read.parquet(f"{raw_dir.rstrip('/')}/ingestion_resource.parquet")
+            _LANDINGS[key] = land_inbox_stream(spark, raw_dir, INBOX_FILE, resources=resources)
         return _LANDINGS[key]

@@ -48,11 +48,19 @@ class InboxLanding:
     and the stream checkpoint; reuse the same ``out_dir`` to resume.
     """
 
-    def __init__(self, spark: SparkSession, inbox_dir: str, out_dir: str, file_glob: str = "*.parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        inbox_dir: str,
+        out_dir: str,
+        file_glob: str = "*.parquet",
+        resources: DataFrame | None = None,
+    ):
         self.spark = spark
         self.inbox_dir = inbox_dir
         self.file_glob = file_glob
         self.out_dir = out_dir.rstrip("/")
+        self.resources = resources
 
     def _path(self, name: str) -> str:
         return f"{self.out_dir}/{name}"
@@ -89,6 +97,11 @@ class InboxLanding:
                 f"{self._path('seen')}/{tag}"
             )
             pages.unpersist()
+            if self.resources is not None:
+                # Progress is rewritten after every micro-batch from the landed pages (idempotent).
+                self.progress(self.resources).write.mode("overwrite").parquet(
+                    f"{self._path('progress_snapshots')}/{tag}"
+                )
         finally:
             batch.unpersist()
 
@@ -108,6 +121,14 @@ class InboxLanding:
         )
         query.awaitTermination()
 
+    def latest_progress(self) -> DataFrame | None:
+        """Progress as written after the last processed micro-batch (None before the first)."""
+        snapshots = self._read("progress_snapshots")
+        if snapshots is None:
+            return None
+        last = snapshots.agg(F.max("batch_id")).first()[0]
+        return snapshots.filter(F.col("batch_id") == last).drop("batch_id")
+
     def records(self) -> DataFrame:
         """Landed raw records (one row per item of each landed page)."""
         df = self._read("records")
@@ -182,10 +203,14 @@ PROGRESS_SCHEMA = T.StructType(
 
 
 def land_inbox_stream(
-    spark: SparkSession, inbox_dir: str, file_glob: str = "*.parquet", out_dir: str | None = None
+    spark: SparkSession,
+    inbox_dir: str,
+    file_glob: str = "*.parquet",
+    out_dir: str | None = None,
+    resources: DataFrame | None = None,
 ) -> InboxLanding:
     """Run the landing stream over the inbox files into ``out_dir`` (a fresh work folder by default)."""
-    job = InboxLanding(spark, inbox_dir, out_dir or new_output_dir(spark, "inbox-landing"), file_glob)
+    job = InboxLanding(spark, inbox_dir, out_dir or new_output_dir(spark, "inbox-landing"), file_glob, resources)
     job.run()
     return job
 

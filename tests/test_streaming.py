@@ -49,3 +49,9 @@ def test_progress_counts_pages_once(spark, sf001):
     for key, row in progress.items():
         pages = landed.filter((landed.ingestion_id == key[0]) & (landed.resource_name == key[1]))
         assert row["pages_landed"] == pages.count()
+
+
+def test_progress_written_after_each_batch_matches_final(spark, sf001):
+    resources = spark.read.parquet(os.path.join(sf001, "ingestion_resource.parquet"))
+    job = land_inbox_stream(spark, sf001, INBOX_FILE, resources=resources)
+    assert spark_rows(job.latest_progress()) == spark_rows(job.progress(resources))
