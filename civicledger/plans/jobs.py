@@ -346,7 +346,7 @@ def inbox_stream_landing(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def resource_progress_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return shared_landing(spark, raw_dir).progress(_wh(spark, raw_dir).ingestion_resource)
+    return shared_landing(spark, raw_dir).progress(_raw(spark, raw_dir)["ingestion_resource"])
 
 
 def audit_page_envelope(spark: SparkSession, raw_dir: str) -> DataFrame:
