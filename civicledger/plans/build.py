@@ -23,6 +23,7 @@ from civicledger.operators import quality
 from civicledger.plans.warehouse import Warehouse
 from civicledger.schemas import BUILD_TABLES, TABLE_DDL, enforce
 from civicledger.session import new_output_dir
+from civicledger.sources import RawInputs
 
 # Silver relations written besides the declared tables (exploded project collections).
 SILVER_ITEMS = (
@@ -72,7 +73,12 @@ def _write_table(spark: SparkSession, source: Warehouse, table: str, out_dir: st
     path = f"{out_dir}/{table}"
     _write(df, path)
     # Read with the plan's schema: an empty table leaves no data file to infer it from.
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    written = spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    loads = source.raw.loads
+    if loads is not None:
+        # In an incremental build later layers see only the loads being rebuilt.
+        written = written.filter(F.col("ingestion_id").isin(*loads))
+    return written
 
 
 def _write_layer(
@@ -93,16 +99,45 @@ def _write_layer(
 
 
 def materialize_warehouse(
-    spark: SparkSession, raw_dir: str, out_dir: str | None = None, parallelism: int = 4
+    spark: SparkSession,
+    raw_dir: str,
+    out_dir: str | None = None,
+    parallelism: int = 4,
+    loads: list[str] | None = None,
 ) -> tuple[str, Warehouse]:
-    """Write Silver then Gold under ``out_dir``; return it and a warehouse reading the written tables."""
+    """Write Silver then Gold under ``out_dir``; return it and a warehouse reading the written tables.
+
+    With ``loads``, only those loads are read and their partitions replaced;
+    partitions of other loads already under ``out_dir`` stay as they are.
+    """
     out_dir = out_dir or new_output_dir(spark, "warehouse")
-    wh = Warehouse.open(spark, raw_dir)
+    wh = Warehouse(RawInputs(spark, raw_dir, tuple(loads) if loads is not None else None))
     for layer in LAYERS:
         _write_layer(spark, wh, layer, out_dir, parallelism)
+    # Record which loads this build covered (one row per load; the run table is small).
+    wh.raw["ingestion_run"].select("ingestion_id").withColumn("built_at", F.current_timestamp()).write.mode(
+        "append"
+    ).parquet(f"{out_dir}/_built_loads")
+    if loads is not None:
+        # Serve every load from the written tables, not only the rebuilt ones.
+        wh = Warehouse.open(spark, raw_dir).with_tables(
+            {t: spark.read.parquet(f"{out_dir}/{t}") for layer in LAYERS for t in layer}
+        )
     return out_dir, wh
 
 
+def unbuilt_loads(spark: SparkSession, raw_dir: str, out_dir: str) -> list[str]:
+    """Loads present in the run table that no build under ``out_dir`` has covered yet (one id per load)."""
+    runs = RawInputs(spark, raw_dir)["ingestion_run"].select("ingestion_id")
+    try:
+        built = spark.read.parquet(f"{out_dir}/_built_loads").select("ingestion_id").distinct()
+        runs = runs.join(built, "ingestion_id", "left_anti")
+    except Exception as exc:  # nothing written yet
+        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            raise
+    return sorted(r["ingestion_id"] for r in runs.collect())
+
+
 def row_counts(w: Warehouse) -> DataFrame:
     """Rows per (table, load) of every declared table, for loads having rows."""
     return reduce(
@@ -117,9 +152,11 @@ def row_counts(w: Warehouse) -> DataFrame:
     )
 
 
-def build_warehouse(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> BuildResult:
-    """Write all Silver and Gold tables of every load under ``out_dir`` and check them."""
-    out_dir, wh = materialize_warehouse(spark, raw_dir, out_dir)
+def build_warehouse(
+    spark: SparkSession, raw_dir: str, out_dir: str | None = None, loads: list[str] | None = None
+) -> BuildResult:
+    """Write all Silver and Gold tables (of every load, or of ``loads``) under ``out_dir`` and check them."""
+    out_dir, wh = materialize_warehouse(spark, raw_dir, out_dir, loads=loads)
     return BuildResult(out_dir=out_dir, row_counts=row_counts(wh), quality_failures=quality_failures(wh), warehouse=wh)
 
 

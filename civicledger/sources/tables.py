@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # API resource name -> raw table it lands in, in the order a load reads them.
 RAW_TABLE_BY_RESOURCE: dict[str, str] = {
@@ -43,14 +44,21 @@ class RawInputs:
 
     Each table is opened once per instance, so every plan built from the
     same instance shares one scan definition (Catalyst may then reuse
-    exchanges between branches of one query).
+    exchanges between branches of one query).  With ``loads`` set, every
+    table that has an ``ingestion_id`` is restricted to those loads, which is
+    how an incremental build touches only new or re-run loads.
     """
 
     spark: SparkSession
     base_dir: str
+    loads: tuple[str, ...] | None = None
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.base_dir, name)
+            df = read_table(self.spark, self.base_dir, name)
+            if self.loads is not None and "ingestion_id" in df.columns:
+                # Pushed to the scan (and pruned when the table is partitioned by load).
+                df = df.filter(F.col("ingestion_id").isin(*self.loads))
+            self._cache[name] = df
         return self._cache[name]

@@ -101,3 +101,20 @@ def test_build_is_repeatable(spark, sf001):
     assert first[("stg_project", "275b2f1e-b35d-442c-906c-cc7326c7d3c0")] > 0
     # The current views over the written tables agree with the lazy ones.
     assert second.warehouse.market_overview_current.count() == jobs.market_overview_current(spark, sf001).count()
+
+
+def test_incremental_build_equals_full_build(spark, sf001):
+    from civicledger.plans.build import unbuilt_loads
+
+    base = spark.conf.get("spark.checkpoint.dir")
+    full = {(r["table_name"], r["ingestion_id"]): r["row_count"] for r in build_warehouse(spark, sf001, os.path.join(base, "wh-full")).row_counts.collect()}
+    out = os.path.join(base, "wh-incremental")
+    loads = unbuilt_loads(spark, sf001, out)
+    assert len(loads) == 7
+    build_warehouse(spark, sf001, out, loads=loads[:3])
+    rest = unbuilt_loads(spark, sf001, out)
+    assert rest == loads[3:]
+    result = build_warehouse(spark, sf001, out, loads=rest)
+    got = {(r["table_name"], r["ingestion_id"]): r["row_count"] for r in result.row_counts.collect()}
+    assert got == full
+    assert unbuilt_loads(spark, sf001, out) == []
