@@ -370,11 +370,6 @@ def current_rows(df: DataFrame, current: DataFrame) -> DataFrame:
     return of_current(df, current)
 
 
-def dedupe_key_text(*cols: str) -> Column:
-    """Grain value text: the values joined with ``||``, null as the sentinel."""
-    return F.concat_ws("||", *[sentinel(F.col(c)) for c in cols])
-
-
 def project_detail_current(spine: DataFrame, projects: DataFrame, investments: DataFrame, current: DataFrame) -> DataFrame:
     """Wide header of each current project (all typed source attributes) with its investment total."""
     key = ["ingestion_id", "project_id"]
