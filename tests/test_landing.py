@@ -80,3 +80,35 @@ def test_numbers_as_written_reach_the_hash(spark):
     out = landing.landing_load(inbox(spark, [dict(body=body)])).first()
     assert out["payload"] == '{"a":"é","z":1.50}'
     assert out["record_hash"] == hashlib.sha256(out["payload"].encode()).hexdigest()
+
+
+def test_rules_agree_with_reference_sql_on_made_up_envelopes(spark):
+    import os
+    import tempfile
+
+    from conftest import duck_rows, spark_rows
+
+    from civicledger.operators.reference_sql import AUDIT_PAGE_ENVELOPE_SQL
+
+    bodies = [
+        envelope(),
+        "[1, 2]",
+        "not json",
+        envelope(data="x"),
+        envelope(size=200.0),
+        envelope(total_items=True),
+        envelope(page=2),
+        envelope(size=0),
+        envelope(total_pages=-1, total_items=0, data=[]),
+        envelope(total_pages=2, total_items=3, data=[{}, {}, {}]),
+        envelope(total_pages=3),
+        envelope(total_pages=0, total_items=0, data=[{"a": 1}]),
+        envelope(data=[]),
+        envelope(data=[{"a": 1}, 5]),
+        json.dumps({"page_number": 1, "data": []}),
+    ]
+    df = inbox(spark, [dict(body=b, t=i) for i, b in enumerate(bodies)])
+    folder = tempfile.mkdtemp(prefix="inbox-rules-", dir=spark.conf.get("spark.checkpoint.dir"))
+    df.toPandas().to_parquet(os.path.join(folder, "page_inbox.parquet"))
+    got = landing.audit_page_envelope(df)
+    assert spark_rows(got) == duck_rows(folder, AUDIT_PAGE_ENVELOPE_SQL, got.columns)
