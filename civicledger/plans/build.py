@@ -39,12 +39,25 @@ GOLD_TABLES = tuple(t for t in BUILD_TABLES if not t.startswith("stg_")) + ("pro
 # Write order: the kept project records (parsed payload as VARIANT) come first, so the
 # typed project table and every collection explode from one parse of the JSON; the
 # project spine comes before the facts that join to it.
+# Relations of the current load that many queries start from; written after Gold as
+# materialised views of the build (small: one load), so queries skip recomputing them.
+CURRENT_TABLES = (
+    "current_ingestion",
+    "market_overview_current",
+    "project_status_history_current",
+)
 LAYERS = (
     ("project_records",),
     SILVER_TABLES,
     ("fct_project_snapshot",),
     tuple(t for t in GOLD_TABLES if t != "fct_project_snapshot"),
 )
+# Current-load layers depend on every load (which one is current), so they are
+# rewritten whole after each build from the complete Gold tables.
+CURRENT_LAYERS = (
+    CURRENT_TABLES,
+    ("project_location_current", "project_coverage_current"),
+)
 
 
 @dataclass
@@ -57,21 +70,24 @@ class BuildResult:
     warehouse: Warehouse
 
 
-def _write(df: DataFrame, path: str) -> None:
+def _write(df: DataFrame, path: str, replace_all: bool = False) -> None:
+    """Write partitioned by load: replace only the loads present, or the whole table."""
     (
         df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
         .partitionBy("ingestion_id")
         .parquet(path)
     )
 
 
-def _write_table(spark: SparkSession, source: Warehouse, table: str, out_dir: str) -> DataFrame:
+def _write_table(
+    spark: SparkSession, source: Warehouse, table: str, out_dir: str, replace_all: bool = False
+) -> DataFrame:
     df = getattr(source, table)
     if table in TABLE_DDL:
         df = enforce(df, table)
     path = f"{out_dir}/{table}"
-    _write(df, path)
+    _write(df, path, replace_all)
     # Read with the plan's schema: an empty table leaves no data file to infer it from.
     written = spark.read.schema(df.schema).parquet(path).select(*df.columns)
     loads = source.raw.loads
@@ -82,7 +98,12 @@ def _write_table(spark: SparkSession, source: Warehouse, table: str, out_dir: st
 
 
 def _write_layer(
-    spark: SparkSession, source: Warehouse, tables: tuple[str, ...], out_dir: str, parallelism: int
+    spark: SparkSession,
+    source: Warehouse,
+    tables: tuple[str, ...],
+    out_dir: str,
+    parallelism: int,
+    replace_all: bool = False,
 ) -> dict[str, DataFrame]:
     """Write independent tables of one layer as concurrent Spark jobs.
 
@@ -91,7 +112,7 @@ def _write_layer(
     """
     plans = {t: getattr(source, t) for t in tables}  # build every plan on this thread first
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        futures = {t: pool.submit(_write_table, spark, source, t, out_dir) for t in plans}
+        futures = {t: pool.submit(_write_table, spark, source, t, out_dir, replace_all) for t in plans}
         written = {t: f.result() for t, f in futures.items()}
     # Relations built later read what was just written.
     source.with_tables(written)
@@ -121,8 +142,10 @@ def materialize_warehouse(
     if loads is not None:
         # Serve every load from the written tables, not only the rebuilt ones.
         wh = Warehouse.open(spark, raw_dir).with_tables(
-            {t: spark.read.parquet(f"{out_dir}/{t}") for layer in LAYERS for t in layer}
+            {t: spark.read.parquet(f"{out_dir}/{t}").select(*getattr(wh, t).columns) for layer in LAYERS for t in layer}
         )
+    for layer in CURRENT_LAYERS:
+        _write_layer(spark, wh, layer, out_dir, parallelism, replace_all=True)
     return out_dir, wh
 
 

@@ -106,8 +106,11 @@ def test_build_is_repeatable(spark, sf001):
 def test_incremental_build_equals_full_build(spark, sf001):
     from civicledger.plans.build import unbuilt_loads
 
+    from conftest import spark_rows
+
     base = spark.conf.get("spark.checkpoint.dir")
-    full = {(r["table_name"], r["ingestion_id"]): r["row_count"] for r in build_warehouse(spark, sf001, os.path.join(base, "wh-full")).row_counts.collect()}
+    full_build = build_warehouse(spark, sf001, os.path.join(base, "wh-full"))
+    full = {(r["table_name"], r["ingestion_id"]): r["row_count"] for r in full_build.row_counts.collect()}
     out = os.path.join(base, "wh-incremental")
     loads = unbuilt_loads(spark, sf001, out)
     assert len(loads) == 7
@@ -118,3 +121,5 @@ def test_incremental_build_equals_full_build(spark, sf001):
     got = {(r["table_name"], r["ingestion_id"]): r["row_count"] for r in result.row_counts.collect()}
     assert got == full
     assert unbuilt_loads(spark, sf001, out) == []
+    # The current-load views are rebuilt whole, so they match the full build.
+    assert spark_rows(result.warehouse.market_overview_current) == spark_rows(full_build.warehouse.market_overview_current)
