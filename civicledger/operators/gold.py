@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicledger.functions import MISSING, clean_text, hash_key, organization_key, sentinel
+from civicledger.operators.skew import salted_join
 
 # Scope of the published warehouse (compared exactly: case and Unicode form matter).
 SCOPE_UF = "CE"
@@ -107,7 +108,13 @@ def fct_contract(contracts: DataFrame, spine: DataFrame) -> DataFrame:
 
 
 def fct_commitment(commitments: DataFrame, spine: DataFrame) -> DataFrame:
-    return commitments.join(_snapshot_cols(spine, "source_updated_at", "ingested_at"), SNAPSHOT_KEY).select(
+    """Commitments of in-scope snapshots.
+
+    One statewide project can own a large share of all commitments, so the
+    join to the spine is salted on the record hash (see ``operators/skew.py``).
+    """
+    snap = _snapshot_cols(spine, "source_updated_at", "ingested_at")
+    return salted_join(commitments, snap, SNAPSHOT_KEY, "source_record_hash").select(
         "ingestion_id",
         "project_id",
         "source_record_hash",

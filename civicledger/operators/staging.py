@@ -211,17 +211,25 @@ def stg_commitment(raw_commitment: DataFrame) -> DataFrame:
 
 
 def stg_physical_execution(raw_execution: DataFrame) -> DataFrame:
-    """One row per (load, raw project text, raw execution id); counts the records it stands for."""
-    parsed = parse_payload(raw_execution)
+    """One row per (load, raw project text, raw execution id); counts the records it stands for.
+
+    The count is a grouped aggregation joined back to the kept rows (both one
+    row per key), not a window over the group: with partial aggregation and
+    the partial rank filter before the shuffle, a report repeated many times
+    never gathers its copies in one task.
+    """
     v = F.col("v")
-    partition = [
-        F.col("ingestion_id"),
-        json_text(v, "id_projeto_investimento"),
-        F.coalesce(json_text(v, "id_execucao_fisica"), F.col("record_hash")),
-    ]
-    w_all = Window.partitionBy(*partition)
-    counted = parsed.withColumn("source_record_count", F.count(F.lit(1)).over(w_all))
-    kept = keep_latest(counted, partition, _latest_by_hash())
+    parsed = parse_payload(raw_execution).select(
+        "*",
+        json_text(v, "id_projeto_investimento").alias("_k_project"),
+        F.coalesce(json_text(v, "id_execucao_fisica"), F.col("record_hash")).alias("_k_execution"),
+    )
+    key = ["ingestion_id", "_k_project", "_k_execution"]
+    counts = parsed.groupBy(*key).agg(F.count(F.lit(1)).alias("source_record_count"))
+    counts = counts.select(*[F.col(k).alias(f"_c{k}") for k in key], "source_record_count")
+    kept = keep_latest(parsed, [F.col(k) for k in key], _latest_by_hash()).join(
+        counts, [F.col(k).eqNullSafe(F.col(f"_c{k}")) for k in key]
+    )
     return kept.select(
         "ingestion_id",
         _t("id_projeto_investimento").alias("project_id"),

@@ -74,3 +74,17 @@ def test_grouped_row_number_matches_sorting(spark):
         for i, v in enumerate(sorted(v for gg, v in rows if gg == g)):
             expected[(g, v)] = i + 1
     assert got == expected
+
+
+def test_salted_join_equals_plain_join_with_a_hot_key(spark):
+    from civicledger.operators.skew import salted_join
+
+    large = spark.createDataFrame(
+        [("run", "hot" if i % 3 else f"p{i}", f"h{i}", i) for i in range(300)] + [("run", None, "hnull", -1)],
+        "ingestion_id string, project_id string, source_record_hash string, v int",
+    )
+    small = spark.createDataFrame([("run", "hot", "K1"), ("run", "p0", "K2"), ("run", "p3", "K3")], "ingestion_id string, project_id string, k string")
+    cols = ["ingestion_id", "project_id", "source_record_hash", "v", "k"]
+    plain = sorted(tuple(r) for r in large.join(small, ["ingestion_id", "project_id"]).select(*cols).collect())
+    salted = sorted(tuple(r) for r in salted_join(large, small, ["ingestion_id", "project_id"], "source_record_hash", 7).select(*cols).collect())
+    assert salted == plain and len(plain) == 202
