@@ -72,6 +72,17 @@ def _snapshot_cols(spine: DataFrame, *extra: str) -> DataFrame:
     return spine.select(*SNAPSHOT_KEY, "project_snapshot_key", *extra)
 
 
+def _salted_to_spine(children: DataFrame, spine: DataFrame) -> DataFrame:
+    """Child records of in-scope snapshots with the snapshot's key and run dates.
+
+    Any project may own a large share of a child resource, so the join is
+    salted on each child row's hash (``operators/skew.py``).
+    """
+    return salted_join(
+        children, _snapshot_cols(spine, "source_updated_at", "ingested_at"), SNAPSHOT_KEY, "source_record_hash"
+    )
+
+
 def fct_planned_investment(items: DataFrame, spine: DataFrame) -> DataFrame:
     """Exact planned investment per snapshot and funding source (null source is its own group)."""
     return (
@@ -85,7 +96,7 @@ def fct_planned_investment(items: DataFrame, spine: DataFrame) -> DataFrame:
 
 
 def fct_contract(contracts: DataFrame, spine: DataFrame) -> DataFrame:
-    return contracts.join(_snapshot_cols(spine, "source_updated_at", "ingested_at"), SNAPSHOT_KEY).select(
+    return _salted_to_spine(contracts, spine).select(
         "ingestion_id",
         "project_id",
         "source_record_hash",
@@ -113,8 +124,7 @@ def fct_commitment(commitments: DataFrame, spine: DataFrame) -> DataFrame:
     One statewide project can own a large share of all commitments, so the
     join to the spine is salted on the record hash (see ``operators/skew.py``).
     """
-    snap = _snapshot_cols(spine, "source_updated_at", "ingested_at")
-    return salted_join(commitments, snap, SNAPSHOT_KEY, "source_record_hash").select(
+    return _salted_to_spine(commitments, spine).select(
         "ingestion_id",
         "project_id",
         "source_record_hash",
@@ -137,7 +147,7 @@ def fct_commitment(commitments: DataFrame, spine: DataFrame) -> DataFrame:
 
 
 def fct_physical_execution(executions: DataFrame, spine: DataFrame) -> DataFrame:
-    return executions.join(_snapshot_cols(spine, "source_updated_at", "ingested_at"), SNAPSHOT_KEY).select(
+    return _salted_to_spine(executions, spine).select(
         "ingestion_id",
         "project_id",
         "source_record_hash",
@@ -154,7 +164,7 @@ def fct_physical_execution(executions: DataFrame, spine: DataFrame) -> DataFrame
 
 
 def fct_status_event(events: DataFrame, spine: DataFrame) -> DataFrame:
-    return events.join(_snapshot_cols(spine, "source_updated_at", "ingested_at"), SNAPSHOT_KEY).select(
+    return _salted_to_spine(events, spine).select(
         "ingestion_id",
         "project_id",
         "source_record_hash",
@@ -171,7 +181,7 @@ def fct_status_event(events: DataFrame, spine: DataFrame) -> DataFrame:
 
 
 def fct_feasibility_study(studies: DataFrame, spine: DataFrame) -> DataFrame:
-    return studies.join(_snapshot_cols(spine, "source_updated_at", "ingested_at"), SNAPSHOT_KEY).select(
+    return _salted_to_spine(studies, spine).select(
         "ingestion_id",
         "project_id",
         "source_record_hash",
@@ -185,7 +195,7 @@ def fct_feasibility_study(studies: DataFrame, spine: DataFrame) -> DataFrame:
 
 def project_locations(geometries: DataFrame, spine: DataFrame) -> DataFrame:
     """Geometries of in-scope snapshots (bridge project ↔ location)."""
-    return geometries.join(_snapshot_cols(spine), SNAPSHOT_KEY).select(
+    return _salted_to_spine(geometries, spine).select(
         "ingestion_id",
         "project_id",
         "project_snapshot_key",
