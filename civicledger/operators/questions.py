@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from civicledger.functions import strip_outer_whitespace
+
 # Topics the warehouse cannot answer (regular expressions on normalised text).
 UNSUPPORTED_PATTERNS = (
     r"\blicita(?:cao|coes)\b",
@@ -59,7 +61,15 @@ def _has_domain_term(text: Column) -> Column:
 
 
 def question_classify(conversations: DataFrame) -> DataFrame:
-    """Category of every user turn: greeting, unsupported, out_of_domain or answerable."""
+    """Category of every user turn: greeting, unsupported, out_of_domain or answerable.
+
+    The order follows the chat's triage: an unsupported topic first; a
+    question with no domain term (in it or its six previous turns) is out of
+    domain, or a greeting when it opens with a courtesy; anything else is
+    answerable.  The question is read whole, without outer white space or NUL
+    characters.
+    """
+    question = strip_outer_whitespace(F.regexp_replace(F.col("text"), "\\x00", ""))
     norm = normalize_question(F.col("text"))
     history = Window.partitionBy("conv_id").orderBy("turn").rowsBetween(-HISTORY_TURNS, -1)
     turns = conversations.select(
@@ -67,7 +77,7 @@ def question_classify(conversations: DataFrame) -> DataFrame:
         "turn",
         "role",
         "text",
-        norm.alias("q"),
+        normalize_question(question).alias("q"),
         F.concat_ws(" ", F.collect_list(norm).over(history)).alias("h"),
     ).filter(F.col("role") == "user")
     q, h = F.col("q"), F.col("h")
@@ -78,11 +88,11 @@ def question_classify(conversations: DataFrame) -> DataFrame:
         F.lit(False),
     )
     in_domain = _has_domain_term(q) | _has_domain_term(h)
+    empty = F.coalesce(F.length(q), F.lit(0)) == 0
     category = (
-        F.when(greeting, "greeting")
-        .when(F.coalesce(F.length(q), F.lit(0)) == 0, "out_of_domain")
+        F.when(empty, F.when(greeting, "greeting").otherwise("out_of_domain"))
         .when(unsupported, "unsupported")
-        .when(~in_domain, "out_of_domain")
+        .when(~in_domain, F.when(greeting, "greeting").otherwise("out_of_domain"))
         .otherwise("answerable")
     )
     return turns.select("conv_id", "turn", "text", category.alias("category"))

@@ -18,6 +18,8 @@ def test_categories_and_history(spark):
         (2, 1, "user", ""),
         (3, 0, "user", "Quais contratos têm licitação aberta?"),
         (3, 1, "user", "Mostre a situação das construções"),
+        (4, 0, "user", "  Oi, quantas obras existem?"),
+        (4, 1, "user", "Bom dia"),
     ]
     df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     got = {(r["conv_id"], r["turn"]): r["category"] for r in question_classify(df).collect()}
@@ -31,4 +33,6 @@ def test_categories_and_history(spark):
         (2, 1): "out_of_domain",
         (3, 0): "unsupported",
         (3, 1): "answerable",
+        (4, 0): "answerable",  # a greeting that asks about the domain is answered
+        (4, 1): "answerable",  # the previous turn is in domain
     }
