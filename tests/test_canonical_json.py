@@ -31,3 +31,27 @@ def test_landed_payloads_are_already_canonical(sf001):
     for payload, digest in list(zip(table["payload"].to_pylist(), table["record_hash"].to_pylist()))[:300]:
         assert canonical_text(payload) == payload
         assert hashlib.sha256(payload.encode()).hexdigest() == digest
+
+
+def test_scope_hash_matches_a_python_canonical_form(spark, sf001):
+    import json as _json
+
+    from civicledger.operators.audit import scope_hash_check
+
+    runs = spark.read.parquet(os.path.join(sf001, "ingestion_run.parquet"))
+    got = {r["ingestion_id"]: r["computed_hash"] for r in scope_hash_check(runs).collect()}
+    for r in runs.select("ingestion_id", "query_scope").collect():
+        text = _json.dumps(_json.loads(r["query_scope"]), sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+        assert got[r["ingestion_id"]] == hashlib.sha256(text.encode()).hexdigest()
+
+
+def test_scope_hash_ignores_member_order_and_spacing(spark):
+    from civicledger.operators.audit import scope_hash_check
+
+    scopes = [
+        '{"resources": ["a", "b"], "filters": {"uf": "CE", "ano": 2024}, "page_size": 200}',
+        '{ "page_size":200,"filters":{"ano":2024,  "uf":"CE"},"resources":["a","b"] }',
+    ]
+    df = spark.createDataFrame([(f"r{i}", s, "x") for i, s in enumerate(scopes)], "ingestion_id string, query_scope string, scope_hash string")
+    hashes = {r["computed_hash"] for r in scope_hash_check(df).collect()}
+    assert len(hashes) == 1
