@@ -35,7 +35,26 @@ SILVER_ITEMS = (
     "project_ppa_elements",
 )
 SILVER_TABLES = tuple(t for t in BUILD_TABLES if t.startswith("stg_")) + SILVER_ITEMS
-GOLD_TABLES = tuple(t for t in BUILD_TABLES if not t.startswith("stg_")) + ("project_locations",)
+GOLD_TABLES = tuple(t for t in BUILD_TABLES if not t.startswith("stg_")) + (
+    "project_locations",
+    "bridge_project_axis_type",
+    "bridge_project_pin",
+    "bridge_project_participant",
+    "bridge_project_ppa",
+    "bridge_project_restriction_area",
+    "bridge_project_photo_indicator",
+)
+# Snapshot-independent dimensions (no load column): rewritten whole after each build.
+DIMENSION_TABLES = (
+    "dim_organization",
+    "dim_axis_type",
+    "dim_supplier",
+    "dim_ppa",
+    "dim_restriction_area",
+    "dim_location",
+    "dim_intervention",
+    "dim_funding_source",
+)
 # Write order: the kept project records (parsed payload as VARIANT) come first, so the
 # typed project table and every collection explode from one parse of the JSON; the
 # project spine comes before the facts that join to it.
@@ -55,7 +74,7 @@ LAYERS = (
 # Current-load layers depend on every load (which one is current), so they are
 # rewritten whole after each build from the complete Gold tables.
 CURRENT_LAYERS = (
-    CURRENT_TABLES,
+    DIMENSION_TABLES + CURRENT_TABLES,
     ("project_location_current", "project_coverage_current"),
 )
 
@@ -71,13 +90,16 @@ class BuildResult:
 
 
 def _write(df: DataFrame, path: str, replace_all: bool = False) -> None:
-    """Write partitioned by load: replace only the loads present, or the whole table."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
-        .partitionBy("ingestion_id")
-        .parquet(path)
-    )
+    """Write partitioned by load (replacing only the loads present, or the whole table).
+
+    A table without a load column is always replaced whole.
+    """
+    writer = df.write.mode("overwrite")
+    if "ingestion_id" in df.columns:
+        writer = writer.option("partitionOverwriteMode", "static" if replace_all else "dynamic").partitionBy(
+            "ingestion_id"
+        )
+    writer.parquet(path)
 
 
 def _write_table(
@@ -91,7 +113,7 @@ def _write_table(
     # Read with the plan's schema: an empty table leaves no data file to infer it from.
     written = spark.read.schema(df.schema).parquet(path).select(*df.columns)
     loads = source.raw.loads
-    if loads is not None:
+    if loads is not None and "ingestion_id" in df.columns:
         # In an incremental build later layers see only the loads being rebuilt.
         written = written.filter(F.col("ingestion_id").isin(*loads))
     return written
@@ -180,6 +202,7 @@ def build_warehouse(
 ) -> BuildResult:
     """Write all Silver and Gold tables (of every load, or of ``loads``) under ``out_dir`` and check them."""
     out_dir, wh = materialize_warehouse(spark, raw_dir, out_dir, loads=loads)
+    publish_current_views(wh)
     return BuildResult(out_dir=out_dir, row_counts=row_counts(wh), quality_failures=quality_failures(wh), warehouse=wh)
 
 
