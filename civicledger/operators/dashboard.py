@@ -76,9 +76,9 @@ def investment_band(amount: Column) -> Column:
     return expr.otherwise(F.lit(TOP_BAND))
 
 
-def reference_date(current: DataFrame) -> DataFrame:
-    """One-row frame with ``ref``: the UTC date of the current load's source update time."""
-    return current.select(utc_date(F.col("source_updated_at")).alias("ref"))
+def reference_date(current: DataFrame) -> Column:
+    """The UTC date of the current load's source update time, as a scalar subquery (null without a load)."""
+    return current.select(utc_date(F.col("source_updated_at")).alias("ref")).scalar()
 
 
 def in_period(date: Column, ref: Column, period: str) -> Column:
@@ -96,12 +96,12 @@ def registration_period_projects(market: DataFrame, current: DataFrame) -> DataF
     """Projects registered in each dashboard period, relative to the snapshot date."""
     ref = reference_date(current)
     periods = F.array(*[F.lit(p) for p in PERIODS])
-    rows = market.filter(F.col("registration_date").isNotNull()).crossJoin(F.broadcast(ref)).select(
-        "project_id", "registration_date", "ref", F.explode(periods).alias("period")
+    rows = market.filter(F.col("registration_date").isNotNull()).select(
+        "project_id", "registration_date", F.explode(periods).alias("period")
     )
     cond = None
     for p in PERIODS:
-        c = (F.col("period") == p) & in_period(F.col("registration_date"), F.col("ref"), p)
+        c = (F.col("period") == p) & in_period(F.col("registration_date"), ref, p)
         cond = c if cond is None else cond | c
     return rows.filter(cond).select("period", "project_id")
 
@@ -130,8 +130,9 @@ def filter_projects(
         period = PERIOD_PARAMETERS.get(f.period, f.period)
         if period not in PERIODS:
             raise ValueError(f"unknown registration period {f.period!r}")
-        out = out.crossJoin(F.broadcast(reference_date(current))).filter(
-            F.col("registration_date").isNotNull() & in_period(F.col("registration_date"), F.col("ref"), period)
+        out = out.filter(
+            F.col("registration_date").isNotNull()
+            & in_period(F.col("registration_date"), reference_date(current), period)
         )
     if f.municipality and locations is None:
         out = filter_by_municipality_text(out, f.municipality)
@@ -157,10 +158,12 @@ def filtered_kpis(
     geo = locations.filter(F.col("row_type") == "geometry").join(chosen, "project_id", "left_semi")
     if f.municipality:
         geo = geo.filter(label(F.col("municipality_name")).isin(*sorted(f.municipality)))
-    places = geo.agg(F.count_distinct("ibge_code").alias("municipality_count"))
-    # Both sides are global aggregates of exactly one row each.
-    return projects.crossJoin(places).select(
-        "project_count", "planned_investment_amount", "municipality_count", "execution_project_count"
+    municipalities = geo.agg(F.count_distinct("ibge_code")).scalar()
+    return projects.select(
+        "project_count",
+        "planned_investment_amount",
+        municipalities.alias("municipality_count"),
+        "execution_project_count",
     )
 
 

@@ -41,20 +41,27 @@ def latest_succeeded_run(runs: DataFrame) -> DataFrame:
 
 
 def dq_current_is_latest(runs: DataFrame, current: DataFrame) -> DataFrame:
-    """One row when the published load differs from the latest succeeded one (both ≤ 1 row)."""
-    e = latest_succeeded_run(runs).select(
-        F.col("ingestion_id").alias("e_id"),
-        F.col("source_updated_at").alias("expected_source_updated_at"),
-        F.col("ingested_at").alias("expected_ingested_at"),
-        F.lit(True).alias("e_present"),
+    """One row when the published load differs from the latest succeeded one (both ≤ 1 row).
+
+    Both sides are stacked and folded into one row by a global aggregation,
+    so no join is needed to compare them (either side may be absent).
+    """
+    cols = ["ingestion_id", "source_updated_at", "ingested_at"]
+    stacked = latest_succeeded_run(runs).select(F.lit("e").alias("side"), *cols).unionByName(
+        current.select(F.lit("p").alias("side"), *cols)
     )
-    p = current.select(
-        F.col("ingestion_id").alias("p_id"),
-        F.col("source_updated_at").alias("published_source_updated_at"),
-        F.col("ingested_at").alias("published_ingested_at"),
-        F.lit(True).alias("p_present"),
+
+    def pick(side: str, c: str) -> Column:
+        return F.max(F.when(F.col("side") == side, F.col(c)))
+
+    both = stacked.agg(
+        pick("e", "ingestion_id").alias("e_id"),
+        pick("p", "ingestion_id").alias("p_id"),
+        pick("e", "source_updated_at").alias("expected_source_updated_at"),
+        pick("p", "source_updated_at").alias("published_source_updated_at"),
+        pick("e", "ingested_at").alias("expected_ingested_at"),
+        pick("p", "ingested_at").alias("published_ingested_at"),
     )
-    both = e.join(p, F.lit(True), "full_outer")
     differs = (
         ~F.col("e_id").eqNullSafe(F.col("p_id"))
         | ~F.col("expected_source_updated_at").eqNullSafe(F.col("published_source_updated_at"))
@@ -205,7 +212,14 @@ def dq_metadata_reconcile(
     loc = locations.join(cur, "ingestion_id", "left_semi").agg(
         F.count(F.lit(1)).alias("location_count"), F.count_distinct("ibge_code").alias("municipality_count")
     )
-    recomputed = p.crossJoin(i).crossJoin(loc)  # three global one-row aggregates
+    # Three global one-row aggregates side by side, as scalar subqueries.
+    recomputed = p.select(
+        "project_count",
+        "execution_project_count",
+        i.select("planned_investment_count").scalar().alias("planned_investment_count"),
+        loc.select("location_count").scalar().alias("location_count"),
+        loc.select("municipality_count").scalar().alias("municipality_count"),
+    )
     stacked = F.explode(
         F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("v")) for m in METADATA_METRICS])
     )
