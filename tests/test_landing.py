@@ -112,3 +112,33 @@ def test_rules_agree_with_reference_sql_on_made_up_envelopes(spark):
     df.toPandas().to_parquet(os.path.join(folder, "page_inbox.parquet"))
     got = landing.audit_page_envelope(df)
     assert spark_rows(got) == duck_rows(folder, AUDIT_PAGE_ENVELOPE_SQL, got.columns)
+
+
+def test_skip_known_snapshot_against_brute_force(spark):
+    import random
+
+    from civicledger.operators.audit import skip_known_snapshot
+
+    rng = random.Random(5)
+    base = datetime.datetime(2026, 1, 1)
+    rows = []
+    for i in range(60):
+        start = base + datetime.timedelta(hours=rng.randint(0, 200))
+        finish = start + datetime.timedelta(hours=rng.choice([-1, 0, 1, 2, 5]))  # a few finish before they start
+        rows.append(
+            (f"r{i:02d}", rng.choice(["succeeded", "failed", "skipped"]), start, finish,
+             rng.choice([None, base, base + datetime.timedelta(days=1)]), rng.choice(["s1", "s2"]), rng.random() < 0.2)
+        )
+    df = spark.createDataFrame(
+        rows, "ingestion_id string, status string, started_at timestamp, finished_at timestamp, "
+        "source_updated_at timestamp, scope_hash string, force_requested boolean"
+    )
+    got = {r["ingestion_id"]: (r["matched_ingestion_id"], r["should_skip"]) for r in skip_known_snapshot(df).collect()}
+    expected = {}
+    for me in rows:
+        if me[4] is None:
+            continue
+        cands = [m for m in rows if m[1] == "succeeded" and m[4] == me[4] and m[5] == me[5] and m[0] != me[0] and m[3] < me[2]]
+        best = max(cands, key=lambda m: (m[3], m[0]))[0] if cands else None
+        expected[me[0]] = (best, best is not None and not me[6])
+    assert got == expected and expected
