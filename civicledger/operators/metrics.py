@@ -97,22 +97,29 @@ def top_project_by_municipality(market: DataFrame, locations: DataFrame) -> Data
 
 
 def extreme_contracts_by_municipality(market: DataFrame, locations: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Cheapest and dearest contract of the projects located in each municipality."""
+    """Cheapest and dearest contract of the projects located in each municipality.
+
+    Each project's contracts are first reduced to its own cheapest and dearest
+    (the ordering is total, so the municipality's extreme is the extreme of
+    its projects' extremes); only those two rows per project meet the
+    project's municipalities, never every contract times every place.
+    """
     value = F.col("global_value")
-    cands = (
-        _geometry_places(locations)
-        .join(contracts.select("project_id", "contract_source_id", "supplier_name", "global_value", "source_record_hash"), "project_id")
-        .join(market.select("project_id", "project_name"), "project_id", "left")
-    )
     payload = ["project_id", "project_name", "contract_source_id", "supplier_name", "global_value"]
     tie = [
         F.col("contract_source_id").isNull().alias("_cnull"),
         F.col("contract_source_id").alias("_cid"),
         F.col("source_record_hash").alias("_hash"),
     ]
-    agg = cands.groupBy("municipality_name").agg(
-        _best([value.isNull().alias("_vnull"), value.alias("_v"), *tie], payload).alias("lo"),
-        _best([value.isNull().alias("_vnull"), (-value).alias("_v"), *tie], payload).alias("hi"),
+    low = [value.isNull().alias("_vnull"), value.alias("_v"), *tie]
+    high = [value.isNull().alias("_vnull"), (-value).alias("_v"), *tie]
+    named = contracts.join(market.select("project_id", "project_name"), "project_id", "left")
+    per_project = named.groupBy("project_id").agg(_best(low, payload).alias("lo"), _best(high, payload).alias("hi"))
+    agg = (
+        _geometry_places(locations)
+        .join(per_project, "project_id")
+        .groupBy("municipality_name")
+        .agg(F.min("lo").alias("lo"), F.min("hi").alias("hi"))
     )
     return agg.select(
         "municipality_name",
