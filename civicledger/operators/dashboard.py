@@ -434,3 +434,14 @@ def joined_unique_values(df: DataFrame, group: list[str], value: str, order: lis
 def search_projects(market: DataFrame, pattern: str) -> DataFrame:
     """Current projects whose name matches a case-insensitive ``LIKE`` pattern."""
     return market.filter(F.col("project_name").ilike(pattern))
+
+
+def unique_contract_lookup(contracts: DataFrame) -> DataFrame:
+    """Project id for each contract id carried by exactly one current contract row."""
+    return (
+        contracts.filter(F.col("contract_source_id").isNotNull())
+        .groupBy("contract_source_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("project_id").alias("project_id"))
+        .filter(F.col("n") == 1)
+        .select("contract_source_id", "project_id")
+    )

@@ -534,3 +534,7 @@ def in_execution_count(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def status_recount(spark: SparkSession, raw_dir: str) -> DataFrame:
     return metrics.status_recount(_wh(spark, raw_dir).market_overview_current)
+
+
+def unique_contract_lookup(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return dash.unique_contract_lookup(_wh(spark, raw_dir).contract_current)
