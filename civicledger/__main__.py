@@ -42,7 +42,9 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     if args.command == "list":
-        print("\n".join(sorted(published_queries())))
+        for name, fn in sorted(published_queries().items()):
+            summary = (fn.__doc__ or "").strip().splitlines()[0] if fn.__doc__ else ""
+            print(f"{name:40s} {summary}")
         return
     spark = build_session()
     if args.command == "build":
