@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
 from conftest import spark_rows
 
@@ -13,9 +14,11 @@ from civicledger.operators import landing
 from civicledger.streaming.inbox import INBOX_FILE, InboxLanding, land_inbox_stream
 
 
-def test_stream_equals_batch(spark, sf001):
-    batch = landing.landing_load(spark.read.parquet(os.path.join(sf001, INBOX_FILE)))
-    job = land_inbox_stream(spark, sf001, INBOX_FILE)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stream_equals_batch(spark, data_root, folder):
+    sf_dir = os.path.join(data_root, folder)
+    batch = landing.landing_load(spark.read.parquet(os.path.join(sf_dir, INBOX_FILE)))
+    job = land_inbox_stream(spark, sf_dir, INBOX_FILE)
     assert spark_rows(job.records()) == spark_rows(batch.select(*job.records().columns))
 
 
