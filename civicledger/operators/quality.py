@@ -327,6 +327,12 @@ CURRENT_VIEWS = (
     "commitment_current",
     "execution_current",
     "feasibility_study_current",
+    "project_detail_current",
+    "project_axis_type_current",
+    "project_ppa_current",
+    "project_restriction_area_current",
+    "project_photo_indicator_current",
+    "snapshot_metadata_current",
 )
 
 

@@ -227,7 +227,7 @@ def quality_failures(w: Warehouse) -> DataFrame:
 def publish_current_views(w: Warehouse, prefix: str = "") -> list[str]:
     """Register the current-snapshot relations as temporary views (lazy; recomputed on read)."""
     names = []
-    for view in quality.CURRENT_VIEWS + ("snapshot_metadata_current", "status_distribution_current"):
+    for view in quality.CURRENT_VIEWS + ("status_distribution_current",):
         name = f"{prefix}{view}"
         getattr(w, view).createOrReplaceTempView(name)
         names.append(name)
