@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from civicledger.llm.tokenizer_files import json_tokenizer
@@ -48,7 +49,7 @@ def token_counts(docs: DataFrame, tokenizer: str = "byte_bpe_50k.json", limit: i
         for batch in batches:
             for part in slices_by_bytes(batch, "text", BATCH_BYTES):
                 n_tokens = [count_tokens(text, lengths) if text else 0 for text in part.column("text").to_pylist()]
-                n_bytes = pa.compute.fill_null(pa.compute.binary_length(part.column("text")), 0)
+                n_bytes = pc.fill_null(pc.binary_length(part.column("text")), 0)
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("doc_id"),
