@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicledger.llm.exact_dedup import exact_duplicates
+from civicledger.llm.mixing import mix_sources, taken_words
 from civicledger.llm.packing import pack_documents
 from civicledger.llm.token_counts import token_counts
 from civicledger.sources.tables import read_table
@@ -27,3 +28,9 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words that a mix of all sources, weighted 5, 2, 1 in turn, takes of each document."""
+    taken = taken_words(mix_sources(read_table(spark, sf_dir, "documents")))
+    return taken.select("doc_id", "size", "source_size", "target", "taken")
