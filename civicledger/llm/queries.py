@@ -2,16 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicledger.llm.exact_dedup import exact_duplicates
+from civicledger.llm.fertility import tokenizer_fertility
+from civicledger.llm.language_id import identify_language, learn_profiles
 from civicledger.llm.mixing import mix_sources, taken_words
 from civicledger.llm.packing import pack_documents
 from civicledger.llm.token_counts import token_counts
 from civicledger.sources.tables import read_table
 
 
+def tokenizer_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Basic text measures and tokenizer figures of each document, and whether it is kept."""
+    return tokenizer_fertility(read_table(spark, sf_dir, "documents"))
+
+
+def held_out() -> Column:
+    """Whether a document is in the third that no profile learns from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
+def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of each document, by profiles learned from two thirds of them."""
+    docs = read_table(spark, sf_dir, "documents")
+    profiles = learn_profiles(docs.filter(~held_out()))
+    predicted = identify_language(docs.select("doc_id", "text"), profiles)
+    return predicted.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
 def exact_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document with the document that stays of its group of equal texts."""
     return exact_duplicates(read_table(spark, sf_dir, "documents"))
