@@ -14,7 +14,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 
 from civicledger.llm.tokenizer_files import sentence_pieces
@@ -22,7 +21,7 @@ from civicledger.llm.words import WordIds, slices_by_bytes, split_words
 
 BATCH_BYTES = 4_000_000
 WINDOW = 5
-SYMBOLS = str.maketrans("", "", "#*$%&|<>")
+SYMBOLS = "#*$%&|<>"
 
 
 @dataclass(frozen=True)
@@ -45,7 +44,31 @@ BANDS = {
     "Han": Band(0.3, 2.5, 0.80, 0.40),
     "other": Band(0.2, 9.0, 0.95, 0.35),
 }
-SCRIPTS = {name: regex.compile(rf"\p{{Script={name}}}") for name in BANDS if name != "other"}
+# First code point of each block of letters, and its script (None: no letters).
+BLOCKS = (
+    (0x0000, None),
+    (0x0041, "Latin"),
+    (0x005B, None),
+    (0x0061, "Latin"),
+    (0x007B, None),
+    (0x00C0, "Latin"),
+    (0x0250, "other"),
+    (0x0300, None),
+    (0x0370, "Greek"),
+    (0x0400, "Cyrillic"),
+    (0x0530, "other"),
+    (0x2000, None),
+    (0x2C00, "other"),
+    (0x3400, "Han"),
+    (0xA000, "other"),
+    (0xE000, None),
+    (0xF900, "Han"),
+    (0xFB00, "other"),
+    (0x1F000, None),
+    (0x20000, "Han"),
+    (0xE0000, None),
+)
+BLOCK_STARTS = np.array([start for start, _ in BLOCKS])
 
 
 @functools.lru_cache(maxsize=2)
@@ -67,12 +90,17 @@ def byte_piece(tokenizer_name: str) -> np.ndarray:
 
 
 def main_script(text: str) -> str:
-    """The script with most letters; Latin without looking further where the text is ASCII."""
+    """The script with more than half of the letters, by code-point blocks."""
     if text.isascii():
-        return "Latin" if any(map(str.isalpha, text)) else "other"
-    counts = {name: len(script.findall(text)) for name, script in SCRIPTS.items()}
-    name = max(counts, key=counts.get)
-    return name if counts[name] * 2 > sum(map(str.isalpha, text)) else "other"
+        return "Latin" if not text.isspace() and text else "other"
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+    counts = np.bincount(np.searchsorted(BLOCK_STARTS, codes, side="right") - 1, minlength=len(BLOCKS))
+    by_script: dict[str | None, int] = {}
+    for (_, script), n in zip(BLOCKS, counts.tolist()):
+        by_script[script] = by_script.get(script, 0) + n
+    by_script.pop(None)
+    most = max(by_script, key=by_script.get)
+    return most if 2 * by_script[most] > sum(by_script.values()) else "other"
 
 
 def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
@@ -114,7 +142,7 @@ def measure(text: str | None, pieces: WordIds, is_byte: np.ndarray) -> dict:
     row = {
         "n_words": len(words),
         "word_chars": n_chars,
-        "n_symbols": len(text) - len(text.translate(SYMBOLS)),
+        "n_symbols": sum(map(text.count, SYMBOLS)),
         "n_dup_lines": repeated_lines(text),
         "n_repeat_words": n_repeat,
         "base_failed": failed,
