@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from civicledger.llm.exact_dedup import exact_duplicates
 from civicledger.llm.fertility import tokenizer_fertility
 from civicledger.llm.language_id import identify_language, learn_profiles
+from civicledger.llm.license_scan import scan_licenses
 from civicledger.llm.mixing import mix_sources, taken_words
 from civicledger.llm.packing import pack_documents
+from civicledger.llm.secret_scan import BASE_RULES, find_secrets, span_list
 from civicledger.llm.token_counts import token_counts
 from civicledger.sources.tables import read_table
 
@@ -54,3 +56,22 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words that a mix of all sources, weighted 5, 2, 1 in turn, takes of each document."""
     taken = taken_words(mix_sources(read_table(spark, sf_dir, "documents")))
     return taken.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets in each document: counts and a digest of the three basic kinds, and all spans."""
+    found = find_secrets(read_table(spark, sf_dir, "documents"))
+    basic = [rule.kind for rule in BASE_RULES]
+    count = {kind: F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long") for kind in basic}
+    base_spans = F.filter("spans", lambda s: s["kind"].isin(basic))
+    return found.select(
+        "doc_id",
+        *[n.alias(f"n_{kind}") for kind, n in count.items()],
+        F.sha2(span_list(base_spans), 256).alias("base_sha256"),
+        span_list(F.col("spans")).alias("spans"),
+    )
+
+
+def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licences that each document names or quotes."""
+    return scan_licenses(read_table(spark, sf_dir, "documents")).drop("spans")
