@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from civicledger.llm.exact_dedup import exact_duplicates
 from civicledger.llm.fertility import tokenizer_fertility
+from civicledger.llm.jaccard_join import similar_documents
 from civicledger.llm.language_id import identify_language, learn_profiles
 from civicledger.llm.license_scan import scan_licenses
 from civicledger.llm.mixing import mix_sources, taken_words
@@ -62,11 +63,14 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Secrets in each document: counts and a digest of the three basic kinds, and all spans."""
     found = find_secrets(read_table(spark, sf_dir, "documents"))
     basic = [rule.kind for rule in BASE_RULES]
-    count = {kind: F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long") for kind in basic}
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
     base_spans = F.filter("spans", lambda s: s["kind"].isin(basic))
     return found.select(
         "doc_id",
-        *[n.alias(f"n_{kind}") for kind, n in count.items()],
+        *[count(kind).alias(f"n_{kind}") for kind in basic],
         F.sha2(span_list(base_spans), 256).alias("base_sha256"),
         span_list(F.col("spans")).alias("spans"),
     )
@@ -75,3 +79,8 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Licences that each document names or quotes."""
     return scan_licenses(read_table(spark, sf_dir, "documents")).drop("spans")
+
+
+def similar_document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of texts that have 85 % of their four-word shingles in common."""
+    return similar_documents(read_table(spark, sf_dir, "documents"), width=4, percent=85)
