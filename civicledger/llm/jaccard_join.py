@@ -14,6 +14,7 @@ group changes nothing.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,27 +24,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicledger.llm.components import connected_components, written
-from civicledger.llm.words import WordIds, slices_by_bytes, split_words
+from civicledger.llm.words import WordIds, slices_by_bytes
 
 BATCH_BYTES = 4_000_000
-MOST_REQUIRED = 4  # largest number of shared prefix shingles asked for
-VERIFY_COST = 50  # comparing two whole texts, in units of one index entry
-FREQUENT = 8  # documents from which on a shingle's frequency is noted
-MOST_FREQUENT_LISTED = 200_000  # of these shingles, so many at most are sent to the tasks; the others count as rare
+MOST_REQUIRED = 16  # largest number of shared prefix shingles asked for
+VERIFY_COST = 250  # comparing two whole texts, in units of one index entry
+FREQUENT = 4  # documents from which on a shingle's frequency is noted
+MOST_FREQUENT_LISTED = 500_000  # of these shingles, so many at most are sent to the tasks; the others count as rare
 MOST_BROADCAST = 500_000  # ids sent to every task instead of being joined by a shuffle
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
 
 
+@functools.lru_cache(maxsize=1)
 def word_hashes() -> WordIds:
-    return WordIds(lambda words: list(map(xxhash.xxh3_64_intdigest, words)))
+    """64-bit hashes of words as bytes, remembered by the Python process from task to task."""
+    return WordIds(lambda words: list(map(xxhash.xxh3_64_digest, words)))
 
 
 def shingle_set(text: str | None, hashes: WordIds, width: int) -> np.ndarray:
     """Sorted distinct 64-bit hashes of the text's shingles; with fewer words than ``width``, all of them as one."""
-    words = [w for w in split_words(text.translate(LOWER) if text and not text.isascii() else text and text.lower())]
+    words = text.encode("utf-8", "surrogatepass").lower().split() if text else []  # bytes: A to Z and ASCII white space only
     if not words:
         return np.empty(0, np.int64)
-    ids = np.array(hashes.values(words), np.uint64)
+    ids = np.frombuffer(b"".join(hashes.values(words)), np.uint64)
     size = min(width, len(ids))
     n = len(ids) - size + 1
     out = np.full(n, size, np.uint64)
@@ -53,9 +56,6 @@ def shingle_set(text: str | None, hashes: WordIds, width: int) -> np.ndarray:
     return np.unique(out.view(np.int64))
 
 
-LOWER = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
-
-
 def least_common(n: int, percent: int) -> int:
     """Elements that a set of ``n`` shares at least with any similar set."""
     return -(-percent * n // 100)
@@ -195,7 +195,7 @@ def verified_links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: in
     )
 
 
-def candidates_between_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
+def candidates_between_groups(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes in different groups that share as many prefix shingles as they must.
 
     In the list of each shingle, the members of its largest group are compared
@@ -213,8 +213,10 @@ def candidates_between_groups(shared: DataFrame, groups: DataFrame) -> DataFrame
     )
     mixed = written(grouped.join(largest, "shingle"), "mixed-shingles")
     others = mixed.filter("group <> main").select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("node", "n", "required", "group")])
+    sizes_fit = 100 * F.least("n", "n_a") >= percent * F.greatest("n", "n_a")
     pairs = others.join(mixed, "shingle").filter(
-        (F.col("group") != F.col("group_a")) & ((F.col("group") == F.col("main")) | (F.col("node") > F.col("node_a")))
+        sizes_fit
+        & (F.col("group") != F.col("group_a")) & ((F.col("group") == F.col("main")) | (F.col("node") > F.col("node_a")))
     )
     return (
         pairs.groupBy(F.least("node", "node_a").alias("a"), F.greatest("node", "node_a").alias("b"))
@@ -225,13 +227,14 @@ def candidates_between_groups(shared: DataFrame, groups: DataFrame) -> DataFrame
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for each row of ``docs`` (``doc_id``, ``text``).
+    """``doc_id, text_key, n_shingles, component, component_id`` for each row of ``docs`` (``doc_id``, ``text``).
 
     Two documents are linked if their sets of ``width``-word shingles have at
     least ``percent`` of their union in common; ``component_id`` is the smallest
     ``doc_id`` reachable by links.  Words lie between ASCII white space, with A to Z
     lower-cased.  Documents without words, null texts included, are linked with
-    nothing and are their own component.  Repeated rows are linked like copies; a
+    nothing and are their own component.  ``component`` is its key (null without
+    words), ``text_key`` a hash of the text.  Repeated rows are linked like copies; a
     null ``doc_id`` is left out of the smallest.
     """
     table = written(shingle_table(docs, width, percent), "shingles")
@@ -249,23 +252,42 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         .select("shingle", "leader")
     )
     shared = written(index.join(leaders, "shingle"), "shared-shingles")
+    # Near copies share a good part of their prefixes; what shares less is left to the exact join.
     followed = (
         shared.filter("node <> leader")
-        .groupBy("node", "leader")
+        .groupBy("node", "leader", "n")
         .count()
+        .filter(F.col("count") * 300 >= (100 - percent) * F.col("n"))
         .groupBy("node")
         .agg(F.max(F.struct("count", "leader"))["leader"].alias("leader"))
         .select(F.col("node").alias("a"), F.col("leader").alias("b"))
     )
     links = written(verified_links(followed, sets, docs, width, percent), "links")
     groups = connected_components(links)
-    rest = verified_links(candidates_between_groups(shared, groups), sets, docs, width, percent)
+    rest = verified_links(candidates_between_groups(shared, groups, percent), sets, docs, width, percent)
     nodes = connected_components(links.union(written(rest, "links")))
 
-    labelled = table.select("doc_id", "n_shingles", "node").join(nodes, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "node").alias("component")
+    labelled = table.drop("noted").join(nodes, "node", "left").select(
+        "doc_id", "text_key", "n_shingles", F.coalesce("component", "node").alias("component")
     )
     smallest = labelled.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return labelled.join(smallest, "component", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
+    alone = F.col("component").isNull()
+    return labelled.join(smallest, "component", "left").withColumn(
+        "component_id", F.when(alone, F.col("doc_id")).otherwise(F.col("component_id"))
+    )
+
+
+def drop_similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each component, the one with the smallest ``doc_id``; all columns are kept.
+
+    Documents without words all stay, and so do repeated rows of one that stays.
+    """
+    found = written(similar_documents(docs, width, percent), "similar-documents")
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    one_each = found.filter("component is not null").groupBy("component").agg(F.min(key).alias("key"))
+    kept = one_each.select("key.doc_id", "key.text_key").union(
+        found.filter("component is null").select("doc_id", "text_key")
     )
+    wanted = kept.toDF("__id", "__key")
+    same_text = F.xxhash64("text") == F.col("__key")
+    return docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("__id")) & same_text, "left_semi")

@@ -83,4 +83,5 @@ def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def similar_document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of texts that have 85 % of their four-word shingles in common."""
-    return similar_documents(read_table(spark, sf_dir, "documents"), width=4, percent=85)
+    found = similar_documents(read_table(spark, sf_dir, "documents"), width=4, percent=85)
+    return found.select("doc_id", "n_shingles", "component_id")

@@ -58,7 +58,8 @@ def documents(seed):
 def test_components_equal_brute_force(spark, width, percent):
     rows = documents(width)
     docs = spark.createDataFrame([(d, t, "clash") for d, t in rows], "doc_id long, text string, node string")
-    got = sorted((tuple(r) for r in similar_documents(docs, width, percent).collect()), key=repr)
+    found = similar_documents(docs, width, percent).select("doc_id", "n_shingles", "component_id")
+    got = sorted((tuple(r) for r in found.collect()), key=repr)
     assert got == brute(rows, width, percent)
 
 
