@@ -31,6 +31,7 @@ MOST_REQUIRED = 16  # largest number of shared prefix shingles asked for
 VERIFY_COST = 250  # comparing two whole texts, in units of one index entry
 FREQUENT = 4  # documents from which on a shingle's frequency is noted
 MOST_FREQUENT_LISTED = 500_000  # of these shingles, so many at most are sent to the tasks; the others count as rare
+FILTER_WORDS = 1 << 22  # 64-bit words (32 MB) of the filter that leaves out shingles found in one set only
 MOST_BROADCAST = 500_000  # ids sent to every task instead of being joined by a shuffle
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
 
@@ -122,21 +123,37 @@ def shingle_table(docs: DataFrame, width: int, percent: int) -> DataFrame:
     )
 
 
-def frequent_shingles(table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent noted shingles, sorted, and their counts; a bounded list (see ``MOST_FREQUENT_LISTED``)."""
-    counted = table.select(F.explode("noted").alias("shingle")).groupBy("shingle").count().filter(F.col("count") >= FREQUENT)
-    listed = counted.orderBy(F.desc("count"), "shingle").limit(MOST_FREQUENT_LISTED).toArrow()
-    shingles = listed.column("shingle").to_numpy().astype(np.int64)
-    order = np.argsort(shingles)
-    return shingles[order], listed.column("count").to_numpy()[order]
+class RepeatedShingles:
+    """What is known of shingles noted for several sets: counts of the most frequent ones, and a filter for the rest.
+
+    Both have a fixed size.  The filter has one bit for every so many hashes, so
+    it never misses a repeated shingle; it lets a few others pass.
+    """
+
+    def __init__(self, sets: DataFrame):
+        noted = sets.select(F.explode("noted").alias("shingle"))
+        repeated = written(noted.groupBy("shingle").count().filter("count > 1"), "repeated-shingles")
+        listed = repeated.filter(F.col("count") >= FREQUENT).orderBy(F.desc("count"), "shingle").limit(MOST_FREQUENT_LISTED)
+        rows = listed.toArrow()
+        order = np.argsort(rows.column("shingle").to_numpy())
+        self.frequent = rows.column("shingle").to_numpy()[order].astype(np.int64)
+        self.counts = rows.column("count").to_numpy()[order]
+        word = F.shiftright("shingle", 6).bitwiseAND(F.lit(FILTER_WORDS - 1))
+        bits = repeated.groupBy(word.alias("word")).agg(F.expr("bit_or(shiftleft(1L, int(shingle & 63)))").alias("bits")).toArrow()
+        self.filter = np.zeros(FILTER_WORDS, np.int64)
+        self.filter[bits.column("word").to_numpy()] = bits.column("bits").to_numpy()
+
+    def may_repeat(self, shingles: np.ndarray) -> np.ndarray:
+        return (self.filter[(shingles >> 6) & (FILTER_WORDS - 1)] >> (shingles & 63) & 1).astype(bool)
 
 
 def prefix_index(sets: DataFrame, percent: int) -> DataFrame:
-    """``shingle, node, n, required, common``: one row for each shingle of each prefix."""
-    frequent = sets.sparkSession.sparkContext.broadcast(frequent_shingles(sets))
+    """``shingle, node, n, required, common``: one row for each shingle of each prefix that other sets may have."""
+    repeated = sets.sparkSession.sparkContext.broadcast(RepeatedShingles(sets))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chooser = PrefixChooser(*frequent.value, percent)
+        known = repeated.value
+        chooser = PrefixChooser(known.frequent, known.counts, percent)
         for batch in batches:
             sizes = batch.column("n").to_pylist()
             noted = [np.asarray(x.values) for x in batch.column("noted")]
@@ -145,7 +162,7 @@ def prefix_index(sets: DataFrame, percent: int) -> DataFrame:
                 [
                     batch.column("node"),
                     batch.column("n"),
-                    pa.array([c[0] for c in chosen], pa.list_(pa.int64())),
+                    pa.array([c[0][known.may_repeat(c[0])] for c in chosen], pa.list_(pa.int64())),
                     pa.array([c[1] for c in chosen], pa.int32()),
                     pa.array([c[2] for c in chosen], pa.float32()),
                 ],
