@@ -49,7 +49,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session()
     if args.command == "build":
         result = build_warehouse(spark, args.raw_dir, args.out_dir)
-        result.row_counts.orderBy("table_name", "ingestion_id").show(200, truncate=False)
+        for row in result.row_counts.orderBy("table_name", "ingestion_id").toLocalIterator():
+            print(*row, sep="\t")
         result.quality_failures.show(truncate=False)
     else:
         df = published_queries()[args.name](spark, args.raw_dir)

@@ -117,7 +117,7 @@ def guard_local_datetime(text: Column) -> Column:
 
 def normalize_text(c: Column) -> Column:
     """Lower case, outer spaces trimmed, white-space runs collapsed; empty is null."""
-    return F.nullif(F.regexp_replace(F.lower(F.trim(c)), r"\s+", " "), F.lit(""))
+    return F.nullif(F.trim(F.regexp_replace(F.lower(c), r"\s+", " ")), F.lit(""))
 
 
 def digits_only(c: Column) -> Column:

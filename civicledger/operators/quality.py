@@ -219,7 +219,7 @@ def dq_metadata_reconcile(
         i.select("planned_investment_count").scalar().alias("planned_investment_count"),
         loc.select("location_count").scalar().alias("location_count"),
         loc.select("municipality_count").scalar().alias("municipality_count"),
-    )
+    ).filter(current.agg(F.count(F.lit(1)).alias("n")).scalar() > 0)  # without a current load there is no summary
     stacked = F.explode(
         F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("v")) for m in METADATA_METRICS])
     )
@@ -244,74 +244,63 @@ def dq_staging_keeps_snapshots(raw_project: DataFrame, projects: DataFrame) -> D
     return seen.join(projects.select(*_SNAP), _SNAP, "left_anti")
 
 
-def _orphans(name: str, child: DataFrame, parent: DataFrame, on: list[str], key: Column) -> DataFrame:
-    return child.join(parent.select(*on).distinct(), on, "left_anti").select(
-        F.lit(name).alias("failure_type"), key.alias("record_key")
-    )
+# Which column of a table refers to which table.
+REFERENCES = (
+    *[
+        (table, "project_snapshot_key", "fct_project_snapshot")
+        for table in (
+            "bridge_project_participant",
+            "bridge_project_photo_indicator",
+            "bridge_project_ppa",
+            "bridge_project_restriction_area",
+            "fct_commitment",
+            "fct_contract",
+            "fct_feasibility_study",
+            "fct_physical_execution",
+            "fct_status_event",
+        )
+    ],
+    ("bridge_project_ppa", "ppa_key", "dim_ppa"),
+    ("bridge_project_restriction_area", "restriction_area_key", "dim_restriction_area"),
+    ("fct_contract", "supplier_key", "dim_supplier"),
+)
+# Conditions that every row of a table meets (or leaves unknown).
+ROW_RULES = (
+    ("fct_physical_execution", "source_record_count >= 1"),
+    ("fct_physical_execution", "percentage between 0 and 100"),
+    ("project_coverage_current", "display_record_count <= source_record_count"),
+    ("project_coverage_current", "has_data <=> (display_record_count > 0)"),
+)
+# Columns that together occur once.
+UNIQUE_ROWS = (("project_status_history_current", ("ingestion_id", "project_id", "semantic_key")),)
+# Columns that name a row in a report, the first of these that a table has.
+NAMING_COLUMNS = ("source_record_hash", "position", "organization_key", "section_name")
 
 
-def _record_key() -> Column:
-    return F.concat_ws(":", F.col("ingestion_id"), F.col("source_record_hash"))
+def _row_name(df: DataFrame) -> Column:
+    own = next(c for c in NAMING_COLUMNS if c in df.columns)
+    columns = [c for c in ("ingestion_id", "project_id", "role", own) if c in df.columns]
+    return F.concat_ws(":", *[F.col(c).cast("string") for c in columns]).alias("record_key")
 
 
 def dq_integrity_suite(w) -> DataFrame:
-    """Seventeen integrity checks over the modelled tables of a :class:`Warehouse`.
+    """Rows of the modelled tables that break a declared reference, row rule or uniqueness.
 
-    Returns ``(failure_type, record_key)`` rows: nine orphan checks against
-    the snapshot spine, three dimension-coverage checks, the duplicate
-    counter at least one, percentages within 0..100, two coverage
-    consistency checks and semantic duplicates in the status history.
+    Returns ``failure_type`` (the declaration that fails) and ``record_key``.
     """
-    spine = w.fct_project_snapshot.select("project_snapshot_key")
-    snap_key = ["project_snapshot_key"]
-
-    def bridge_key(*cols: str) -> Column:
-        return F.concat_ws(":", F.col("ingestion_id"), F.col("project_id"), *[F.col(c).cast("string") for c in cols])
-
-    ppa_bridge = w.bridge_project_ppa.withColumn("record_key", bridge_key("position"))
-    restriction_bridge = w.bridge_project_restriction_area.withColumn("record_key", bridge_key("position"))
-    photo_bridge = w.bridge_project_photo_indicator.withColumn("record_key", bridge_key("position"))
-    participants = w.bridge_project_participant.withColumn("record_key", bridge_key("role", "organization_key"))
-    coverage = w.project_coverage_current
-    cov_key = F.concat(F.col("project_id"), F.lit(":"), F.col("section_name"))
-    history = w.project_status_history_current
-    pct = F.col("percentage")
-    checks = [
-        _orphans("contract_without_project_snapshot", w.fct_contract, spine, snap_key, _record_key()),
-        _orphans("commitment_without_project_snapshot", w.fct_commitment, spine, snap_key, _record_key()),
-        _orphans("physical_execution_without_project_snapshot", w.fct_physical_execution, spine, snap_key, _record_key()),
-        _orphans("status_event_without_project_snapshot", w.fct_status_event, spine, snap_key, _record_key()),
-        _orphans("feasibility_study_without_project_snapshot", w.fct_feasibility_study, spine, snap_key, _record_key()),
-        _orphans("participant_without_project_snapshot", participants, spine, snap_key, F.col("record_key")),
-        _orphans("ppa_without_project_snapshot", ppa_bridge, spine, snap_key, F.col("record_key")),
-        _orphans("restriction_without_project_snapshot", restriction_bridge, spine, snap_key, F.col("record_key")),
-        _orphans("photo_indicator_without_project_snapshot", photo_bridge, spine, snap_key, F.col("record_key")),
-        _orphans("contract_without_supplier_dimension", w.fct_contract, w.dim_supplier, ["supplier_key"], _record_key()),
-        _orphans("ppa_without_dimension", ppa_bridge, w.dim_ppa, ["ppa_key"], F.col("record_key")),
-        _orphans(
-            "restriction_without_dimension", restriction_bridge, w.dim_restriction_area, ["restriction_area_key"], F.col("record_key")
-        ),
-        w.fct_physical_execution.filter(F.col("source_record_count") < 1).select(
-            F.lit("physical_execution_invalid_source_count").alias("failure_type"), _record_key().alias("record_key")
-        ),
-        w.fct_physical_execution.filter((pct < 0) | (pct > 100)).select(
-            F.lit("physical_execution_percentage_out_of_range").alias("failure_type"), _record_key().alias("record_key")
-        ),
-        coverage.filter(F.col("display_record_count") > F.col("source_record_count")).select(
-            F.lit("coverage_display_exceeds_source").alias("failure_type"), cov_key.alias("record_key")
-        ),
-        coverage.filter(~F.col("has_data").eqNullSafe(F.col("display_record_count") > 0)).select(
-            F.lit("coverage_has_data_mismatch").alias("failure_type"), cov_key.alias("record_key")
-        ),
-        history.groupBy("project_id", "semantic_key", "ingestion_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .filter(F.col("n") > 1)
-        .select(
-            F.lit("status_history_semantic_duplicate").alias("failure_type"),
-            F.concat(F.col("project_id"), F.lit(":"), F.col("semantic_key")).alias("record_key"),
-        ),
-    ]
-    return _union(checks)
+    broken = []
+    for table, column, target in REFERENCES:
+        df, known = getattr(w, table), getattr(w, target).select(column).distinct()
+        name = F.lit(f"{table}.{column} not in {target}").alias("failure_type")
+        broken.append(df.join(known, column, "left_anti").select(name, _row_name(df)))
+    for table, rule in ROW_RULES:
+        df = getattr(w, table)
+        broken.append(df.filter(f"not ({rule})").select(F.lit(f"{table}: {rule}").alias("failure_type"), _row_name(df)))
+    for table, columns in UNIQUE_ROWS:
+        repeated = getattr(w, table).groupBy(*columns).count().filter("count > 1")
+        name = F.lit(f"{table}: repeated {', '.join(columns)}").alias("failure_type")
+        broken.append(repeated.select(name, F.concat_ws(":", *columns).alias("record_key")))
+    return _union(broken)
 
 
 # Published current relations checked by dq_views_use_current.

@@ -13,8 +13,9 @@ size:
    gives each group's row count in earlier partitions through a small
    window, joined back to every row.
 
-Both uses of the sorted relation belong to one plan, so Spark reuses the
-single range-partitioning exchange for them.
+The sorted rows are written to the work folder first and read for both uses:
+sorting twice would sample the range limits twice, and rows near a limit could
+change their part in between.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from civicledger.session import new_output_dir
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -33,6 +36,9 @@ def grouped_row_number(df: DataFrame, group: list[str], order: list[Column], nam
         .withColumn("_part", F.shiftright(F.col("_mid"), 33))
         .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)))
     )
+    path = new_output_dir(df.sparkSession, "numbered")
+    ordered.write.parquet(path)
+    ordered = df.sparkSession.read.schema(ordered.schema).parquet(path)
     runs = ordered.groupBy(*group, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first"))
     earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = runs.select(

@@ -2,7 +2,7 @@
 
 An interactive client (a dashboard panel, an analytical chat) must never
 receive an unbounded result.  :func:`bounded_result` keeps at most a row,
-cell and byte budget of an ordered result and says whether it cut anything;
+cell and byte budget of an ordered result and says whether more follows;
 :func:`public_columns` drops internal columns before anything is shown.
 Both are plans: the budget is applied by Spark (``limit`` plus a running
 byte sum over the first ``max_rows + 1`` rows only), never by pulling the
@@ -25,14 +25,12 @@ INTERNAL_COLUMN_PATTERN = re.compile(r"(^ingestion_id$|payload|^raw_|secret|toke
 @dataclass(frozen=True)
 class ResultLimits:
     max_rows: int = 100
-    max_columns: int = 20
     max_cells: int = 2_000
     max_bytes: int = 1_048_576
-    max_text: int = 500
 
 
-def public_columns(df: DataFrame, limits: ResultLimits = ResultLimits()) -> DataFrame:
-    """Drop internal and nested columns, cap the column count, render dates as ISO text and cap text."""
+def public_columns(df: DataFrame) -> DataFrame:
+    """Drop internal and nested columns and render dates as ISO text; texts stay whole."""
     cols: list[Column] = []
     for field in df.schema.fields:
         if INTERNAL_COLUMN_PATTERN.search(field.name):
@@ -44,23 +42,23 @@ def public_columns(df: DataFrame, limits: ResultLimits = ResultLimits()) -> Data
             c = F.date_format(c, "yyyy-MM-dd")
         elif isinstance(field.dataType, (T.TimestampType, T.TimestampNTZType)):
             c = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss")
-        elif isinstance(field.dataType, T.StringType):
-            c = F.substring(c, 1, limits.max_text)
         cols.append(c.alias(field.name))
-        if len(cols) == limits.max_columns:
-            break
     return df.select(*cols)
 
 
-def bounded_result(df: DataFrame, order: list[Column], limits: ResultLimits = ResultLimits()) -> DataFrame:
-    """The first rows of ``df`` by ``order`` within the row, cell and byte budgets.
+def bounded_result(
+    df: DataFrame, order: list[Column], limits: ResultLimits = ResultLimits(), start: int = 0
+) -> DataFrame:
+    """The rows of ``df`` by ``order`` after the first ``start``, within the row, cell and byte budgets.
 
-    Adds ``truncated`` (true on every row when any row was cut).  Only the
-    first ``max_rows + 1`` rows ever reach the numbering window.
+    Adds ``truncated``: true on every row when more rows follow; the next page
+    starts after all rows received so far.  A page has one row at least, even
+    if that row alone exceeds a budget.  Only ``max_rows + 1`` rows ever reach
+    the numbering window.
     """
     width = max(len(df.columns), 1)
-    row_budget = max(0, min(limits.max_rows, limits.max_cells // width))
-    head = df.orderBy(*order).limit(row_budget + 1)
+    row_budget = max(1, min(limits.max_rows, limits.max_cells // width))
+    head = df.orderBy(*order).offset(start).limit(row_budget + 1)
     text = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
     w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     numbered = head.select(
@@ -68,6 +66,6 @@ def bounded_result(df: DataFrame, order: list[Column], limits: ResultLimits = Re
         F.row_number().over(Window.orderBy(*order)).alias("_n"),
         F.sum(F.octet_length(text)).over(w).alias("_bytes"),
     )
-    keep = (F.col("_n") <= row_budget) & (F.col("_bytes") <= limits.max_bytes)
+    keep = (F.col("_n") == 1) | ((F.col("_n") <= row_budget) & (F.col("_bytes") <= limits.max_bytes))
     cut = F.max((~keep).cast("int")).over(Window.partitionBy(F.lit(1))) == 1
     return numbered.withColumn("truncated", cut).filter(keep).drop("_n", "_bytes")

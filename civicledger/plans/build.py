@@ -156,7 +156,8 @@ def materialize_warehouse(
     out_dir = out_dir or new_output_dir(spark, "warehouse")
     wh = Warehouse(RawInputs(spark, raw_dir, tuple(loads) if loads is not None else None))
     for layer in LAYERS:
-        _write_layer(spark, wh, layer, out_dir, parallelism)
+        # A full build replaces whole tables: a load without rows any more must not keep its old ones.
+        _write_layer(spark, wh, layer, out_dir, parallelism, replace_all=loads is None)
     # Record which loads this build covered (one row per load; the run table is small).
     wh.raw["ingestion_run"].select("ingestion_id").withColumn("built_at", F.current_timestamp()).write.mode(
         "append"

@@ -610,11 +610,13 @@ def participants_by_role(spark: SparkSession, raw_dir: str) -> DataFrame:
     return dash.participants_by_role(_wh(spark, raw_dir).project_participant_current)
 
 
-def market_list_page(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """First page of the public project list (name, then id), within the interactive result budget."""
+def market_list_page(spark: SparkSession, raw_dir: str, start: int = 0) -> DataFrame:
+    """A page of the public project list (name, then id) after its first ``start`` rows."""
     market = _wh(spark, raw_dir).market_overview_current
     return results.bounded_result(
-        results.public_columns(market), [F.col("project_name").asc_nulls_last(), F.col("project_id").asc()]
+        results.public_columns(market),
+        [F.col("project_name").asc_nulls_last(), F.col("project_id").asc()],
+        start=start,
     )
 
 

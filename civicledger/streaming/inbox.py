@@ -5,14 +5,14 @@ micro-batch goes through ``foreachBatch``:
 
 1. validate the envelopes and keep the earliest valid delivery of each
    (run, resource, page) in the batch;
-2. drop pages already landed by *earlier* micro-batches (anti join on the
-   page key against the landed page table);
+2. drop pages of which an earlier micro-batch landed an older delivery;
 3. write the batch's pages, records and quarantined envelopes into
    sub-folders named by the micro-batch id, replacing that sub-folder.
 
 Step 3 makes a micro-batch idempotent: after a crash Spark replays the
 same batch id, which overwrites its own partial output instead of adding
-to it, while step 2 keeps a page from landing twice across batches.  The
+to it.  Of a page that landed in several batches, readers get the oldest
+delivery, so the result does not depend on the order of arrival.  The
 checkpoint folder records which input files were consumed, so a restart
 resumes where the last committed batch ended.  Progress per run and
 resource is recomputed from the landed page table after every batch.
@@ -83,8 +83,11 @@ class InboxLanding:
             pages = landing.first_valid_deliveries(batch)
             earlier = self._read("pages")
             if earlier is not None:
-                earlier_keys = earlier.filter(F.col("batch_id") < batch_id).select(*PAGE_KEY)
-                pages = pages.join(earlier_keys, PAGE_KEY, "left_anti")
+                landed = (
+                    earlier.filter(F.col("batch_id") < batch_id).groupBy(*PAGE_KEY).agg(F.min("received_at").alias("_landed"))
+                )
+                older = F.col("_landed").isNull() | (F.col("received_at") < F.col("_landed"))
+                pages = pages.join(landed, PAGE_KEY, "left").filter(older).drop("_landed")
             pages = pages.persist()
             tag = f"batch_id={batch_id}"
             page_rows = pages.select(
@@ -129,11 +132,23 @@ class InboxLanding:
         last = snapshots.agg(F.max("batch_id")).first()[0]
         return snapshots.filter(F.col("batch_id") == last).drop("batch_id")
 
+    def _landed_pages(self) -> DataFrame | None:
+        """The oldest landed delivery of each page, with its batch and number of items."""
+        pages = self._read("pages")
+        if pages is None:
+            return None
+        oldest = pages.groupBy(*PAGE_KEY).agg(F.min(F.struct("received_at", "batch_id", "items")).alias("page"))
+        return oldest.select(*PAGE_KEY, "page.batch_id", "page.items")
+
     def records(self) -> DataFrame:
         """Landed raw records (one row per item of each landed page)."""
         df = self._read("records")
         if df is None:
             return self.spark.createDataFrame([], RECORD_SCHEMA)
+        kept = self._landed_pages().select(
+            "ingestion_id", "resource_name", F.col("requested_page").alias("page_number"), "batch_id"
+        )
+        df = df.join(kept, ["ingestion_id", "resource_name", "page_number", "batch_id"], "left_semi")
         return df.select(*[f.name for f in RECORD_SCHEMA.fields])
 
     def progress(self, resources: DataFrame) -> DataFrame:
@@ -142,7 +157,7 @@ class InboxLanding:
         if seen is None:
             return self.spark.createDataFrame([], PROGRESS_SCHEMA)
         seen = seen.select("ingestion_id", "resource_name").distinct()
-        pages = self._read("pages")
+        pages = self._landed_pages()
         per = (
             pages.groupBy("ingestion_id", "resource_name").agg(
                 F.count_distinct("requested_page").alias("pages_landed"), F.sum("items").alias("items_landed")
@@ -202,6 +217,13 @@ PROGRESS_SCHEMA = T.StructType(
 )
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on whatever file system it lies."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return file_system.getFileStatus(hadoop_path).isDirectory()
+
+
 def land_inbox_stream(
     spark: SparkSession,
     inbox_dir: str,
@@ -209,7 +231,13 @@ def land_inbox_stream(
     out_dir: str | None = None,
     resources: DataFrame | None = None,
 ) -> InboxLanding:
-    """Run the landing stream over the inbox files into ``out_dir`` (a fresh work folder by default)."""
+    """Run the landing stream over the inbox files into ``out_dir`` (a fresh work folder by default).
+
+    ``file_glob`` may also name a table inside ``inbox_dir`` that is a folder of part files.
+    """
+    table = f"{inbox_dir.rstrip('/')}/{file_glob}"
+    if "*" not in file_glob and is_folder(spark, table):
+        inbox_dir, file_glob = table, "*.parquet"
     job = InboxLanding(spark, inbox_dir, out_dir or new_output_dir(spark, "inbox-landing"), file_glob, resources)
     job.run()
     return job

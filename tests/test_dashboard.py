@@ -39,18 +39,24 @@ def ids(df):
     return sorted(r["project_id"] for r in df.collect())
 
 
-def test_period_edges_use_the_snapshot_date(spark):
-    m = market(spark, [{"id": "p-1", "date": datetime.date(2026, 7, 10)}, {"id": "p-2", "date": datetime.date(2026, 2, 12)}, {"id": "p-3"}])
-    cur = current(spark, datetime.date(2026, 8, 21))
-    loc = spark.createDataFrame([], LOCATIONS)
-    got = {p: ids(dash.filter_projects(m, loc, cur, DashboardFilters(period=p))) for p in ("last_1", "last_3", "last_6", "last_12", "current_year")}
-    assert got == {
-        "last_1": [],
-        "last_3": ["p-1"],
-        "last_6": ["p-1"],
-        "last_12": ["p-1", "p-2"],
-        "current_year": ["p-1", "p-2"],
+def test_both_ends_of_each_period(spark):
+    """The first day of a period belongs to it and the day before does not; a missing date never does."""
+    first_days = {
+        "last_1": datetime.date(2025, 10, 15),
+        "last_3": datetime.date(2025, 8, 15),
+        "last_6": datetime.date(2025, 5, 15),
+        "current_year": datetime.date(2025, 1, 1),
+        "last_12": datetime.date(2024, 11, 15),
     }
+    dates = {}
+    for period, day in first_days.items():
+        dates[f"first day of {period}"] = day
+        dates[f"before {period}"] = day - datetime.timedelta(days=1)
+    m = market(spark, [{"id": name, "date": day} for name, day in dates.items()] + [{"id": "no date"}])
+    cur, loc = current(spark, datetime.date(2025, 11, 15)), spark.createDataFrame([], LOCATIONS)
+    for period, first in first_days.items():
+        got = ids(dash.filter_projects(m, loc, cur, DashboardFilters(period=period)))
+        assert got == sorted(name for name, day in dates.items() if day >= first)
 
 
 def test_end_of_month_clamp(spark):

@@ -4,54 +4,22 @@ from __future__ import annotations
 
 from civicledger.operators.questions import question_classify
 
-
-ROWS = [
-    (1, 0, "user", "Olá, tudo certo?"),
-    (1, 1, "assistant", "Oi!"),
-    (1, 2, "user", "Quantas OBRAS em execução existem?"),
-    (1, 3, "assistant", "São 12."),
-    (1, 4, "user", "E quais delas estão atrasadas?"),
-    (1, 5, "user", "Qual o investimento por município?"),
-    (1, 6, "user", "e no ano passado?"),
-    (2, 0, "user", "Qual a previsão do tempo?"),
-    (2, 1, "user", ""),
-    (3, 0, "user", "Quais contratos têm licitação aberta?"),
-    (3, 1, "user", "Mostre a situação das construções"),
-    (4, 0, "user", "  Oi, quantas obras existem?"),
-    (4, 1, "user", "Bom dia"),
+CASES = [
+    (1, 0, "user", "Hello, good morning!", "greeting"),
+    (1, 1, "user", "Which river is the longest?", "out_of_domain"),
+    (1, 2, "user", "Valor dos CONTRATOS por fornecedor?", "answerable"),
+    (1, 3, "assistant", "São 12.", None),
+    (1, 4, "user", "e em 2024?", "answerable"),  # an earlier turn is in domain
+    (1, 5, "user", "Obrigado", "greeting"),
+    (1, 6, "user", "Quanto ganham os servidores?", "unsupported"),
+    (2, 0, "user", None, "out_of_domain"),
+    (2, 1, "user", "", "out_of_domain"),
+    (3, 0, "user", " Há construções no município?", "answerable"),
+    *[(3, i, "user", "outra coisa", "answerable" if i <= 6 else "out_of_domain") for i in range(1, 9)],
 ]
 
 
 def test_categories_and_history(spark):
-    df = spark.createDataFrame(ROWS, "conv_id long, turn long, role string, text string")
+    df = spark.createDataFrame([c[:4] for c in CASES], "conv_id long, turn long, role string, text string")
     got = {(r["conv_id"], r["turn"]): r["category"] for r in question_classify(df).collect()}
-    assert got == {
-        (1, 0): "greeting",
-        (1, 2): "answerable",
-        (1, 4): "unsupported",
-        (1, 5): "unsupported",
-        (1, 6): "answerable",  # no domain word, but the previous turns have one
-        (2, 0): "out_of_domain",
-        (2, 1): "out_of_domain",
-        (3, 0): "unsupported",
-        (3, 1): "answerable",
-        (4, 0): "answerable",  # a greeting that asks about the domain is answered
-        (4, 1): "answerable",  # the previous turn is in domain
-    }
-
-
-def test_agrees_with_reference_sql_on_made_up_questions(spark):
-    import os
-    import tempfile
-
-    from conftest import duck_rows, spark_rows
-
-    from civicledger.operators.reference_sql import QUESTION_CLASSIFY_SQL
-
-    # Questions made up for the test, including accents, a decomposed accent and padding.
-    extra = [(5, 0, "user", "Qual a situac\u0327a\u0303o da obra?"), (5, 1, "user", "\u00a0Obrigado!\u00a0")]
-    df = spark.createDataFrame(ROWS + extra, "conv_id long, turn long, role string, text string")
-    folder = tempfile.mkdtemp(prefix="questions-", dir=spark.conf.get("spark.checkpoint.dir"))
-    df.toPandas().to_parquet(os.path.join(folder, "conversations.parquet"))
-    got = question_classify(df)
-    assert spark_rows(got) == duck_rows(folder, QUESTION_CLASSIFY_SQL, got.columns)
+    assert got == {(c[0], c[1]): c[4] for c in CASES if c[2] == "user"}

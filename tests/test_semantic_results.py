@@ -48,7 +48,8 @@ def test_bounded_result_rows_cells_and_bytes(spark):
     assert [(r["n"], r["truncated"]) for r in rows] == [(1, True)]
     rows = bounded_result(df, [F.col("n")], ResultLimits(max_cells=2)).collect()
     assert [(r["n"], r["truncated"]) for r in rows] == [(1, True)]
-    assert bounded_result(df, [F.col("n")], ResultLimits(max_bytes=4)).count() == 0
+    rows = bounded_result(df, [F.col("n")], ResultLimits(max_bytes=4)).collect()
+    assert [(r["n"], r["truncated"]) for r in rows] == [(1, True)]  # too long for the budget, but never lost
     rows = bounded_result(df, [F.col("n")]).collect()
     assert [(r["n"], r["truncated"]) for r in rows] == [(1, False), (2, False)]
 
@@ -56,3 +57,14 @@ def test_bounded_result_rows_cells_and_bytes(spark):
 def test_public_columns_hide_internal_ones(spark):
     df = spark.createDataFrame([("run", "x", "h", [1])], "ingestion_id string, name string, source_record_hash string, ids array<int>")
     assert public_columns(df).columns == ["name"]
+
+
+def test_pages_reach_every_row_with_whole_texts(spark):
+    rows = [(i, "long text " * (i * 40)) for i in range(23)]
+    df = public_columns(spark.createDataFrame(rows, "n int, t string"))
+    got, more = [], True
+    while more:
+        page = bounded_result(df, [F.col("n")], ResultLimits(max_rows=7, max_bytes=20_000), start=len(got)).collect()
+        got += [(r["n"], r["t"]) for r in page]
+        more = page[0]["truncated"]
+    assert got == rows

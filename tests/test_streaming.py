@@ -41,6 +41,20 @@ def test_restart_and_late_files_do_not_land_twice(spark, sf001):
     assert spark_rows(job.records().select(*cols)) == spark_rows(expected.select(*cols))
 
 
+def test_folder_of_part_files_in_any_order_equals_batch(spark, sf001):
+    """Newest deliveries first, in a table that is a folder: the oldest valid delivery of a page still wins."""
+    table = pq.read_table(os.path.join(sf001, INBOX_FILE)).sort_by([("received_at", "descending")])
+    landed = tempfile.mkdtemp(prefix="inbox-", dir=spark.conf.get("spark.checkpoint.dir"))
+    out = tempfile.mkdtemp(prefix="landed-", dir=spark.conf.get("spark.checkpoint.dir"))
+    os.mkdir(os.path.join(landed, INBOX_FILE))
+    third = table.num_rows // 3 + 1
+    for i in range(3):
+        pq.write_table(table.slice(i * third, third), os.path.join(landed, INBOX_FILE, f"part-{i}.parquet"))
+        job = land_inbox_stream(spark, landed, INBOX_FILE, out)
+    expected = landing.landing_load(spark.read.parquet(os.path.join(sf001, INBOX_FILE)))
+    assert spark_rows(job.records()) == spark_rows(expected.select(*job.records().columns))
+
+
 def test_progress_counts_pages_once(spark, sf001):
     job = land_inbox_stream(spark, sf001, INBOX_FILE)
     resources = spark.read.parquet(os.path.join(sf001, "ingestion_resource.parquet"))
