@@ -39,7 +39,7 @@ MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779
 @functools.lru_cache(maxsize=1)
 def word_hashes() -> WordIds:
     """64-bit hashes of words as bytes, remembered by the Python process from task to task."""
-    return WordIds(lambda words: list(map(xxhash.xxh3_64_digest, words)))
+    return WordIds(lambda words: list(map(xxhash.xxh3_64_digest, words)), most=250_000)
 
 
 def shingle_set(text: str | None, hashes: WordIds, width: int) -> np.ndarray:

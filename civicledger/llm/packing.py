@@ -50,7 +50,7 @@ def word_token_ids(tokenizer_name: str) -> WordIds:
         blob, marks = line.tobytes(), np.flatnonzero(line == mark_id) * ID_BYTES
         return [blob[a:b] for a, b in zip([0, *(marks + ID_BYTES)], [*marks, len(blob)])]
 
-    return WordIds(ids, most=500_000)
+    return WordIds(ids, most=300_000)
 
 
 def place(lengths: np.ndarray, capacity: int = SEQUENCE_TOKENS) -> list[tuple[int, int, int, int, int]]:
