@@ -14,17 +14,16 @@ group changes nothing.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicledger.llm.components import connected_components, written
-from civicledger.llm.words import WordIds, slices_by_bytes
+from civicledger.llm.words import slices_by_bytes
 
 BATCH_BYTES = 4_000_000
 MOST_REQUIRED = 16  # largest number of shared prefix shingles asked for
@@ -36,25 +35,36 @@ MOST_BROADCAST = 500_000  # ids sent to every task instead of being joined by a
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
 
 
-@functools.lru_cache(maxsize=1)
-def word_hashes() -> WordIds:
-    """64-bit hashes of words as bytes, remembered by the Python process from task to task."""
-    return WordIds(lambda words: list(map(xxhash.xxh3_64_digest, words)), most=250_000)
-
-
-def shingle_set(text: str | None, hashes: WordIds, width: int) -> np.ndarray:
+def shingle_set(text: str | None, width: int) -> np.ndarray:
     """Sorted distinct 64-bit hashes of the text's shingles; with fewer words than ``width``, all of them as one."""
     words = text.encode("utf-8", "surrogatepass").lower().split() if text else []  # bytes: A to Z and ASCII white space only
     if not words:
         return np.empty(0, np.int64)
-    ids = np.frombuffer(b"".join(hashes.values(words)), np.uint64)
+    ids = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words)), np.uint64)
     size = min(width, len(ids))
     n = len(ids) - size + 1
     out = np.full(n, size, np.uint64)
     for k in range(size):
         out = (out ^ ids[k : k + n]) * MULTIPLIERS[k % 4]
         out ^= out >> np.uint64(29)
-    return np.unique(out.view(np.int64))
+    found = np.sort(out.view(np.int64))
+    return found[np.append(True, found[1:] != found[:-1])]
+
+
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """Four 64-bit words that tell for each of 256 classes of shingles whether the set holds an odd number of them.
+
+    Two sets differ in at least as many shingles as these bits differ.
+    """
+    odd = np.bincount((shingles >> 7) & 255, minlength=256) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def can_be_similar(n_a: Column, bits_a: Column, n_b: Column, bits_b: Column, percent: int) -> Column:
+    """False for sets whose sizes and parity bits rule out ``percent`` of their union in common."""
+    differ = sum(F.bit_count(bits_a[k].bitwiseXOR(bits_b[k])) for k in range(4))
+    sizes_fit = 100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)
+    return sizes_fit & ((100 + percent) * differ <= (100 - percent) * (n_a + n_b))
 
 
 def least_common(n: int, percent: int) -> int:
@@ -96,16 +106,15 @@ class PrefixChooser:
 
 
 def shingle_table(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``doc_id, text_key, node, n_shingles, noted``: the first shingles of each document's set, by hash.
+    """``doc_id, text_key, node, n_shingles, bits, noted``: ``noted`` has the first shingles of each set, by hash.
 
     ``node`` is a 64-bit digest of the set (null for an empty one): documents with equal sets share it.
     """
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = word_hashes()
         for batch in batches:
             for part in slices_by_bytes(batch, "text", BATCH_BYTES):
-                sets = [shingle_set(text, hashes, width) for text in part.column("text").to_pylist()]
+                sets = [shingle_set(text, width) for text in part.column("text").to_pylist()]
                 nodes = [xxhash.xxh3_64_intdigest(s.tobytes()) - 2**63 if len(s) else None for s in sets]
                 noted = [s[: len(s) - least_common(len(s), percent) + spare(len(s), percent)] for s in sets]
                 columns = [
@@ -113,13 +122,14 @@ def shingle_table(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     part.column("text_key"),
                     pa.array(nodes, pa.int64()),
                     pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array([parity_bits(s) for s in sets], pa.list_(pa.int64())),
                     pa.array(noted, pa.list_(pa.int64())),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "node", "n_shingles", "noted"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "node", "n_shingles", "bits", "noted"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
-        shingled, f"doc_id {id_type}, text_key long, node long, n_shingles long, noted array<bigint>"
+        shingled, f"doc_id {id_type}, text_key long, node long, n_shingles long, bits array<bigint>, noted array<bigint>"
     )
 
 
@@ -187,7 +197,6 @@ def verified_links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: in
     texts = docs.select(F.xxhash64("text").alias("key"), "text").join(needed, "key", "left_semi").dropDuplicates(["key"])
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = word_hashes()
         for batch in batches:
             for part in slices_by_bytes(batch, "text_a", BATCH_BYTES):
                 known: dict[int, np.ndarray] = {}
@@ -196,7 +205,7 @@ def verified_links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: in
                 for a, b, text_a, text_b in zip(*columns):
                     for node, text in ((a, text_a), (b, text_b)):
                         if node not in known:
-                            known[node] = shingle_set(text, hashes, width)
+                            known[node] = shingle_set(text, width)
                     both = len(np.intersect1d(known[a], known[b], assume_unique=True))
                     if 100 * both >= percent * (len(known[a]) + len(known[b]) - both):
                         links.append((a, b))
@@ -212,14 +221,16 @@ def verified_links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: in
     )
 
 
-def candidates_between_groups(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def candidates_between_groups(shared: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes in different groups that share as many prefix shingles as they must.
 
     In the list of each shingle, the members of its largest group are compared
-    with the others only, never with each other.
+    with the others only, never with each other.  Parity bits rule out most pairs
+    of texts that were made from one original but have grown apart.
     """
-    grouped = shared.join(groups.withColumnRenamed("component", "known_group"), "node", "left").select(
-        "shingle", "node", "n", "required", F.coalesce("known_group", "node").alias("group")
+    members = sets.select("node", "bits").join(groups.withColumnRenamed("component", "known_group"), "node", "left")
+    grouped = shared.join(members, "node").select(
+        "shingle", "node", "n", "required", "bits", F.coalesce("known_group", "node").alias("group")
     )
     sizes = grouped.groupBy("shingle", "group").count()
     largest = (
@@ -229,10 +240,9 @@ def candidates_between_groups(shared: DataFrame, groups: DataFrame, percent: int
         .select("shingle", "main")
     )
     mixed = written(grouped.join(largest, "shingle"), "mixed-shingles")
-    others = mixed.filter("group <> main").select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("node", "n", "required", "group")])
-    sizes_fit = 100 * F.least("n", "n_a") >= percent * F.greatest("n", "n_a")
+    others = mixed.filter("group <> main").select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("node", "n", "required", "bits", "group")])
     pairs = others.join(mixed, "shingle").filter(
-        sizes_fit
+        can_be_similar(F.col("n"), F.col("bits"), F.col("n_a"), F.col("bits_a"), percent)
         & (F.col("group") != F.col("group_a")) & ((F.col("group") == F.col("main")) | (F.col("node") > F.col("node_a")))
     )
     return (
@@ -258,7 +268,11 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     sets = written(
         table.filter("node is not null")
         .groupBy("node")
-        .agg(F.first("n_shingles").alias("n"), F.min("text_key").alias("text_key"), F.first("noted").alias("noted")),
+        .agg(
+            F.first("n_shingles").alias("n"),
+            F.min("text_key").alias("text_key"),
+            *[F.first(c).alias(c) for c in ("bits", "noted")],
+        ),
         "shingle-sets",
     )
     index = prefix_index(sets, percent)
@@ -281,10 +295,10 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     )
     links = written(verified_links(followed, sets, docs, width, percent), "links")
     groups = connected_components(links)
-    rest = verified_links(candidates_between_groups(shared, groups, percent), sets, docs, width, percent)
+    rest = verified_links(candidates_between_groups(shared, groups, sets, percent), sets, docs, width, percent)
     nodes = connected_components(links.union(written(rest, "links")))
 
-    labelled = table.drop("noted").join(nodes, "node", "left").select(
+    labelled = table.drop("noted", "bits").join(nodes, "node", "left").select(
         "doc_id", "text_key", "n_shingles", F.coalesce("component", "node").alias("component")
     )
     smallest = labelled.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from civicledger.llm.components import connected_components
-from civicledger.llm.jaccard_join import PrefixChooser, least_common, similar_documents, spare
+from civicledger.llm.jaccard_join import PrefixChooser, can_be_similar, least_common, parity_bits, similar_documents, spare
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -82,6 +82,22 @@ def test_similar_sets_share_what_their_prefixes_ask_for():
             assert len(np.intersect1d(first, second)) >= min(need_a, need_b)
 
 
+def test_parity_bits_rule_out_no_similar_pair(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for _ in range(400):
+        a = np.unique(rng.integers(-(2**62), 2**62, rng.integers(1, 900)))
+        b = np.union1d(a[rng.random(len(a)) > rng.choice([0.05, 0.3])], rng.integers(-(2**62), 2**62, rng.integers(0, 20)))
+        if len(b):
+            both = len(np.intersect1d(a, b))
+            similar = 100 * both >= 85 * (len(a) + len(b) - both)
+            rows.append((len(a), parity_bits(a).tolist(), len(b), parity_bits(b).tolist(), similar))
+    table = spark.createDataFrame(rows, "n long, x array<long>, m long, y array<long>, similar boolean")
+    possible = can_be_similar(*(table[c] for c in ("n", "x", "m", "y")), 85)
+    got = {(r[0], r[1]) for r in table.select("similar", possible).collect()}
+    assert (True, False) not in got and {(True, True), (False, False)} <= got
+
+
 def test_components_of_long_chains(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 99), (98, 100), (100, 98)]
     got = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
