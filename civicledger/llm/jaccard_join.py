@@ -275,7 +275,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         ),
         "shingle-sets",
     )
-    index = prefix_index(sets, percent)
+    index = written(prefix_index(sets, percent), "shingle-index")
     leaders = (
         index.groupBy("shingle")
         .agg(F.count("*").alias("n_nodes"), F.max(F.struct("common", "node"))["node"].alias("leader"))
