@@ -370,6 +370,16 @@ def current_rows(df: DataFrame, current: DataFrame) -> DataFrame:
     return of_current(df, current)
 
 
+def rows_with_attributes(facts: DataFrame, raw: DataFrame, attributes, current: DataFrame) -> DataFrame:
+    """Fact rows of the current load with further attributes of the record behind each.
+
+    ``attributes`` reads them from the landed rows; only those of the current load are parsed.
+    """
+    return of_current(facts, current).join(
+        attributes(of_current(raw, current)), ["ingestion_id", "source_record_hash"], "left"
+    )
+
+
 def project_detail_current(spine: DataFrame, projects: DataFrame, investments: DataFrame, current: DataFrame) -> DataFrame:
     """Wide header of each current project (all typed source attributes) with its investment total."""
     key = ["ingestion_id", "project_id"]

@@ -278,12 +278,26 @@ def dim_ppa(ppa_elements: DataFrame, spine: DataFrame) -> DataFrame:
     )
 
 
-def dim_intervention(projects: DataFrame) -> DataFrame:
-    return projects.select("nature_intervention", "species_intervention").distinct()
+def dim_intervention(interventions: DataFrame, spine: DataFrame) -> DataFrame:
+    """Natures and species of in-scope projects; names with several source codes give several rows with one key."""
+    names = ("nature_intervention", "species_intervention")
+    return (
+        in_scope_items(interventions, spine)
+        .select(
+            hash_key(*[sentinel(F.col(c)) for c in names]).alias("intervention_key"),
+            "nature_intervention_id",
+            "nature_intervention",
+            "species_intervention_id",
+            "species_intervention",
+        )
+        .distinct()
+    )
 
 
 def dim_funding_source(investments: DataFrame) -> DataFrame:
-    return investments.select("funding_source_name").filter(F.col("funding_source_name").isNotNull()).distinct()
+    """Funding sources of planned investments; a missing source is one of them."""
+    source = F.col("funding_source_name")
+    return investments.select(F.md5(sentinel(source)).alias("funding_source_key"), source).distinct()
 
 
 def _bridge(items: DataFrame, spine: DataFrame, *cols) -> DataFrame:
@@ -291,14 +305,27 @@ def _bridge(items: DataFrame, spine: DataFrame, *cols) -> DataFrame:
 
 
 def dim_location(locations: DataFrame) -> DataFrame:
-    """Distinct places of in-scope geometries (``locations`` = project_locations)."""
-    return locations.select("geometry_id", "municipality_name", "ibge_code", "uf").distinct()
+    """Places of in-scope geometries (``locations`` = project_locations), each load with its own keys."""
+    geometry = F.coalesce(F.col("geometry_id").cast("string"), F.col("source_record_hash"))
+    return locations.select(
+        hash_key(F.col("ingestion_id"), geometry).alias("location_key"),
+        "ingestion_id",
+        "geometry_id",
+        "municipality_name",
+        "ibge_code",
+        "uf",
+        "geometry_origin",
+    )
 
 
 def dim_pin(pins: DataFrame, spine: DataFrame) -> DataFrame:
-    """Reference pins of in-scope project snapshots."""
-    return in_scope_items(pins, spine).select(
-        *SNAPSHOT_KEY, "source_record_hash", "position", "pin_name", "latitude", "longitude"
+    """Reference pins of in-scope project snapshots; pins with equal values stay apart by their position."""
+    return bridge_project_pin(pins, spine).select(
+        hash_key(F.col("project_snapshot_key"), F.col("position").cast("string")).alias("pin_key"),
+        "ingestion_id",
+        "pin_name",
+        "latitude",
+        "longitude",
     )
 
 

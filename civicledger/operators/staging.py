@@ -117,6 +117,73 @@ def stg_project(records: DataFrame) -> DataFrame:
     )
 
 
+def project_interventions(records: DataFrame) -> DataFrame:
+    """Nature and species of each project record with their source codes."""
+    return records.select(
+        "ingestion_id",
+        "project_id",
+        guard_int(_int_text("id_natureza_intervencao")).alias("nature_intervention_id"),
+        _t("natureza_intervencao").alias("nature_intervention"),
+        guard_int(_int_text("id_especie_intervencao")).alias("species_intervention_id"),
+        _t("especie_intervencao").alias("species_intervention"),
+    )
+
+
+def record_attributes(raw: DataFrame, attributes: dict[str, Column]) -> DataFrame:
+    """Further source attributes, one row per (load, record hash); records of equal hash have equal values."""
+    key = ["ingestion_id", "source_record_hash"]
+    return (
+        parse_payload(raw)
+        .select("ingestion_id", F.col("record_hash").alias("source_record_hash"), *[c.alias(n) for n, c in attributes.items()])
+        .dropDuplicates(key)
+    )
+
+
+def contract_attributes(raw_contract: DataFrame) -> DataFrame:
+    """Descriptive texts of contracts that the fact table leaves out."""
+    members = {
+        "contract_object": "objeto_contrato",
+        "process_number": "processo",
+        "modality": "modalidade_contrato",
+        "organization_name": "orgao_contrato",
+        "category": "categoria_contrato",
+        "procurement_number": "licitacao_numero",
+        "transparency_link": "link_transparencia",
+    }
+    return record_attributes(raw_contract, {name: _t(member) for name, member in members.items()})
+
+
+def commitment_attributes(raw_commitment: DataFrame) -> DataFrame:
+    """Descriptions of commitments and their four measures carried over from earlier years."""
+    measures = {
+        "carried_over": "rpinscrito",
+        "carried_to_settle": "rpaliquidar",
+        "carried_settled": "rpaliquidado",
+        "carried_paid": "rppago",
+    }
+    return record_attributes(
+        raw_commitment,
+        {"expense_nature": _t("natureza_despesa"), "commitment_description": _t("descricao_empenho")}
+        | {name: guard_decimal(_dec_text(member)) for name, member in measures.items()},
+    )
+
+
+def execution_attributes(raw_execution: DataFrame) -> DataFrame:
+    """Instrument, form, dates and reasons of execution reports."""
+    v = F.col("v")
+    return record_attributes(
+        raw_execution,
+        {
+            "instrument": _t("tipo_instrumento"),
+            "execution_form": _t("tipo_forma_execucao"),
+            "execution_start_date": guard_date(json_text(v, "dt_inicial_execucao")),
+            "execution_end_date": guard_date(json_text(v, "dt_final_execucao")),
+            "instrument_creation_date": guard_date(json_text(v, "dt_criacao_instrumento")),
+            "reasons": F.coalesce(F.to_json(F.try_variant_get(v, "$.motivos", "variant")), F.lit("[]")),
+        },
+    )
+
+
 def stg_geometry(raw_geometry: DataFrame) -> DataFrame:
     """One row per (load, geometry id), with municipality, state and IBGE code."""
     parsed = parse_payload(raw_geometry).withColumn("geometry_id", guard_bigint(_int_text("id_geometria")))

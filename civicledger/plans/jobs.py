@@ -643,3 +643,107 @@ def status_recount(spark: SparkSession, raw_dir: str) -> DataFrame:
 def unique_contract_lookup(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Project id of each contract id carried by exactly one current contract row."""
     return dash.unique_contract_lookup(_wh(spark, raw_dir).contract_current)
+
+
+def dim_intervention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Natures and species of interventions of in-scope projects with their source codes."""
+    return _wh(spark, raw_dir).dim_intervention
+
+
+def dim_funding_source(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Funding sources of planned investments, a missing one included."""
+    return _wh(spark, raw_dir).dim_funding_source
+
+
+def dim_location(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Places of in-scope projects of every load."""
+    return _wh(spark, raw_dir).dim_location
+
+
+def dim_pin(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Reference pins of in-scope projects of every load."""
+    return _wh(spark, raw_dir).dim_pin
+
+
+def project_contract_current(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Contracts of current projects with all their source attributes."""
+    return _wh(spark, raw_dir).project_contract_current.select(
+        "project_id",
+        "source_record_hash",
+        "contract_source_id",
+        "contract_number",
+        "supplier_name",
+        "supplier_cnpj",
+        "contract_status",
+        "validity_start_date",
+        "validity_end_date",
+        "contract_object",
+        "process_number",
+        "modality",
+        "organization_name",
+        "category",
+        "procurement_number",
+        "transparency_link",
+        "global_value",
+        "accumulated_value",
+        "used_value",
+        "included_value",
+        "ingestion_id",
+    )
+
+
+def project_commitment_current(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Commitments of current projects with eight separate money measures."""
+    return _wh(spark, raw_dir).project_commitment_current.select(
+        "project_id",
+        "source_record_hash",
+        "commitment_number",
+        "emission_date",
+        "issuing_ug",
+        "source_system",
+        "source_base",
+        "expense_nature",
+        "creditor_name",
+        "commitment_description",
+        "committed",
+        "to_settle",
+        "settled",
+        "paid",
+        "carried_over",
+        "carried_to_settle",
+        "carried_settled",
+        "carried_paid",
+        "ingestion_id",
+    )
+
+
+def project_execution_current(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Execution reports of current projects with instrument, form, dates and reasons."""
+    return _wh(spark, raw_dir).project_execution_current.select(
+        "project_id",
+        "source_record_hash",
+        "execution_id",
+        "instrument",
+        "execution_form",
+        "percentage",
+        "registration_at",
+        "execution_start_date",
+        "execution_end_date",
+        "instrument_creation_date",
+        "update_date",
+        "indicators",
+        "reasons",
+        "source_record_count",
+        "ingestion_id",
+    )
+
+
+def project_feasibility_study_current(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Feasibility studies of current projects."""
+    return _wh(spark, raw_dir).feasibility_study_current.select(
+        "project_id",
+        "source_record_hash",
+        "study_type",
+        "study_specification",
+        "ingestion_id",
+    )

@@ -165,7 +165,7 @@ class Warehouse:
 
     @cached_property
     def dim_intervention(self) -> DataFrame:
-        return gold.dim_intervention(gold.in_scope(self.stg_project))
+        return gold.dim_intervention(staging.project_interventions(self.project_records), self.fct_project_snapshot)
 
     @cached_property
     def dim_funding_source(self) -> DataFrame:
@@ -299,6 +299,27 @@ class Warehouse:
     def project_photo_indicator_current(self) -> DataFrame:
         return cur.bridge_rows_current(self.bridge_project_photo_indicator, None, None, self.current_ingestion)
 
+    @cached_property
+    def project_contract_current(self) -> DataFrame:
+        return cur.rows_with_attributes(
+            self.fct_contract, self.raw["raw_contract"], staging.contract_attributes, self.current_ingestion
+        )
+
+    @cached_property
+    def project_commitment_current(self) -> DataFrame:
+        return cur.rows_with_attributes(
+            self.fct_commitment, self.raw["raw_commitment"], staging.commitment_attributes, self.current_ingestion
+        )
+
+    @cached_property
+    def project_execution_current(self) -> DataFrame:
+        return cur.rows_with_attributes(
+            self.fct_physical_execution,
+            self.raw["raw_physical_execution"],
+            staging.execution_attributes,
+            self.current_ingestion,
+        )
+
     @cached_property
     def contract_current(self) -> DataFrame:
         return cur.current_rows(self.fct_contract, self.current_ingestion)
