@@ -380,6 +380,27 @@ def rows_with_attributes(facts: DataFrame, raw: DataFrame, attributes, current:
     )
 
 
+def project_carryover_totals_current(commitments: DataFrame) -> DataFrame:
+    """Sum per project of each measure carried over from earlier budget years; null when no value is known."""
+    measures = ("carried_over", "carried_to_settle", "carried_settled", "carried_paid")
+    return commitments.groupBy("project_id").agg(*[F.sum(m).cast("decimal(38,6)").alias(m) for m in measures])
+
+
+def supplier_contracts_current(contracts: DataFrame, current: DataFrame) -> DataFrame:
+    """Contracts, projects and contracted value per supplier; contracts without any supplier are left out.
+
+    A contract listed under two projects adds its value for each.
+    """
+    named = of_current(contracts, current).filter("supplier_name is not null or supplier_cnpj is not null")
+    return named.groupBy("supplier_key").agg(
+        F.max("supplier_name").alias("supplier_name"),
+        F.max("supplier_cnpj").alias("supplier_cnpj"),
+        F.countDistinct("contract_source_id").alias("contract_count"),
+        F.countDistinct("project_id").alias("project_count"),
+        F.sum("global_value").cast("decimal(38,6)").alias("contracted_value"),
+    )
+
+
 def project_detail_current(spine: DataFrame, projects: DataFrame, investments: DataFrame, current: DataFrame) -> DataFrame:
     """Wide header of each current project (all typed source attributes) with its investment total."""
     key = ["ingestion_id", "project_id"]

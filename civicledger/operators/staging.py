@@ -129,6 +129,32 @@ def project_interventions(records: DataFrame) -> DataFrame:
     )
 
 
+def project_attributes(records: DataFrame) -> DataFrame:
+    """Descriptive texts and source codes of each project record."""
+    texts = {
+        "project_description": "desc_projeto",
+        "structural_project_indicator": "projeto_estruturante",
+        "postal_code": "nr_cep",
+        "address_description": "desc_endereco",
+        "social_function_description": "desc_funcao_social",
+        "global_goal_description": "desc_meta_global",
+        "benefited_population_description": "desc_populacao_beneficiada",
+        "intervention_notes": "obs_pertinentes_intervencao",
+        "source_system": "sistema_resp",
+    }
+    codes = {
+        "nature_intervention_id": "id_natureza_intervencao",
+        "species_intervention_id": "id_especie_intervencao",
+        "bim_indicator": "ind_bim",
+    }
+    return records.select(
+        "ingestion_id",
+        "project_id",
+        *[_t(member).alias(name) for name, member in texts.items()],
+        *[guard_int(_int_text(member)).alias(name) for name, member in codes.items()],
+    )
+
+
 def record_attributes(raw: DataFrame, attributes: dict[str, Column]) -> DataFrame:
     """Further source attributes, one row per (load, record hash); records of equal hash have equal values."""
     key = ["ingestion_id", "source_record_hash"]

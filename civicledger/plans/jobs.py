@@ -747,3 +747,18 @@ def project_feasibility_study_current(spark: SparkSession, raw_dir: str) -> Data
         "study_specification",
         "ingestion_id",
     )
+
+
+def project_attributes_current(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Description, address, goal, notes and source codes of each current project."""
+    return _wh(spark, raw_dir).project_attributes_current.drop("ingestion_id")
+
+
+def project_carryover_totals_current(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Commitment measures carried over from earlier years, totalled per current project."""
+    return _wh(spark, raw_dir).project_carryover_totals_current
+
+
+def supplier_contracts_current(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Number of contracts and projects and the contracted value per supplier."""
+    return _wh(spark, raw_dir).supplier_contracts_current

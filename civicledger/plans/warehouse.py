@@ -311,6 +311,19 @@ class Warehouse:
             self.fct_commitment, self.raw["raw_commitment"], staging.commitment_attributes, self.current_ingestion
         )
 
+    @cached_property
+    def project_carryover_totals_current(self) -> DataFrame:
+        return cur.project_carryover_totals_current(self.project_commitment_current)
+
+    @cached_property
+    def supplier_contracts_current(self) -> DataFrame:
+        return cur.supplier_contracts_current(self.fct_contract, self.current_ingestion)
+
+    @cached_property
+    def project_attributes_current(self) -> DataFrame:
+        records = gold.in_scope_items(cur.of_current(self.project_records, self.current_ingestion), self.fct_project_snapshot)
+        return staging.project_attributes(records)
+
     @cached_property
     def project_execution_current(self) -> DataFrame:
         return cur.rows_with_attributes(
