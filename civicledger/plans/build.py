@@ -16,6 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -151,17 +152,19 @@ def materialize_warehouse(
     """Write Silver then Gold under ``out_dir``; return it and a warehouse reading the written tables.
 
     With ``loads``, only those loads are read and their partitions replaced;
-    partitions of other loads already under ``out_dir`` stay as they are.
+    partitions of other loads already under ``out_dir`` stay as they are.  A load
+    that has lost all its rows in some table keeps its old ones there; only a full
+    build, which replaces whole tables, removes those.
     """
     out_dir = out_dir or new_output_dir(spark, "warehouse")
     wh = Warehouse(RawInputs(spark, raw_dir, tuple(loads) if loads is not None else None))
     for layer in LAYERS:
         # A full build replaces whole tables: a load without rows any more must not keep its old ones.
         _write_layer(spark, wh, layer, out_dir, parallelism, replace_all=loads is None)
-    # Record which loads this build covered (one row per load; the run table is small).
-    wh.raw["ingestion_run"].select("ingestion_id").withColumn("built_at", F.current_timestamp()).write.mode(
-        "append"
-    ).parquet(f"{out_dir}/_built_loads")
+    # Record which loads this build covered, and in what state (one row per load; the run table is small).
+    _load_states(wh.raw).withColumn("built_at", F.current_timestamp()).write.mode("append").parquet(
+        f"{out_dir}/_built_loads"
+    )
     if loads is not None:
         # Serve every load from the written tables, not only the rebuilt ones.
         wh = Warehouse.open(spark, raw_dir).with_tables(
@@ -172,15 +175,22 @@ def materialize_warehouse(
     return out_dir, wh
 
 
+def _load_states(raw: RawInputs) -> DataFrame:
+    """``ingestion_id, state``: a hash of each load's audit row, which changes with its status or times."""
+    return raw["ingestion_run"].select("ingestion_id", F.xxhash64(F.to_json(F.struct("*"))).alias("state"))
+
+
 def unbuilt_loads(spark: SparkSession, raw_dir: str, out_dir: str) -> list[str]:
-    """Loads present in the run table that no build under ``out_dir`` has covered yet (one id per load)."""
-    runs = RawInputs(spark, raw_dir)["ingestion_run"].select("ingestion_id")
+    """Loads that no build under ``out_dir`` has covered in their present state (one id per load)."""
+    runs = _load_states(RawInputs(spark, raw_dir))
     try:
-        built = spark.read.parquet(f"{out_dir}/_built_loads").select("ingestion_id").distinct()
-        runs = runs.join(built, "ingestion_id", "left_anti")
-    except Exception as exc:  # nothing written yet
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+        built = spark.read.schema("ingestion_id string, state long, built_at timestamp").parquet(f"{out_dir}/_built_loads")
+    except AnalysisException as exc:  # nothing written yet
+        if exc.getCondition() != "PATH_NOT_FOUND":
             raise
+    else:
+        latest = built.groupBy("ingestion_id").agg(F.max_by("state", "built_at").alias("state"))
+        runs = runs.join(latest, ["ingestion_id", "state"], "left_anti")
     return sorted(r["ingestion_id"] for r in runs.collect())
 
 

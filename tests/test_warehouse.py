@@ -135,3 +135,27 @@ def test_incremental_build_equals_full_build(spark, sf001):
     assert unbuilt_loads(spark, sf001, out) == []
     # The current-load views are rebuilt whole, so they match the full build.
     assert spark_rows(result.warehouse.market_overview_current) == spark_rows(full_build.warehouse.market_overview_current)
+
+
+def test_loads_in_a_new_state_count_as_unbuilt(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from civicledger.plans.build import _load_states, unbuilt_loads
+    from civicledger.sources import RawInputs
+
+    def runs(name, *rows):
+        folder = str(tmp_path / name)
+        spark.createDataFrame(rows, "ingestion_id string, status string, finished_at timestamp").write.parquet(
+            f"{folder}/ingestion_run.parquet"
+        )
+        return folder
+
+    before = runs("before", ("001", "succeeded", T0), ("b", "running", None))
+    after = runs("after", ("001", "failed", T0), ("b", "running", None), ("c", "succeeded", T0))
+    out = str(tmp_path / "out")
+    assert unbuilt_loads(spark, before, out) == ["001", "b"]
+    for folder in (before, after, before):
+        states = _load_states(RawInputs(spark, folder)).withColumn("built_at", F.current_timestamp())
+        states.write.mode("append").parquet(f"{out}/_built_loads")
+        assert unbuilt_loads(spark, folder, out) == []
+    assert unbuilt_loads(spark, after, out) == ["001"]
