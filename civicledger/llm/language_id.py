@@ -51,10 +51,11 @@ def most_frequent(grams: np.ndarray, counts: np.ndarray, size: int = PROFILE_SIZ
 def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE, sample_docs: int = SAMPLE_DOCS) -> dict[str, list[int]]:
     """Profiles of all languages in ``labelled`` (``doc_id, text, lang``), from about ``sample_docs`` documents each.
 
+    The label ``und`` names no language and counts as none.
     The sample is a share of each language by a hash of id and text, so it is the same on every
     run.  Only the profiles, ``size`` numbers for each language, reach the Spark driver.
     """
-    known = labelled.filter("lang is not null and text is not null")
+    known = labelled.filter((F.col("lang") != UNKNOWN) & F.col("text").isNotNull())
     shares = known.groupBy("lang").agg((F.lit(float(sample_docs)) / F.count("*")).alias("share"))
     place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) / 1_000_000.0
     # One row for each language, as few as the profiles returned.
@@ -91,11 +92,13 @@ class Profiles:
         for column, lang in enumerate(self.langs):
             self.places[np.searchsorted(self.grams, profiles[lang]), column] = np.arange(len(profiles[lang]))
 
-    def predict(self, text: str | None) -> tuple[str, float]:
+    def predict(self, text: str | None) -> tuple[str | None, float]:
         """The nearest language and a score: 1 for the profile itself, 0 for nothing in common."""
         top = most_frequent(*letter_grams(text), self.size)
-        if not len(top) or not self.langs:
+        if not len(top):
             return UNKNOWN, 0.0
+        if not self.langs:
+            return None, 0.0
         at = np.searchsorted(self.grams, top)
         at[self.grams[np.minimum(at, len(self.grams) - 1)] != top] = len(self.grams)
         places = self.places[at]
@@ -107,7 +110,8 @@ class Profiles:
 def identify_language(docs: DataFrame, profiles: dict[str, list[int]], size: int = PROFILE_SIZE) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` (0 to 1) from the whole ``text``.
 
-    A null text or one without a letter is ``und`` with score 0.  Ties go to
+    A null text or one without a letter is ``und`` with score 0.  Without any
+    profile, texts with letters have a null ``lang_pred`` and score 0.  Ties go to
     the first language by name.  Columns of ``docs`` named like the new ones are replaced.
     """
     kept = docs.drop("lang_pred", "score")

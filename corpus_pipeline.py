@@ -21,9 +21,12 @@ from civicledger.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without a language: null texts and texts without letters."""
+    """Drops documents without a language: null texts and texts without letters.
+
+    A corpus without labels gives no profiles to compare with; its texts with letters stay.
+    """
     predicted = identify_language(docs, learn_profiles(docs))
-    return predicted.filter(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    return predicted.filter(~F.col("lang_pred").eqNullSafe(UNKNOWN)).select(docs.columns)
 
 
 def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -47,6 +48,12 @@ def test_each_stage_keeps_what_it_should(spark, docs):
     assert pieces.filter("start = 0").count() == mixed.count()
 
 
+@pytest.mark.parametrize("label", [None, "und"])
+def test_corpus_without_labels_keeps_texts_with_letters(spark, docs, label):
+    unlabelled = docs.withColumn("lang", F.lit(label).cast("string"))
+    assert ids(corpus_pipeline.keep_known_languages(spark, unlabelled, "")) == [1, 2, 3, 4, 4, 4, 5, None]
+
+
 def test_whole_run_and_empty_table(spark, docs, tmp_path):
     docs.write.parquet(str(tmp_path / "full" / "documents.parquet"))
     docs.limit(0).write.parquet(str(tmp_path / "empty" / "documents.parquet"))
