@@ -22,18 +22,80 @@ LEAST_SCORE = 0.6  # share of a template's runs that a copy must hold
 # Phrases that name a licence, and its label.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Notices by which texts are put under a licence, each with its label.
+# Creative Commons licences by their short names, with the long names of their terms.
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+CREATIVE_COMMONS_VERSIONS = {"4.0": "International", "3.0": "Unported"}
+# First words of the identifiers in "SPDX-License-Identifier" lines.
+SPDX_NAMES = ("MIT", "Apache", "GPL", "LGPL", "AGPL", "BSD", "ISC", "MPL", "EPL", "BSL", "Zlib", "Unlicense", "CC0", "CC", "0BSD")
+
+# Notices by which texts are put under a licence and paragraphs of the licences
+# themselves, each with its label.  Where licences share their wording, the
+# template is the part that tells them apart.
 TEMPLATES = {
     "mit-notice": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
         associated documentation files, to deal in the software without restriction, including without limitation the
         rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the software""",
+    "mit-condition": """The above copyright notice and this permission notice shall be included in all copies or
+        substantial portions of the Software""",
+    "mit-warranty": """The software is provided "as is", without warranty of any kind, express or implied, including but
+        not limited to the warranties of merchantability, fitness for a particular purpose and noninfringement. In no
+        event shall the authors or copyright holders be liable for any claim, damages or other liability, whether in an
+        action of contract, tort or otherwise, arising from, out of or in connection with the software or the use or
+        other dealings in the software""",
+    "mit-release": "Released under the MIT License",
     "apache-2.0-notice": "Licensed under the Apache License, Version 2.0",
+    "apache-2.0-warranty": """Unless required by applicable law or agreed to in writing, software distributed under the
+        License is distributed on an "as is" basis, without warranties or conditions of any kind, either express or
+        implied""",
+    "apache-2.0-grant": """Subject to the terms and conditions of this License, each Contributor hereby grants to You a
+        perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license to reproduce, prepare
+        Derivative Works of, publicly display, publicly perform, sublicense, and distribute the Work""",
     "gpl-3.0-notice": "This work is licensed under the GNU General Public License, version 3",
-    "cc-by-nc-4.0-notice": "Licensed under CC BY-NC 4.0",
-    "mit-release": "Released under the MIT License",
+    "gpl-notice": "terms of the GNU General Public License",
+    "lgpl-notice": "terms of the GNU Lesser General Public License",
+    "agpl-notice": "terms of the GNU Affero General Public License",
+    "gnu-warranty": """distributed in the hope that it will be useful, but without any warranty; without even the implied
+        warranty of merchantability or fitness for a particular purpose""",
+    "gnu-text": """Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it
+        is not allowed""",
     "bsd-notice": """Redistribution and use in source and binary forms, with or without modification, are permitted
         provided that the following conditions are met""",
+    "bsd-source-clause": "Redistributions of source code must retain the above copyright notice",
+    "bsd-binary-clause": """Redistributions in binary form must reproduce the above copyright notice, this list of
+        conditions and the following disclaimer in the documentation and/or other materials provided with the
+        distribution""",
+    "bsd-names-clause": """may be used to endorse or promote products derived from this software without specific prior
+        written permission""",
+    "bsd-warranty": """This software is provided by the copyright holders and contributors "as is" and any express or
+        implied warranties, including, but not limited to, the implied warranties of merchantability and fitness for a
+        particular purpose are disclaimed""",
+    "isc-notice": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
+        is hereby granted, provided that the above copyright notice and this permission notice appear in all copies""",
+    "isc-warranty": """The software is provided "as is" and the author disclaims all warranties with regard to this
+        software including all implied warranties of merchantability and fitness""",
+    "mpl-2.0-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "epl-notice": "made available under the terms of the Eclipse Public License",
+    "bsl-1.0-notice": """Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the
+        software and accompanying documentation covered by this license""",
+    "zlib-notice": """Permission is granted to anyone to use this software for any purpose, including commercial
+        applications, and to alter it and redistribute it freely, subject to the following restrictions""",
+    "unlicense-notice": "This is free and unencumbered software released into the public domain",
+    "unlicense-grant": """Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in
+        source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means""",
+    "cc0-notice": "has waived all copyright and related or neighboring rights to",
 }
+for _version, _scope in CREATIVE_COMMONS_VERSIONS.items():
+    for _short, _terms in CREATIVE_COMMONS.items():
+        TEMPLATES[f"cc-{_short.lower()}-{_version}-notice"] = f"CC {_short} {_version}"
+        TEMPLATES[f"cc-{_short.lower()}-{_version}-name"] = f"Creative Commons {_terms} {_version} {_scope} License"
+TEMPLATES |= {f"{name.lower()}-spdx": f"SPDX-License-Identifier: {name}" for name in SPDX_NAMES}
 
 
 def words_of(text: Column) -> Column:
