@@ -2,8 +2,13 @@
 
 Natural text of a script gives a typical number of characters per token, few
 byte-fallback tokens and a varied choice of tokens.  Texts outside the bands of
-their script are rejected: keyboard noise and encoded data break into tiny
+their script are rejected: random letters and encoded data break into tiny
 tokens, mangled encodings fall back to bytes, boilerplate repeats few tokens.
+
+Latin-script languages differ most in their accents, which cost tokens of their
+own, so Latin texts have three bands by the share of characters beyond ASCII.
+Their letters are also measured apart from digits and punctuation: numbers take
+a token for each digit in clean texts too.
 """
 
 from __future__ import annotations
@@ -26,24 +31,31 @@ SYMBOLS = "#*$%&|<>"
 
 @dataclass(frozen=True)
 class Band:
-    """What texts of a script may show: characters per token, share of byte tokens, bits of entropy per token."""
+    """What texts of a script may show: characters per token, share of byte tokens, bits of entropy per token.
+
+    ``least_letters`` is the least number of letters per token with letters.
+    """
 
     least_chars: float
     most_chars: float
     most_bytes: float
     least_entropy: float
+    least_letters: float = 0.0
 
 
 # Bands for a 32,000-piece vocabulary made mostly from Latin-script text.  The
 # entropy is relative: bits per token over the most that so many tokens allow.
 # The bands leave room for short notes that are half numbers and for long, plain prose.
 BANDS = {
-    "Latin": Band(1.2, 9.0, 0.10, 0.40),
+    "Latin": Band(1.0, 9.0, 0.10, 0.40, 1.75),
+    "accented Latin": Band(1.0, 9.0, 0.10, 0.40, 1.50),
+    "mostly accented Latin": Band(0.9, 9.0, 0.20, 0.40),
     "Cyrillic": Band(1.1, 6.0, 0.15, 0.40),
     "Greek": Band(0.8, 4.0, 0.40, 0.40),
     "Han": Band(0.3, 2.5, 0.80, 0.40),
     "other": Band(0.2, 9.0, 0.95, 0.35),
 }
+MOSTLY_ACCENTED = 0.2  # share of characters beyond ASCII, above that of French, below that of Vietnamese
 # First code point of each block of letters, and its script (None: no letters).
 BLOCKS = (
     (0x0000, None),
@@ -89,6 +101,14 @@ def byte_piece(tokenizer_name: str) -> np.ndarray:
     return np.array([model.is_byte(i) for i in range(model.get_piece_size())])
 
 
+@functools.lru_cache(maxsize=2)
+def piece_letters(tokenizer_name: str) -> np.ndarray:
+    """The number of letters in each piece; byte pieces have none."""
+    model = sentence_pieces(tokenizer_name)
+    pieces = range(model.get_piece_size())
+    return np.array([0 if model.is_byte(i) else sum(map(str.isalpha, model.id_to_piece(i))) for i in pieces])
+
+
 def main_script(text: str) -> str:
     """The script with more than half of the letters, by code-point blocks."""
     if text.isascii():
@@ -103,6 +123,14 @@ def main_script(text: str) -> str:
     return most if 2 * by_script[most] > sum(by_script.values()) else "other"
 
 
+def band_of(script: str, word_bytes: bytes, n_chars: int) -> Band:
+    """The band of a text, for Latin script by its share of characters beyond ASCII."""
+    if script != "Latin" or word_bytes.isascii():
+        return BANDS[script]
+    beyond = n_chars - np.count_nonzero(np.frombuffer(word_bytes, np.uint8) < 0x80)
+    return BANDS["mostly accented Latin" if beyond > MOSTLY_ACCENTED * n_chars else "accented Latin"]
+
+
 def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
     """Words that lie in a run of ``window`` words found twice or more in the text, the first time included."""
     if len(words) <= window:
@@ -130,7 +158,7 @@ def repeated_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
-def measure(text: str | None, pieces: WordIds, is_byte: np.ndarray) -> dict:
+def measure(text: str | None, pieces: WordIds, is_byte: np.ndarray, letters: np.ndarray) -> dict:
     text = text or ""
     words = split_words(text)
     word_bytes = b"".join(words)
@@ -151,18 +179,22 @@ def measure(text: str | None, pieces: WordIds, is_byte: np.ndarray) -> dict:
         "byte_share": 0.0,
         "token_entropy": 0.0,
     }
+    letters_per_token = 0.0
     if len(ids):
         counts = np.unique(ids, return_counts=True)[1] / len(ids)
         entropy = float(-(counts * np.log2(counts)).sum())
         row["chars_per_token"] = n_chars / len(ids)
         row["byte_share"] = float(is_byte[ids].mean())
         row["token_entropy"] = entropy / np.log2(len(ids)) if len(ids) > 1 else 0.0
-    band = BANDS[row["script"]]
+        in_tokens = letters[ids]
+        letters_per_token = float(in_tokens.sum() / max(1, np.count_nonzero(in_tokens)))
+    band = band_of(row["script"], word_bytes, n_chars)
     row["kept"] = bool(
         not failed
         and band.least_chars <= row["chars_per_token"] <= band.most_chars
         and row["byte_share"] <= band.most_bytes
         and row["token_entropy"] >= band.least_entropy
+        and letters_per_token >= band.least_letters
     )
     return row
 
@@ -185,10 +217,10 @@ def tokenizer_fertility(docs: DataFrame, tokenizer: str = "piece_bpe_32k.model")
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, is_byte = piece_ids(tokenizer), byte_piece(tokenizer)
+        pieces, is_byte, letters = piece_ids(tokenizer), byte_piece(tokenizer), piece_letters(tokenizer)
         for batch in batches:
             for part in slices_by_bytes(batch, "text", BATCH_BYTES):
-                rows = [measure(text, pieces, is_byte) for text in part.column("text").to_pylist()]
+                rows = [measure(text, pieces, is_byte, letters) for text in part.column("text").to_pylist()]
                 table = pa.RecordBatch.from_pylist(rows)
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), *table.columns], ["doc_id", *table.schema.names])
 

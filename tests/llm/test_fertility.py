@@ -1,5 +1,7 @@
+import base64
 import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -55,6 +57,34 @@ def test_measures_equal_brute_force(spark):
     assert {3, 5} <= kept and not kept & {7, 8}  # prose in two scripts stays, noise and byte fallback go
 
 
+def random_words(letters, least, most, n=150):
+    rng = random.Random(least)
+    return " ".join("".join(rng.choices(letters, k=rng.randint(least, most))) for _ in range(n))
+
+
+# Made up for the test: encoded random bytes and random letters.
+NOISE = [
+    base64.encodebytes(random.Random(1).randbytes(57 * 40)).decode(),
+    random_words(string.ascii_letters + string.digits, 5, 12),
+    random_words(string.ascii_lowercase, 3, 10),
+    random_words(string.ascii_lowercase, 30, 50),
+    random_words(string.ascii_uppercase, 4, 10),
+]
+CLEAN = [
+    PROSE,
+    "Komisja zapoznała się z projektem mostu w marcu i poprosiła o nowe oszacowanie kosztów przed początkiem lata.",
+    "Ủy ban đã xem xét dự án xây cầu vào tháng ba và yêu cầu một bản ước tính chi phí mới trước mùa hè năm nay.",
+    "Item 10 12.50 3 37.50 Item 11 8.20 10 82.00 Item 12 4.99 7 34.93 total 154.43 tax 29.34 sum 183.77",
+]
+
+
+def test_encoded_data_and_random_letters_go_and_clean_texts_stay(spark):
+    docs = spark.createDataFrame(list(enumerate(NOISE + CLEAN)), "doc_id long, text string")
+    got = tokenizer_fertility(docs).collect()
+    assert not any(r.base_failed for r in got)
+    assert {r.doc_id for r in got if r.kept} == set(range(len(NOISE), len(NOISE + CLEAN)))
+
+
 @pytest.mark.parametrize("seed", range(30))
 def test_repeated_words_on_random_texts(seed):
     rng = random.Random(seed)
