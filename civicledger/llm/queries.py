@@ -14,6 +14,7 @@ from civicledger.llm.mixing import mix_sources, taken_words
 from civicledger.llm.packing import pack_documents
 from civicledger.llm.secret_scan import BASE_RULES, find_secrets, span_list
 from civicledger.llm.token_counts import token_counts
+from civicledger.llm.toxicity import fit_toxicity, score_toxicity
 from civicledger.sources.tables import read_table
 
 
@@ -85,3 +86,13 @@ def similar_document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of texts that have 85 % of their four-word shingles in common."""
     found = similar_documents(read_table(spark, sf_dir, "documents"), width=4, percent=85)
     return found.select("doc_id", "n_shingles", "component_id")
+
+
+def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How toxic each document is, by a model learned from the labels of two thirds of them."""
+    docs = read_table(spark, sf_dir, "documents")
+    model = fit_toxicity(docs, read_table(spark, sf_dir, "labels").filter(~held_out()))
+    score = F.col("toxicity")
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out().alias("held_out"), score.alias("score"), (score >= 0.7).cast("int").alias("predicted")
+    )
