@@ -19,6 +19,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +37,7 @@ class Training:
     the memory of a fit do not grow with the corpus.  ``shard`` is the number of documents that one task learns from.
     """
 
-    most_documents: int = 60_000
+    most_documents: int = 30_000
     shard: int = 8_000
     rounds: int = 4
     alpha: float = 3.0
@@ -78,12 +79,22 @@ def learn(examples: Iterable[tuple[np.ndarray, int]], z: np.ndarray, n: np.ndarr
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, how: Training) -> DataFrame:
-    """Text and label of the documents to learn from: one scan of ``docs``, with the chosen ids sent to every task."""
+    """Features and label of the documents to learn from: one scan of ``docs``, with the chosen ids sent to every task."""
     order = F.xxhash64("doc_id")
     chosen = (
         labels.filter("toxic is not null").select("doc_id", "toxic", order.alias("order")).orderBy("order", "doc_id", "toxic")
     ).limit(how.most_documents)
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("order", "text", "toxic")
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+    def with_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.unique(hashed(text.as_py())).astype(np.int32) for text in batch.column("text")]
+            columns = [pa.array(found, pa.list_(pa.int32())), batch.column("order"), batch.column("toxic")]
+            yield pa.RecordBatch.from_arrays(columns, ["features", "order", "toxic"])
+
+    return texts.select("text", "order", F.col("toxic").cast("int").alias("toxic")).mapInArrow(
+        with_features, "features array<int>, order long, toxic int"
+    )
 
 
 @dataclass
@@ -118,7 +129,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, how: Training = Training())
         learned = sharded.groupBy("shard").applyInArrow(
             learn_shard(features, z, n, how), "feature int, z double, n double"
         )
-        state = learned.groupBy("feature").agg(F.avg("z").alias("z"), F.avg("n").alias("n")).orderBy("feature").toArrow()
+        state = learned.groupBy("feature").agg(F.avg("z").alias("z"), F.avg("n").alias("n")).toArrow()
         features, z, n = (state[name].to_numpy() for name in ("feature", "z", "n"))
     weights = weights_of(z, n, how)
     return ToxicityModel(features[weights != 0].astype(np.int64), weights[weights != 0])
@@ -128,8 +139,8 @@ def learn_shard(features: np.ndarray, z: np.ndarray, n: np.ndarray, how: Trainin
     def learn_from(rows: pa.Table) -> pa.Table:
         all_z, all_n = np.zeros((2, 1 << FEATURE_BITS))
         all_z[features.astype(np.int64)], all_n[features.astype(np.int64)] = z, n
-        rows = rows.sort_by([("order", "ascending"), ("toxic", "ascending"), ("text", "ascending")])
-        examples = ((np.unique(hashed(t.as_py())), y.as_py()) for t, y in zip(rows["text"], rows["toxic"]))
+        rows = rows.take(pc.sort_indices(rows.select(["order", "toxic"]), [("order", "ascending"), ("toxic", "ascending")]))
+        examples = ((found.values.to_numpy(), label.as_py()) for found, label in zip(rows["features"], rows["toxic"]))
         met = learn(examples, all_z, all_n, how)
         return pa.table({"feature": met.astype(np.int32), "z": all_z[met], "n": all_n[met]})
 
