@@ -5,9 +5,8 @@ is seen, so rare insults learn as fast as common words.  The L1 penalty keeps
 most weights at zero: what remains is a short list of features that fits into
 every task, and texts of any length are scored in one pass.
 
-Training runs in Spark tasks: each shard of the sample starts from the shared
-state and learns its documents one by one; then every coordinate is averaged over
-the shards that met it.
+Training runs in Spark tasks: each learns the documents of one shard of the sample
+one by one, several times over, and the model is the mean of all shards' weights.
 """
 
 from __future__ import annotations
@@ -19,12 +18,9 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicledger.llm.components import written
-
 FEATURE_BITS = 20
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -65,36 +61,14 @@ def probability(margin: float | np.ndarray) -> float | np.ndarray:
     return 1.0 / (1.0 + np.exp(-np.clip(margin, -35.0, 35.0)))
 
 
-def learn(examples: Iterable[tuple[np.ndarray, int]], z: np.ndarray, n: np.ndarray, how: Training) -> np.ndarray:
-    """Update ``z`` and ``n`` by one pass over ``examples`` (distinct features, label); returns the coordinates met."""
-    met = np.zeros(len(z), bool)
+def learn(examples: Iterable[tuple[np.ndarray, int]], z: np.ndarray, n: np.ndarray, how: Training) -> None:
+    """Update ``z`` and ``n`` by one pass over ``examples`` (distinct features, label)."""
     for found, label in examples:
         w = weights_of(z[found], n[found], how)
         gradient = probability(w.sum()) - label
         before = n[found]
         n[found] = after = before + gradient * gradient
         z[found] += gradient - (np.sqrt(after) - np.sqrt(before)) / how.alpha * w
-        met[found] = True
-    return np.flatnonzero(met)
-
-
-def labelled_sample(docs: DataFrame, labels: DataFrame, how: Training) -> DataFrame:
-    """Features and label of the documents to learn from: one scan of ``docs``, with the chosen ids sent to every task."""
-    order = F.xxhash64("doc_id")
-    chosen = (
-        labels.filter("toxic is not null").select("doc_id", "toxic", order.alias("order")).orderBy("order", "doc_id", "toxic")
-    ).limit(how.most_documents)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-
-    def with_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.unique(hashed(text.as_py())).astype(np.int32) for text in batch.column("text")]
-            columns = [pa.array(found, pa.list_(pa.int32())), batch.column("order"), batch.column("toxic")]
-            yield pa.RecordBatch.from_arrays(columns, ["features", "order", "toxic"])
-
-    return texts.select("text", "order", F.col("toxic").cast("int").alias("toxic")).mapInArrow(
-        with_features, "features array<int>, order long, toxic int"
-    )
 
 
 @dataclass
@@ -116,35 +90,41 @@ class ToxicityModel:
         return score
 
 
+def learn_shard(how: Training) -> Callable[[pa.Table], pa.Table]:
+    def weights_of_shard(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("order", "ascending"), ("toxic", "ascending"), ("text", "ascending")])
+        labels = rows["toxic"].to_pylist()
+        found = [np.unique(hashed(text.as_py())) for text in rows["text"]]
+        z, n = np.zeros((2, 1 << FEATURE_BITS))
+        for _ in range(how.rounds):
+            learn(zip(found, labels), z, n, how)
+        weights = weights_of(z, n, how)
+        kept = np.flatnonzero(weights)
+        return pa.table({"feature": kept, "weight": weights[kept]})
+
+    return weights_of_shard
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, how: Training = Training()) -> ToxicityModel:
     """Learn from ``docs`` (``doc_id, text``) and ``labels`` (``doc_id, toxic``: 1, 0 or null for unknown).
 
-    Null texts count as empty.  Without any label every score is 0.5.
+    Null texts count as empty; a document with several labels is learned with each.  Without any label every score is
+    0.5.  Only the ids of the sample, which the parameters bound, are sent to every task.
     """
-    sample = written(labelled_sample(docs, labels, how), "labelled")
-    shards = -(-sample.count() // how.shard) or 1
-    sharded = sample.withColumn("shard", F.pmod(F.xxhash64("order"), F.lit(shards)))
-    features = z = n = np.empty(0)
-    for _ in range(how.rounds):
-        learned = sharded.groupBy("shard").applyInArrow(
-            learn_shard(features, z, n, how), "feature int, z double, n double"
-        )
-        state = learned.groupBy("feature").agg(F.avg("z").alias("z"), F.avg("n").alias("n")).toArrow()
-        features, z, n = (state[name].to_numpy() for name in ("feature", "z", "n"))
-    weights = weights_of(z, n, how)
-    return ToxicityModel(features[weights != 0].astype(np.int64), weights[weights != 0])
-
-
-def learn_shard(features: np.ndarray, z: np.ndarray, n: np.ndarray, how: Training) -> Callable[[pa.Table], pa.Table]:
-    def learn_from(rows: pa.Table) -> pa.Table:
-        all_z, all_n = np.zeros((2, 1 << FEATURE_BITS))
-        all_z[features.astype(np.int64)], all_n[features.astype(np.int64)] = z, n
-        rows = rows.take(pc.sort_indices(rows.select(["order", "toxic"]), [("order", "ascending"), ("toxic", "ascending")]))
-        examples = ((found.values.to_numpy(), label.as_py()) for found, label in zip(rows["features"], rows["toxic"]))
-        met = learn(examples, all_z, all_n, how)
-        return pa.table({"feature": met.astype(np.int32), "z": all_z[met], "n": all_n[met]})
-
-    return learn_from
+    order = F.xxhash64("doc_id")
+    known = labels.filter("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"), order.alias("order"))
+    chosen = known.orderBy("order", "doc_id", "toxic").limit(how.most_documents)
+    shards = max(1, -(-chosen.count() // how.shard))
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    learned = (
+        sample.select("text", "toxic", "order", F.pmod(F.xxhash64("order"), F.lit(shards)).alias("shard"))
+        .groupBy("shard")
+        .applyInArrow(learn_shard(how), "feature long, weight double")
+        .groupBy("feature")
+        .agg((F.sum("weight") / shards).alias("weight"))
+        .toArrow()
+    )
+    return ToxicityModel(learned["feature"].to_numpy(), learned["weight"].to_numpy())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

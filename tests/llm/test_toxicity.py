@@ -58,6 +58,10 @@ def test_held_out_accuracy(scored):
     assert scored.score.between(0, 1).all() and ((scored.score >= 0.7) == (scored.predicted == 1)).all()
 
 
+def same_model(a, b):
+    return dict(zip(a.features, a.weights)) == pytest.approx(dict(zip(b.features, b.weights)))
+
+
 def test_shards_learn_as_one_and_reruns_agree(spark):
     chance = random.Random(1)
     words = [f"w{chr(97 + i)}{chr(97 + j)}" for i in range(20) for j in range(10)]
@@ -70,7 +74,7 @@ def test_shards_learn_as_one_and_reruns_agree(spark):
     labels = docs.select("doc_id", F.col("toxic"))
     for how in (Training(l1=2.0), Training(l1=2.0, shard=160)):
         model = fit_toxicity(docs, labels, how)
-        assert np.array_equal(model.weights, fit_toxicity(docs, labels, how).weights)
+        assert same_model(model, fit_toxicity(docs, labels, how))
         scores = {r.doc_id: r.toxicity for r in score_toxicity(docs, model).collect()}
         assert all((scores[r[0]] > 0.7) == bool(r[2]) for r in rows)
 
