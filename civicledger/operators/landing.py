@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicledger.functions.canonical_json import envelope_items
+from civicledger.functions.parsing import with_parsed_json
 
 MAX_PAGE_SIZE = 200
 ENVELOPE_INTS = ("page_number", "page_size", "total_pages", "total_items")
@@ -45,8 +46,7 @@ def _is_int(v: Column, name: str) -> Column:
 
 def envelope_checks(inbox: DataFrame) -> DataFrame:
     """Inbox rows with one boolean column per page rule (true = broken) plus parsed fields."""
-    v = F.try_parse_json(F.col("body"))
-    parsed = inbox.withColumn("_v", v)
+    parsed = with_parsed_json(inbox, "body", "_v")
     v = F.col("_v")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     data = F.try_variant_get(v, "$.data", "array<variant>")
@@ -112,7 +112,12 @@ def audit_page_envelope(inbox: DataFrame) -> DataFrame:
 
 def first_valid_deliveries(inbox: DataFrame) -> DataFrame:
     """The earliest valid delivery of every (run, resource, page); later repeats are ignored."""
-    valid = envelope_checks(inbox).filter("valid")
+    return first_valid(envelope_checks(inbox))
+
+
+def first_valid(checked: DataFrame) -> DataFrame:
+    """The same from envelopes that are checked already."""
+    valid = checked.filter("valid")
     w = Window.partitionBy("ingestion_id", "resource_name", "requested_page").orderBy(
         F.col("received_at").asc(), F.col("body").asc()
     )
@@ -163,7 +168,12 @@ def page_audit_rows(pages: DataFrame) -> DataFrame:
 
 def quarantined_pages(inbox: DataFrame) -> DataFrame:
     """Envelopes that break at least one page rule, with all their reasons."""
-    checked = envelope_checks(inbox).filter(~F.col("valid"))
+    return invalid_with_reasons(envelope_checks(inbox))
+
+
+def invalid_with_reasons(checked: DataFrame) -> DataFrame:
+    """The same from envelopes that are checked already."""
+    checked = checked.filter(~F.col("valid"))
     reasons = F.filter(
         F.array(*[F.when(F.col(f"broken_{r}"), F.lit(r)) for r in PAGE_RULES]), lambda x: x.isNotNull()
     )

@@ -14,7 +14,7 @@ from civicledger.operators import dashboard as dash
 from civicledger.operators import metrics
 from civicledger.operators.dashboard import DashboardFilters
 from civicledger.plans.build import row_counts
-from civicledger.plans.shared import shared_landing, shared_warehouse
+from civicledger.plans.shared import landed_loads, shared_landing, shared_warehouse
 from civicledger.plans.warehouse import Warehouse
 from civicledger.sources import RAW_TABLES, RawInputs
 
@@ -399,8 +399,13 @@ def _raw_tables(raw: RawInputs) -> dict[str, DataFrame]:
 
 
 def landing_load(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Records to land from fetched envelopes: validated, first valid delivery, canonical JSON and hash."""
-    return landing.landing_load(_raw(spark, raw_dir)["page_inbox"])
+    """Records landed from the fetched envelopes: every page is validated, and lands or is quarantined once."""
+    return landed_loads(spark, raw_dir).all_records()
+
+
+def finish_running_loads(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Outcome of each resource of the loads that were running, and of the load, after their pages have landed."""
+    return landed_loads(spark, raw_dir).outcomes()
 
 
 def inbox_stream_landing(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -1,104 +1,140 @@
-"""The landing job: append validated records of a load and decide its outcome.
+"""The landing job: land the fetched pages of loads, and end each load.
 
 Given the fetched envelopes of one or more loads, the job
 
 * quarantines envelopes that break a page rule, with their reasons;
-* appends the records of accepted pages to the raw table of their resource,
-  skipping any (run, page, record) key that is already landed, so a repeated
-  or replayed delivery never lands twice;
-* appends one page audit row per newly landed page;
-* recomputes received pages and items per (run, resource) from the page
-  audit and marks the resource succeeded only when they reconcile with the
-  announced totals and no page of it was invalid or delivered twice;
-* decides per run whether it may be published (every expected resource
-  succeeded); a run with an invalid page or unreconciled totals publishes
-  nothing.
-
-All appends are anti-joined against what is already stored, which makes a
-re-run of the job after a failure idempotent.
+* lands the records of each page's earliest valid delivery, with one audit row for
+  the page, unless that page has landed before;
+* settles every resource of the running loads: its received pages and items, and
+  whether they are complete;
+* ends these loads: succeeded when every expected resource succeeded, else failed
+  with the resources that are to blame.
+
+All of this becomes visible in one commit (:mod:`civicledger.plans.load_store`).
+A job that stops half-way has landed nothing, and one that runs again adds
+nothing.  Records of a failed load stay for inspection but are not published.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicledger.operators import audit, landing
+from civicledger.operators import landing
+from civicledger.operators.outcomes import load_outcomes, resource_outcomes
+from civicledger.plans.load_store import LoadStore
 from civicledger.sources import RAW_TABLE_BY_RESOURCE
 
-RECORD_KEY = ["ingestion_id", "page_number", "record_index"]
 PAGE_KEY = ["ingestion_id", "resource_name", "page_number"]
+DELIVERY_KEY = ["ingestion_id", "resource_name", "requested_page", "received_at", "body_hash"]
+
+RECORDS = (
+    "ingestion_id STRING, page_number INT, page_size INT, record_index INT, payload STRING, record_hash STRING, "
+    "fetched_at TIMESTAMP"
+)
+SCHEMAS = {table: RECORDS for table in RAW_TABLE_BY_RESOURCE.values()} | {
+    "ingestion_page": (
+        "ingestion_id STRING, resource_name STRING, page_number INT, requested_page_size INT, returned_page_size INT, "
+        "returned_item_count INT, total_pages INT, total_items INT, fetched_at TIMESTAMP"
+    ),
+    "page_quarantine": (
+        "ingestion_id STRING, resource_name STRING, requested_page INT, received_at TIMESTAMP, body STRING, "
+        "body_hash STRING, reasons ARRAY<STRING>"
+    ),
+    "ingestion_resource": (
+        "ingestion_id STRING, resource_name STRING, status STRING, pages_received BIGINT, items_received BIGINT"
+    ),
+    "ingestion_run": "ingestion_id STRING, status STRING, finished_at TIMESTAMP, error_message STRING",
+}
 
 
 @dataclass
-class LandingResult:
-    appended_records: DataFrame
-    quarantined: DataFrame
-    resources: DataFrame
-    publishable: DataFrame
-
-
-def _existing(spark: SparkSession, path: str, cols: list[str]) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).select(*cols)
-    except Exception as exc:  # nothing landed there yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
-def land_load(spark: SparkSession, inbox: DataFrame, resources: DataFrame, runs: DataFrame, target_dir: str) -> LandingResult:
-    """Land ``inbox`` into ``target_dir`` (one folder per raw table plus audits); see module doc."""
-    target_dir = target_dir.rstrip("/")
-    accepted = landing.first_valid_deliveries(inbox)
-    audit_rows = landing.page_audit_rows(accepted)
-    known_pages = _existing(spark, f"{target_dir}/ingestion_page", PAGE_KEY)
-    if known_pages is not None:
-        audit_rows = audit_rows.join(known_pages, PAGE_KEY, "left_anti")
-    records = landing.landed_records(accepted).persist()
-    for resource, table in RAW_TABLE_BY_RESOURCE.items():
-        rows = records.filter(F.col("resource_name") == resource).drop("resource_name")
-        known = _existing(spark, f"{target_dir}/{table}", RECORD_KEY)
-        if known is not None:
-            rows = rows.join(known, RECORD_KEY, "left_anti")
-        rows.write.mode("append").partitionBy("ingestion_id").parquet(f"{target_dir}/{table}")
-    audit_rows.write.mode("append").parquet(f"{target_dir}/ingestion_page")
-    quarantined = landing.quarantined_pages(inbox)
-    quarantined.write.mode("append").parquet(f"{target_dir}/page_quarantine")
-    records.unpersist()
-
-    pages = spark.read.parquet(f"{target_dir}/ingestion_page")
-    updated = resource_outcomes(inbox, resources, pages)
-    return LandingResult(
-        appended_records=landing.landed_records(accepted),
-        quarantined=spark.read.parquet(f"{target_dir}/page_quarantine"),
-        resources=updated,
-        publishable=audit.audit_run_publishable(runs, updated),
-    )
-
-
-def resource_outcomes(inbox: DataFrame, resources: DataFrame, pages: DataFrame) -> DataFrame:
-    """Resource audit rows with received counts recomputed and the status decided."""
-    key = ["ingestion_id", "resource_name"]
-    received = pages.groupBy(*key).agg(
-        F.count_distinct("page_number").cast("int").alias("_pages"),
-        F.sum("returned_item_count").cast("int").alias("_items"),
-    )
-    bad_pages = landing.envelope_checks(inbox).filter(~F.col("valid")).select(*key).distinct().withColumn("_bad", F.lit(True))
-    repeated = audit.audit_repeated_page(inbox).select(*key).distinct().withColumn("_rep", F.lit(True))
-    joined = resources.join(received, key, "left").join(bad_pages, key, "left").join(repeated, key, "left")
-    pages_received = F.coalesce("_pages", F.lit(0))
-    items_received = F.coalesce("_items", F.lit(0))
-    reconciled = (
-        F.coalesce(pages_received == F.col("total_pages"), F.col("total_pages").isNull())
-        & (items_received == F.col("total_items"))
-    )
-    ok = reconciled & F.col("_bad").isNull() & F.col("_rep").isNull()
-    return joined.select(
-        *[c for c in resources.columns if c not in ("pages_received", "items_received", "status")],
-        pages_received.alias("pages_received"),
-        items_received.alias("items_received"),
-        F.when(ok, "succeeded").otherwise("failed").alias("status"),
+class LandedLoads:
+    """Everything that has landed in one store; each table holds committed rows only."""
+
+    store: LoadStore
+
+    def records(self, resource: str, loads: list[str] | None = None) -> DataFrame:
+        return self.store.table(RAW_TABLE_BY_RESOURCE[resource], loads)
+
+    def published(self, resource: str) -> DataFrame:
+        """Records of loads that succeeded."""
+        ended_well = self.runs.filter("status = 'succeeded'").select("ingestion_id")
+        return self.records(resource).join(ended_well, "ingestion_id", "left_semi")
+
+    @property
+    def pages(self) -> DataFrame:
+        return self.store.table("ingestion_page")
+
+    @property
+    def quarantined(self) -> DataFrame:
+        return self.store.table("page_quarantine")
+
+    @property
+    def resources(self) -> DataFrame:
+        return self.store.table("ingestion_resource")
+
+    @property
+    def runs(self) -> DataFrame:
+        return self.store.table("ingestion_run")
+
+    @property
+    def publishable(self) -> DataFrame:
+        """Whether each ended load may be published."""
+        return self.runs.select("ingestion_id", (F.col("status") == "succeeded").alias("publishable"))
+
+    def all_records(self) -> DataFrame:
+        """Records of every resource, failed loads included, with their ``resource_name``."""
+        return reduce(
+            DataFrame.unionByName,
+            [self.records(name).select(F.lit(name).alias("resource_name"), "*") for name in RAW_TABLE_BY_RESOURCE],
+        )
+
+    def outcomes(self) -> DataFrame:
+        """One row per resource of each ended load, with the outcome of both."""
+        runs = self.runs.select("ingestion_id", F.col("status").alias("run_status"))
+        return self.resources.withColumnRenamed("status", "resource_status").join(runs, "ingestion_id").select(
+            "ingestion_id", "resource_name", "resource_status", "pages_received", "items_received", "run_status"
+        )
+
+
+def land_load(spark: SparkSession, inbox: DataFrame, resources: DataFrame, runs: DataFrame, target_dir: str) -> LandedLoads:
+    """Land ``inbox`` into the store at ``target_dir`` and end the running loads of ``runs``; see module doc.
+
+    ``runs`` and ``resources`` are the audit tables as the loader left them.
+    """
+    store = LoadStore(spark, target_dir, SCHEMAS)
+    landed = LandedLoads(store)
+    seen = len(store.commits())
+    fetched = [row.ingestion_id for row in inbox.select("ingestion_id").distinct().collect()]
+    checked = landing.envelope_checks(inbox).persist()
+    first = landing.first_valid(checked)
+
+    known_pages = store.table("ingestion_page", fetched).select(*PAGE_KEY)
+    pages = landing.page_audit_rows(first).join(known_pages, PAGE_KEY, "left_anti")
+    new = first.withColumn("page_number", F.col("requested_page")).join(known_pages, PAGE_KEY, "left_anti")
+    records = landing.landed_records(new.drop("page_number")).persist()
+    quarantine = (
+        landing.invalid_with_reasons(checked)
+        .withColumn("body_hash", F.sha2("body", 256))
+        .dropDuplicates(DELIVERY_KEY)
+        .join(store.table("page_quarantine", fetched).select(*DELIVERY_KEY), DELIVERY_KEY, "left_anti")
     )
+    running = runs.filter("status = 'running'").join(landed.runs.select("ingestion_id"), "ingestion_id", "left_anti")
+    settled = resource_outcomes(running, resources, checked).persist()
+    ended = load_outcomes(running, settled).withColumn("finished_at", F.current_timestamp())
+    try:
+        audits = {"ingestion_page": pages, "page_quarantine": quarantine, "ingestion_resource": settled, "ingestion_run": ended}
+        audits = {name: rows for name, rows in audits.items() if not rows.isEmpty()}
+        if audits:
+            by_table = {
+                table: records.filter(F.col("resource_name") == resource) for resource, table in RAW_TABLE_BY_RESOURCE.items()
+            }
+            store.commit(by_table | audits, seen)
+    finally:
+        for kept in (checked, records, settled):
+            kept.unpersist()
+    return landed
