@@ -22,8 +22,8 @@ IN_EXECUTION = "Em execução"
 COVERAGE_SECTIONS = ("contract", "commitment", "physical_execution", "status_history", "feasibility_study")
 
 
-def current_ingestion(runs: DataFrame, resources: DataFrame) -> DataFrame:
-    """Newest succeeded load whose eight expected resources all succeeded (zero or one row)."""
+def complete_loads(runs: DataFrame, resources: DataFrame) -> DataFrame:
+    """Succeeded loads whose eight expected resources all succeeded, newest first."""
     complete = (
         resources.filter((F.col("status") == "succeeded") & F.col("resource_name").isin(*EXPECTED_RESOURCES))
         .groupBy("ingestion_id")
@@ -39,11 +39,20 @@ def current_ingestion(runs: DataFrame, resources: DataFrame) -> DataFrame:
             F.col("source_updated_at").desc_nulls_first(),
             F.col("ingestion_id").desc_nulls_first(),
         )
-        .limit(1)
         .select("ingestion_id", "source_updated_at", F.col("finished_at").alias("ingested_at"))
     )
 
 
+def current_ingestion(runs: DataFrame, resources: DataFrame) -> DataFrame:
+    """The published load: the newest complete one (zero or one row)."""
+    return complete_loads(runs, resources).limit(1)
+
+
+def previous_ingestion(runs: DataFrame, resources: DataFrame) -> DataFrame:
+    """The complete load before the published one (zero or one row)."""
+    return complete_loads(runs, resources).offset(1).limit(1)
+
+
 def of_current(df: DataFrame, current: DataFrame) -> DataFrame:
     """Rows of ``df`` that belong to the current load (semi join on the one-row relation)."""
     return df.join(F.broadcast(current.select("ingestion_id")), "ingestion_id", "left_semi")

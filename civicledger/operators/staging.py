@@ -336,6 +336,21 @@ def stg_physical_execution(raw_execution: DataFrame) -> DataFrame:
     )
 
 
+def source_identity(raw: DataFrame, id_member: str) -> DataFrame:
+    """``ingestion_id, source_record_hash`` of every landed record with the untrimmed texts that identify it."""
+    v = F.col("v")
+    return (
+        parse_payload(raw)
+        .select(
+            "ingestion_id",
+            F.col("record_hash").alias("source_record_hash"),
+            json_text(v, "id_projeto_investimento").alias("project_text"),
+            F.coalesce(json_text(v, id_member), F.col("record_hash")).alias("id_text"),
+        )
+        .distinct()
+    )
+
+
 def stg_status_history(raw_status: DataFrame) -> DataFrame:
     """One row per (load, raw project text, raw event id); equal content under other ids stays apart."""
     parsed = parse_payload(raw_status)

@@ -484,6 +484,32 @@ def warehouse_build(spark: SparkSession, raw_dir: str) -> DataFrame:
     return row_counts(_wh(spark, raw_dir))
 
 
+# Comparisons between loads and of money --------------------------------------
+def project_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Periods of each project with unchanged status, responsible organisation and planned investment, over all loads."""
+    return _wh(spark, raw_dir).project_history
+
+
+def snapshot_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Projects added, removed or changed since the complete load before the published one."""
+    return _wh(spark, raw_dir).snapshot_changes
+
+
+def resource_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Records that each load added, changed, removed or left as they were, for every resource."""
+    return _wh(spark, raw_dir).resource_changes
+
+
+def financial_comparison(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Planned, contracted, committed, settled and paid money by organisation, status, year and municipality."""
+    return _wh(spark, raw_dir).financial_comparison
+
+
+def national_comparison(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Works and money of the whole country by state, nature and species of intervention, with totals on each level."""
+    return _wh(spark, raw_dir).national_comparison
+
+
 # Data quality -----------------------------------------------------------------
 def dq_current_is_latest(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Disagreement between the published load and the latest succeeded load."""

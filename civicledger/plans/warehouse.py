@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from civicledger.functions import normalize_text
+from civicledger.operators import comparison, gold, history, items, staging
 from civicledger.operators import current as cur
-from civicledger.operators import gold, items, staging
 from civicledger.sources import RawInputs
 
 
@@ -208,6 +210,66 @@ class Warehouse:
     def current_ingestion(self) -> DataFrame:
         return cur.current_ingestion(self.ingestion_run, self.ingestion_resource)
 
+    @cached_property
+    def previous_ingestion(self) -> DataFrame:
+        return cur.previous_ingestion(self.ingestion_run, self.ingestion_resource)
+
+    @cached_property
+    def project_history(self) -> DataFrame:
+        loads = history.ordered_loads(self.ingestion_run, self.ingestion_resource, "projeto-investimento")
+        return history.project_history(self.fct_project_snapshot, self.fct_planned_investment, loads)
+
+    @cached_property
+    def snapshot_changes(self) -> DataFrame:
+        return history.snapshot_changes(
+            self.fct_project_snapshot, self.fct_planned_investment, self.previous_ingestion, self.current_ingestion
+        )
+
+    @cached_property
+    def resource_changes(self) -> DataFrame:
+        """Changes of each cleaned table, whose rows are identified by what the table keeps one row per."""
+
+        def or_hash(name: str) -> list[Column]:
+            return [F.col(name), F.when(F.col(name).isNull(), F.col("source_record_hash")).alias("instead")]
+
+        def by_source_text(rows: DataFrame, raw: str, id_member: str) -> DataFrame:
+            return rows.join(staging.source_identity(self.raw[raw], id_member), ["ingestion_id", "source_record_hash"])
+
+        study = [F.col("project_id"), F.col("study_type"), normalize_text(F.col("study_specification")).alias("specification")]
+        source_texts = [F.col("project_text"), F.col("id_text")]
+        tables = {
+            "stg_project": ("projeto-investimento", self.stg_project, or_hash("project_id")),
+            "stg_geometry": ("geometria", self.stg_geometry, or_hash("geometry_id")),
+            "stg_contract": ("contrato", self.stg_contract, [F.col("project_id"), *or_hash("contract_source_id")]),
+            "stg_commitment": ("empenho", self.stg_commitment, [F.col(name) for name in staging.COMMITMENT_KEY]),
+            "stg_physical_execution": (
+                "execucao-fisica",
+                by_source_text(self.stg_physical_execution, "raw_physical_execution", "id_execucao_fisica"),
+                source_texts,
+            ),
+            "stg_status_history": (
+                "historico-situacao-cancelada-paralisada",
+                by_source_text(self.stg_status_history, "raw_status_history", "id_historico_situacao_investimento"),
+                source_texts,
+            ),
+            "stg_feasibility_study": ("estudo-viabilidade", self.stg_feasibility_study, study),
+        }
+        return history.resource_changes(tables, self.ingestion_run, self.ingestion_resource)
+
+    @cached_property
+    def financial_comparison(self) -> DataFrame:
+        return comparison.financial_comparison(
+            self.market_overview_current,
+            self.contract_current,
+            self.project_commitment_totals_current,
+            self.project_location_current,
+        )
+
+    @cached_property
+    def national_comparison(self) -> DataFrame:
+        tables = (self.stg_project, self.project_investment_items, self.stg_geometry, self.stg_contract, self.stg_commitment)
+        return comparison.national_comparison(*[cur.of_current(rows, self.current_ingestion) for rows in tables])
+
     @cached_property
     def current_projects(self) -> DataFrame:
         return cur.of_current(self.fct_project_snapshot, self.current_ingestion)
