@@ -9,6 +9,7 @@ money and are never added to each other.
 from __future__ import annotations
 
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,6 +61,13 @@ def financial_comparison(market: DataFrame, contracts: DataFrame, commitments: D
 
 
 LEVELS = ("uf_principal", "nature_intervention", "species_intervention")
+LEVEL_NAMES = {0: "species", 1: "nature", 3: "uf", 7: "country"}  # by the columns that a total leaves out, as bits
+
+
+def level_totals(rows: DataFrame, *totals: Column) -> DataFrame:
+    """``totals`` per species of intervention, per nature, per state and for the country, told apart by ``level``."""
+    names = F.create_map(*[F.lit(x) for pair in LEVEL_NAMES.items() for x in pair])
+    return rows.rollup(*LEVELS).agg(names[F.grouping_id().cast("int")].alias("level"), *totals)
 
 
 def national_comparison(
@@ -73,21 +81,18 @@ def national_comparison(
     contracted = contracts.groupBy("project_id").agg(F.sum("global_value").alias("contracted"))
     spent = commitments.groupBy("project_id").agg(*sums(("committed", "settled", "paid")))
     money = (
-        projects.join(planned, "source_record_hash", "left").join(contracted, "project_id", "left").join(spent, "project_id", "left")
+        projects.select("project_id", "source_record_hash", *LEVELS)
+        .join(planned, "source_record_hash", "left")
+        .join(contracted, "project_id", "left")
+        .join(spent, "project_id", "left")
     )
-    level = F.element_at(F.array(*map(F.lit, ("species", "nature", "", "uf", "", "", "", "country"))), F.grouping_id() + 1)
-    totals = money.rollup(*LEVELS).agg(level.alias("level"), F.count("*").alias("project_count"), *sums(MEASURES))
-    places = (
-        projects.select("project_id", *LEVELS)
-        .join(geometries.select("project_id", "ibge_code"), "project_id")
-        .rollup(*LEVELS)
-        .agg(level.alias("level"), F.count_distinct("ibge_code").alias("municipality_count"))
+    places = projects.select("project_id", *LEVELS).join(geometries.select("project_id", "ibge_code"), "project_id")
+    keys = ("level", *LEVELS)
+    municipalities = level_totals(places, F.count_distinct("ibge_code").alias("municipality_count"))
+    there = municipalities.select("municipality_count", *[F.col(key).alias(f"{key}_there") for key in keys])
+    same = reduce(and_, [F.col(key).eqNullSafe(F.col(f"{key}_there")) for key in keys])
+    return (
+        level_totals(money, F.count("*").alias("project_count"), *sums(MEASURES))
+        .join(there, same, "left")
+        .select(*keys, "project_count", F.coalesce("municipality_count", F.lit(0)).alias("municipality_count"), *MEASURES)
     )
-    same = reduce(lambda a, b: a & b, [totals[c].eqNullSafe(places[c]) for c in ("level", *LEVELS)])
-    return totals.join(places, same, "left").select(
-        totals["level"],
-        *[totals[c] for c in LEVELS],
-        "project_count",
-        F.coalesce("municipality_count", F.lit(0).cast("long")).alias("municipality_count"),
-        *MEASURES,
-    ).filter("project_count > 0")
