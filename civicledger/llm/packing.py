@@ -11,48 +11,82 @@ corpus, and nothing is shuffled.
 from __future__ import annotations
 
 import functools
+import re
+from array import array
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from civicledger.llm.tokenizer_files import json_tokenizer
-from civicledger.llm.words import WordIds, slices_by_bytes, split_words
+from civicledger.llm.words import WordIds, slices_by_bytes
 
 SEQUENCE_TOKENS = 2048
 WINDOW_TOKENS = 2_000_000
 QUADRATIC = 1 / 2048  # a document as long as a sequence costs as much by attention as by its tokens
 ID_BYTES = 4
 BATCH_BYTES = 4_000_000
-WORD_MARK = "\u0e01"
+
+
+PLAIN_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+RARE = "\U00010000"  # letters from here on are left to the tokenizer's own tables
+# Byte-level tokenizers write every byte as a visible character: those without one follow from 256 on, in order.
+VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in VISIBLE)}
 
 
 @functools.lru_cache(maxsize=2)
 def word_token_ids(tokenizer_name: str) -> WordIds:
     """Little-endian 32-bit token ids of a word; this kind of tokenizer drops white space, so words encode alone.
 
-    New words are encoded as lines of many, parted by a character that is one
-    token; words that hold it themselves are encoded one by one.
+    It lower-cases a text and cuts it into runs of letters, digits and other characters before its merges apply.
+    For printable ASCII words and lower-case words of any letters that is done here, which takes a fraction of the time
+    of its general rules.  All other words, and those with one of its special tokens in them, are encoded whole.
     """
     tokenizer = json_tokenizer(tokenizer_name)
-    (mark_id,) = tokenizer.encode(WORD_MARK, add_special_tokens=False).ids
-
-    def encode(texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    merged = tokenizer.model.tokenize
+    special = re.compile("|".join(re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()) or "(?!)", re.I)
 
     def ids(words: list[bytes]) -> list[bytes]:
-        texts = [w.decode("utf-8", "surrogatepass") for w in words]
-        if any(WORD_MARK in text for text in texts):
-            return [x.tobytes() for x in encode(texts)]
-        (line,) = encode([f" {WORD_MARK} ".join(texts)])
-        blob, marks = line.tobytes(), np.flatnonzero(line == mark_id) * ID_BYTES
-        return [blob[a:b] for a, b in zip([0, *(marks + ID_BYTES)], [*marks, len(blob)])]
+        found: list[bytes | None] = []
+        others = []
+        for word in words:
+            text = word.decode("utf-8", "surrogatepass")
+            low = text.lower()
+            if text.isascii() and text.isprintable() and not special.search(text):
+                pieces = [low] if low.isalpha() else PLAIN_PIECES.findall(low)
+            elif low == text and text.isalpha() and text.isprintable() and is_normalized("NFC", text) and max(text) < RARE:
+                pieces = [word.decode("latin-1").translate(BYTE_LETTERS)]
+            else:
+                found.append(None)
+                others.append(text)
+                continue
+            found.append(array("I", [token.id for piece in pieces for token in merged(piece)]).tobytes())
+        encoded = iter(tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        return [array("I", next(encoded).ids).tobytes() if x is None else x for x in found]
 
     return WordIds(ids, most=300_000)
 
 
+def token_ids(texts: pa.StringArray, word_ids: WordIds) -> list[bytes]:
+    """The token ids of each text; every distinct word of the batch is looked up once."""
+    words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    coded = words.flatten().dictionary_encode()
+    of_word = word_ids.values(coded.dictionary.cast(pa.binary()).to_pylist())
+    sizes = np.fromiter(map(len, of_word), np.int64, len(of_word)) // ID_BYTES
+    word = coded.indices.to_numpy()
+    n = sizes[word]
+    ends = np.cumsum(n)
+    at = np.repeat((np.cumsum(sizes) - sizes)[word] - (ends - n), n) + np.arange(n.sum())
+    ids = np.frombuffer(b"".join(of_word), "<u4")[at]
+    cuts = np.append(0, ends)[words.offsets.to_numpy() - words.offsets[0].as_py()]
+    return [ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
+
+
 def place(lengths: np.ndarray, capacity: int = SEQUENCE_TOKENS) -> list[tuple[int, int, int, int, int]]:
     """Pieces ``(document, start, length, sequence, offset)`` of one window.
 
@@ -123,11 +157,10 @@ def pack_documents(docs: DataFrame, tokenizer: str = "word_bpe_49k.json", end_id
         for batch in batches:
             id_arrow_type = batch.schema.field("doc_id").type
             for part in slices_by_bytes(batch, "text", BATCH_BYTES):
-                for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                    blob = b"".join(word_ids.values(split_words(text))) + end
+                for doc_id, ids in zip(part.column("doc_id").to_pylist(), token_ids(part.column("text"), word_ids)):
                     doc_ids.append(doc_id)
-                    blobs.append(blob)
-                    held += len(blob) // ID_BYTES
+                    blobs.append(ids + end)
+                    held += len(blobs[-1]) // ID_BYTES
                     if held >= WINDOW_TOKENS:
                         yield packed()
                         doc_ids, blobs, held = [], [], 0

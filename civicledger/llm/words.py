@@ -25,25 +25,28 @@ def split_words(text: str | None) -> list[bytes]:
 
 
 class WordIds:
-    """Numbers words as they appear, and remembers a value for each distinct word.
+    """Remembers a value for each distinct word.
 
-    ``value_of`` turns a list of new words into one value each.  The memory is
-    emptied when it holds ``most`` words, which bounds it on any input and
-    changes no result.
+    ``value_of`` turns a list of new words into one value each.  Words are held in two halves: when the newer one is
+    full (by ``most`` words or by their bytes), it becomes the older one, whose own words are forgotten unless they
+    were met again since.  This bounds the memory on any input, keeps frequent words, and changes no result.
     """
 
-    def __init__(self, value_of, most: int = 1_000_000):
-        self.value_of, self.most, self.known = value_of, most, {}
+    def __init__(self, value_of, most: int = 1_000_000, most_bytes: int = 64_000_000):
+        self.value_of, self.most, self.most_bytes = value_of, most, most_bytes
+        self.known, self.older, self.held = {}, {}, 0
 
     def values(self, words: Iterable) -> list:
         words = words if isinstance(words, list) else list(words)
-        known = self.known
+        known, older = self.known, self.older
         found = list(map(known.get, words))
         if None in found:
-            new = list({w for w, v in zip(words, found) if v is None})
-            if len(known) + len(new) > self.most:
-                known.clear()
-                new = list(set(words))
+            missing = {w for w, v in zip(words, found) if v is None}
+            new = [w for w in missing if w not in older]
+            known.update((w, older[w]) for w in missing if w in older)
             known.update(zip(new, self.value_of(new)))
             found = list(map(known.__getitem__, words))
+            self.held += sum(map(len, missing))
+            if 2 * len(known) > self.most or 2 * self.held > self.most_bytes:
+                self.known, self.older, self.held = {}, known, 0
         return found
