@@ -7,9 +7,14 @@ document picks the ``k`` that costs least by the estimated number of candidates.
 Every pair that shares enough is verified on the whole texts, so no link is lost.
 
 Groups of thousands of near copies would still give all their pairs.  Therefore
-every document is first compared with one leader for its shared shingles; the
-exact join then pairs documents of different groups only, since a link inside a
-group changes nothing.
+every document is first compared with one leader for its shared shingles, and
+those with much in common form the leader's family.  What two members have in
+common lies either inside the leader or outside it.  What both have inside is
+known from the comparison and is too little if one did not link to the leader and
+the other is no smaller than it; so members are paired by the shingles that the
+leader lacks, which copies of one original hardly share.  The exact join by
+prefixes is left with documents of different families and with members smaller
+than their leader.
 """
 
 from __future__ import annotations
@@ -32,6 +37,7 @@ FREQUENT = 4  # documents from which on a shingle's frequency is noted
 MOST_FREQUENT_LISTED = 500_000  # of these shingles, so many at most are sent to the tasks; the others count as rare
 FILTER_WORDS = 1 << 22  # 64-bit words (32 MB) of the filter that leaves out shingles found in one set only
 MOST_BROADCAST = 500_000  # ids sent to every task instead of being joined by a shuffle
+FAMILY_PERCENT = 50  # of the union in common with a leader, from which on a document belongs to its family
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
 
 
@@ -67,6 +73,13 @@ def can_be_similar(n_a: Column, bits_a: Column, n_b: Column, bits_b: Column, per
     return sizes_fit & ((100 + percent) * differ <= (100 - percent) * (n_a + n_b))
 
 
+def marked_classes(shingles: np.ndarray) -> np.ndarray:
+    """Four 64-bit words that tell for each of 256 classes of shingles whether the set holds any of them."""
+    marked = np.zeros(256, np.uint8)
+    marked[(shingles >> 7) & 255] = 1
+    return np.packbits(marked).view(np.int64)
+
+
 def least_common(n: int, percent: int) -> int:
     """Elements that a set of ``n`` shares at least with any similar set."""
     return -(-percent * n // 100)
@@ -184,8 +197,12 @@ def prefix_index(sets: DataFrame, percent: int) -> DataFrame:
     return chosen.select(F.explode("prefix").alias("shingle"), "node", "n", "required", "common")
 
 
-def verified_links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose whole texts are similar enough."""
+def compared(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose whole texts have ``percent`` of their union in common.
+
+    Adds both sizes (``n_a, n_b``), the number of common shingles (``inside``), those of ``a`` that ``b`` lacks
+    (``outside``) and the classes of those of ``b`` that ``a`` lacks (``missing``).
+    """
     keys = sets.select("node", "text_key")
     keyed = written(
         pairs.join(keys.toDF("a", "key_a"), "a").join(keys.toDF("b", "key_b"), "b").select("a", "b", "key_a", "key_b"),
@@ -195,59 +212,107 @@ def verified_links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: in
     if needed.count() <= MOST_BROADCAST:
         needed = F.broadcast(needed)
     texts = docs.select(F.xxhash64("text").alias("key"), "text").join(needed, "key", "left_semi").dropDuplicates(["key"])
+    names = ["a", "b", "n_a", "n_b", "inside", "outside", "missing"]
+    types = [pa.int64()] * 5 + [pa.list_(pa.int64())] * 2
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices_by_bytes(batch, "text_a", BATCH_BYTES):
                 known: dict[int, np.ndarray] = {}
-                columns = [part.column(c).to_pylist() for c in ("a", "b", "text_a", "text_b")]
-                links = []
-                for a, b, text_a, text_b in zip(*columns):
+                found = []
+                for a, b, text_a, text_b in zip(*[part.column(c).to_pylist() for c in ("a", "b", "text_a", "text_b")]):
                     for node, text in ((a, text_a), (b, text_b)):
                         if node not in known:
                             known[node] = shingle_set(text, width)
-                    both = len(np.intersect1d(known[a], known[b], assume_unique=True))
-                    if 100 * both >= percent * (len(known[a]) + len(known[b]) - both):
-                        links.append((a, b))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"]
-                )
+                    outside = np.setdiff1d(known[a], known[b], assume_unique=True)
+                    n_a, n_b, inside = len(known[a]), len(known[b]), len(known[a]) - len(outside)
+                    if 100 * inside >= percent * (n_a + n_b - inside):
+                        missing = marked_classes(np.setdiff1d(known[b], known[a], assume_unique=True))
+                        found.append((a, b, n_a, n_b, inside, outside, missing))
+                columns = [pa.array([row[k] for row in found], kind) for k, kind in enumerate(types)]
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     return (
         keyed.join(texts.toDF("key_a", "text_a"), "key_a")
         .join(texts.toDF("key_b", "text_b"), "key_b")
         .select("a", "b", "text_a", "text_b")
-        .mapInArrow(similar, "a long, b long")
+        .mapInArrow(similar, "a long, b long, n_a long, n_b long, inside long, outside array<bigint>, missing array<bigint>")
     )
 
 
-def candidates_between_groups(shared: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of nodes in different groups that share as many prefix shingles as they must.
+def enough(n_common: Column, n_a: Column, n_b: Column, percent: int) -> Column:
+    """Whether sets of these sizes with ``n_common`` elements in common have ``percent`` of their union in common."""
+    return (100 + percent) * n_common >= percent * (n_a + n_b)
+
 
-    In the list of each shingle, the members of its largest group are compared
-    with the others only, never with each other.  Parity bits rule out most pairs
-    of texts that were made from one original but have grown apart.
+def most_inside() -> Column:
+    """The most that two members of a family, the second one's columns ending in ``_b``, can both have of their leader."""
+    missing = sum(F.bit_count(F.col("missing")[k].bitwiseOR(F.col("missing_b")[k])) for k in range(4))
+    return F.least("inside", "inside_b", F.col("leader_n") - missing)
+
+
+def candidates_within_families(family_rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs of one family, but not yet linked, that have enough in common by shingles that their leader lacks.
+
+    ``family_rows`` has ``node, n, component, family, leader_n, inside, outside, missing``.
     """
-    members = sets.select("node", "bits").join(groups.withColumnRenamed("component", "known_group"), "node", "left")
-    grouped = shared.join(members, "node").select(
-        "shingle", "node", "n", "required", "bits", F.coalesce("known_group", "node").alias("group")
+    columns = ["node", "n", "component", "inside", "missing"]
+    rows = family_rows.select("family", "leader_n", F.explode("outside").alias("shingle"), *columns)
+    several = rows.groupBy("family", "shingle").agg(F.count_distinct("component").alias("n")).filter("n > 1").drop("n")
+    shared = written(rows.join(several, ["family", "shingle"], "left_semi"), "family-shingles")
+    other = shared.select("family", "shingle", *[F.col(c).alias(f"{c}_b") for c in columns])
+    return (
+        shared.join(other, ["family", "shingle"])
+        .filter("node < node_b and component <> component_b")
+        .groupBy(F.col("node").alias("a"), F.col("node_b").alias("b"))
+        .agg(F.count("*").alias("n_outside"), F.first("n").alias("n"), F.first("n_b").alias("n_b"), F.first(most_inside()).alias("inside"))
+        .filter(enough(F.col("n_outside") + F.col("inside"), F.col("n"), F.col("n_b"), percent))
+        .select("a", "b")
+    )
+
+
+def candidates_by_prefix(shared: DataFrame, family_rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs that are not yet linked and share as many prefix shingles as they must.
+
+    In the list of each shingle, the members of its largest family are compared with the others only.  Members smaller
+    than their leader are compared with their own family as well, where what both share with the leader is enough.
+    Parity bits rule out most pairs of texts that were made from one original but have grown apart.
+    """
+    known = family_rows.select(
+        "node", "component", "family", "inside", "missing", "leader_n", (F.col("n") < F.col("leader_n")).alias("is_small")
     )
-    sizes = grouped.groupBy("shingle", "group").count()
-    largest = (
-        sizes.groupBy("shingle")
-        .agg(F.max(F.struct("count", "group"))["group"].alias("main"), F.count("*").alias("n_groups"))
-        .filter("n_groups > 1")
+    grouped = (
+        shared.join(sets.select("node", "bits"), "node")
+        .join(known, "node", "left")
+        .select(
+            *["shingle", "node", "n", "required", "bits"],
+            *[F.coalesce(name, "node").alias(name) for name in ("component", "family")],
+            *["inside", "missing", "leader_n"],
+            F.coalesce("is_small", F.lit(False)).alias("is_small"),
+        )
+    )
+    lists = (
+        grouped.groupBy("shingle", "family")
+        .agg(F.count("*").alias("count"), F.bool_or("is_small").alias("any_small"))
+        .groupBy("shingle")
+        .agg(F.max(F.struct("count", "family"))["family"].alias("main"), F.count("*").alias("n"), F.bool_or("any_small").alias("any_small"))
+        .filter("n > 1 or any_small")
         .select("shingle", "main")
     )
-    mixed = written(grouped.join(largest, "shingle"), "mixed-shingles")
-    others = mixed.filter("group <> main").select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("node", "n", "required", "bits", "group")])
-    pairs = others.join(mixed, "shingle").filter(
-        can_be_similar(F.col("n"), F.col("bits"), F.col("n_a"), F.col("bits_a"), percent)
-        & (F.col("group") != F.col("group_a")) & ((F.col("group") == F.col("main")) | (F.col("node") > F.col("node_a")))
+    seeks = F.col("is_small") | (F.col("family") != F.col("main"))
+    mixed = written(grouped.join(lists, "shingle").withColumn("seeks", seeks).drop("main", "is_small"), "mixed-shingles")
+    seeking = mixed.filter("seeks").drop("seeks")
+    seeking = seeking.select("shingle", *[F.col(c).alias(f"{c}_b") for c in seeking.columns if c != "shingle"])
+    # The leader has no row of its own in the family: it was compared with all members.
+    enough_inside = F.coalesce(enough(most_inside(), F.col("n"), F.col("n_b"), percent), F.lit(False))
+    pairs = seeking.join(mixed, "shingle").filter(
+        can_be_similar(F.col("n"), F.col("bits"), F.col("n_b"), F.col("bits_b"), percent)
+        & F.expr("component <> component_b and (not seeks or node > node_b)")
+        & ((F.col("family") != F.col("family_b")) | enough_inside)
     )
     return (
-        pairs.groupBy(F.least("node", "node_a").alias("a"), F.greatest("node", "node_a").alias("b"))
-        .agg(F.count("*").alias("n_shared"), F.min(F.least("required", "required_a")).alias("required"))
+        pairs.groupBy(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b"))
+        .agg(F.count("*").alias("n_shared"), F.min(F.least("required", "required_b")).alias("required"))
         .filter("n_shared >= required")
         .select("a", "b")
     )
@@ -293,9 +358,16 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         .agg(F.max(F.struct("count", "leader"))["leader"].alias("leader"))
         .select(F.col("node").alias("a"), F.col("leader").alias("b"))
     )
-    links = written(verified_links(followed, sets, docs, width, percent), "links")
-    groups = connected_components(links)
-    rest = verified_links(candidates_between_groups(shared, groups, sets, percent), sets, docs, width, percent)
+    followers = written(compared(followed, sets, docs, width, min(percent, FAMILY_PERCENT)), "followers")
+    links = followers.filter(enough(F.col("inside"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
+    family_rows = written(
+        followers.toDF("node", "family", "n", "leader_n", "inside", "outside", "missing")
+        .join(connected_components(links), "node", "left")
+        .withColumn("component", F.coalesce("component", "node")),
+        "families",
+    )
+    candidates = candidates_by_prefix(shared, family_rows, sets, percent).union(candidates_within_families(family_rows, percent))
+    rest = compared(candidates.distinct(), sets, docs, width, percent).select("a", "b")
     nodes = connected_components(links.union(written(rest, "links")))
 
     labelled = table.drop("noted", "bits").join(nodes, "node", "left").select(

@@ -4,8 +4,17 @@ import re
 import numpy as np
 import pytest
 
+from civicledger.llm import jaccard_join
 from civicledger.llm.components import connected_components
-from civicledger.llm.jaccard_join import PrefixChooser, can_be_similar, least_common, parity_bits, similar_documents, spare
+from civicledger.llm.jaccard_join import (
+    PrefixChooser,
+    can_be_similar,
+    compared,
+    least_common,
+    parity_bits,
+    similar_documents,
+    spare,
+)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -63,6 +72,47 @@ def test_components_equal_brute_force(spark, width, percent):
     assert got == brute(rows, width, percent)
 
 
+def family(seed, size, edits, of_copies=0.3):
+    """Copies of one made-up original, a share of them ``of_copies``; ``edits`` are substitute, delete, insert."""
+    rng = random.Random(seed)
+    vocabulary = [f"w{i}" for i in range(5000)]
+    texts = [rng.choices(vocabulary, k=150)]
+    for _ in range(size):
+        base = texts[0] if rng.random() >= of_copies else rng.choice(texts)
+        words = []
+        rate = rng.choice([0.005, 0.02, 0.04])
+        for word in base:
+            edit = rng.choice(edits) if rng.random() < rate else None
+            words += [rng.choice(vocabulary)] if edit == "substitute" else [] if edit == "delete" else [word]
+            words += [rng.choice(vocabulary)] if edit == "insert" else []
+        texts.append(words)
+    return [(i, " ".join(words)) for i, words in enumerate(texts)]
+
+
+@pytest.mark.parametrize("edits", [["substitute"], ["delete"], ["insert"], ["substitute", "delete", "insert"]])
+def test_copies_that_grew_apart_equal_brute_force(spark, edits):
+    rows = family(len(edits), 250, edits)
+    found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85)
+    expected = brute(rows, 4, 85)
+    assert sorted(map(tuple, found.select("doc_id", "n_shingles", "component_id").collect()), key=repr) == expected
+    assert 5 < len({component for _, _, component in expected}) < 200
+
+
+def test_texts_compared_grow_with_a_family_and_not_with_its_square(spark, monkeypatch):
+    counts = []
+
+    def counted(pairs, *args):
+        counts[-1] += pairs.count()
+        return compared(pairs, *args)
+
+    monkeypatch.setattr(jaccard_join, "compared", counted)
+    for size in (300, 1200):
+        counts.append(0)
+        copies = family(9, size, ["substitute"], of_copies=0)
+        similar_documents(spark.createDataFrame(copies, "doc_id long, text string"), 4, 85).count()
+    assert counts[1] < 5 * counts[0]
+
+
 def test_similar_sets_share_what_their_prefixes_ask_for():
     rng = np.random.default_rng(3)
     frequent = np.arange(0, 3000, 7)
