@@ -12,7 +12,8 @@ those with much in common form the leader's family.  What two members have in
 common lies either inside the leader or outside it.  What both have inside is
 known from the comparison and is too little if one did not link to the leader and
 the other is no smaller than it; so members are paired by the shingles that the
-leader lacks, which copies of one original hardly share.  The exact join by
+leader lacks, which copies of one original hardly share.  Those that do share some first
+look for the closest such member, since one link is enough to join a group.  The exact join by
 prefixes is left with documents of different families and with members smaller
 than their leader.
 """
@@ -30,14 +31,15 @@ from pyspark.sql import functions as F
 from civicledger.llm.components import connected_components, written
 from civicledger.llm.words import slices_by_bytes
 
-BATCH_BYTES = 4_000_000
+BATCH_BYTES = 2_000_000
 MOST_REQUIRED = 16  # largest number of shared prefix shingles asked for
 VERIFY_COST = 250  # comparing two whole texts, in units of one index entry
 FREQUENT = 4  # documents from which on a shingle's frequency is noted
 MOST_FREQUENT_LISTED = 500_000  # of these shingles, so many at most are sent to the tasks; the others count as rare
-FILTER_WORDS = 1 << 22  # 64-bit words (32 MB) of the filter that leaves out shingles found in one set only
+FILTER_WORDS = 1 << 21  # 64-bit words (16 MB) of the filter that leaves out shingles found in one set only
 MOST_BROADCAST = 500_000  # ids sent to every task instead of being joined by a shuffle
 FAMILY_PERCENT = 50  # of the union in common with a leader, from which on a document belongs to its family
+FAMILY_ROUNDS = 2  # times that members look for a closer one to link to before all that are left are paired
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
 
 
@@ -251,26 +253,49 @@ def most_inside() -> Column:
     return F.least("inside", "inside_b", F.col("leader_n") - missing)
 
 
-def candidates_within_families(family_rows: DataFrame, percent: int) -> DataFrame:
-    """Pairs of one family, but not yet linked, that have enough in common by shingles that their leader lacks.
+def family_shingles(family_rows: DataFrame) -> DataFrame:
+    """The shingles that a family's leader lacks and several of its members have, unless those are linked already.
 
     ``family_rows`` has ``node, n, component, family, leader_n, inside, outside, missing``.
     """
-    columns = ["node", "n", "component", "inside", "missing"]
-    rows = family_rows.select("family", "leader_n", F.explode("outside").alias("shingle"), *columns)
+    rows = family_rows.withColumn("shingle", F.explode("outside")).drop("outside")
     several = rows.groupBy("family", "shingle").agg(F.count_distinct("component").alias("n")).filter("n > 1").drop("n")
-    shared = written(rows.join(several, ["family", "shingle"], "left_semi"), "family-shingles")
-    other = shared.select("family", "shingle", *[F.col(c).alias(f"{c}_b") for c in columns])
+    return rows.join(several, ["family", "shingle"], "left_semi")
+
+
+MEMBER = ("node", "n", "component", "inside", "missing")
+
+
+def likely_pairs(pairs: DataFrame, percent: int) -> DataFrame:
+    """``a, b, most``: pairs that can have enough in common, and the most they can have.
+
+    ``pairs`` has a row for each shared shingle that the leader lacks, the second member's columns ending in ``_b``.
+    """
     return (
-        shared.join(other, ["family", "shingle"])
-        .filter("node < node_b and component <> component_b")
+        pairs.filter("component <> component_b")
         .groupBy(F.col("node").alias("a"), F.col("node_b").alias("b"))
-        .agg(F.count("*").alias("n_outside"), F.first("n").alias("n"), F.first("n_b").alias("n_b"), F.first(most_inside()).alias("inside"))
-        .filter(enough(F.col("n_outside") + F.col("inside"), F.col("n"), F.col("n_b"), percent))
-        .select("a", "b")
+        .agg((F.count("*") + F.first(most_inside())).alias("most"), F.first("n").alias("n"), F.first("n_b").alias("n_b"))
+        .filter(enough(F.col("most"), F.col("n"), F.col("n_b"), percent))
+        .select("a", "b", "most")
     )
 
 
+def closest_members(family_rows: DataFrame, percent: int) -> DataFrame:
+    """For each member another one to link to: of those with the same shingles, one that is close to the leader."""
+    rows = family_shingles(family_rows)
+    closest = rows.groupBy("family", "shingle").agg(F.max(F.struct("inside", *[c for c in MEMBER if c != "inside"])).alias("x"))
+    closest = closest.select("family", "shingle", *[F.col(f"x.{c}").alias(f"{c}_b") for c in MEMBER])
+    pairs = likely_pairs(rows.join(closest, ["family", "shingle"]), percent)
+    return pairs.groupBy("a").agg(F.max(F.struct("most", "b"))["b"].alias("b"))
+
+
+def candidates_within_families(family_rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs of one family, but not yet linked, that have enough in common by shingles that their leader lacks."""
+    shared = written(family_shingles(family_rows), "family-shingles")
+    other = shared.select("family", "shingle", *[F.col(c).alias(f"{c}_b") for c in MEMBER])
+    return likely_pairs(shared.join(other, ["family", "shingle"]).filter("node < node_b"), percent).select("a", "b")
+
+
 def candidates_by_prefix(shared: DataFrame, family_rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs that are not yet linked and share as many prefix shingles as they must.
 
@@ -360,12 +385,13 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     )
     followers = written(compared(followed, sets, docs, width, min(percent, FAMILY_PERCENT)), "followers")
     links = followers.filter(enough(F.col("inside"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
-    family_rows = written(
-        followers.toDF("node", "family", "n", "leader_n", "inside", "outside", "missing")
-        .join(connected_components(links), "node", "left")
-        .withColumn("component", F.coalesce("component", "node")),
-        "families",
-    )
+    members = followers.toDF("node", "family", "n", "leader_n", "inside", "outside", "missing")
+    for more_rounds in reversed(range(1 + FAMILY_ROUNDS)):
+        known = members.join(connected_components(links), "node", "left")
+        family_rows = written(known.withColumn("component", F.coalesce("component", "node")), "families")
+        if more_rounds:
+            closest = closest_members(family_rows, percent)
+            links = links.union(written(compared(closest, sets, docs, width, percent).select("a", "b"), "links"))
     candidates = candidates_by_prefix(shared, family_rows, sets, percent).union(candidates_within_families(family_rows, percent))
     rest = compared(candidates.distinct(), sets, docs, width, percent).select("a", "b")
     nodes = connected_components(links.union(written(rest, "links")))

@@ -29,7 +29,7 @@ SEQUENCE_TOKENS = 2048
 WINDOW_TOKENS = 2_000_000
 QUADRATIC = 1 / 2048  # a document as long as a sequence costs as much by attention as by its tokens
 ID_BYTES = 4
-BATCH_BYTES = 4_000_000
+BATCH_BYTES = 2_000_000
 
 
 PLAIN_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
@@ -69,7 +69,7 @@ def word_token_ids(tokenizer_name: str) -> WordIds:
         encoded = iter(tokenizer.encode_batch_fast(others, add_special_tokens=False))
         return [array("I", next(encoded).ids).tobytes() if x is None else x for x in found]
 
-    return WordIds(ids, most=300_000)
+    return WordIds(ids, most=200_000)
 
 
 def token_ids(texts: pa.StringArray, word_ids: WordIds) -> list[bytes]:
