@@ -263,6 +263,29 @@ def family_shingles(family_rows: DataFrame) -> DataFrame:
     return rows.join(several, ["family", "shingle"], "left_semi")
 
 
+def better_leaders(members: DataFrame) -> DataFrame:
+    """``a, b``: all members of a family, and the leader that it should have had.
+
+    A leader may itself be an edited copy.  Then most members share shingles that it lacks, and the one with the fewest
+    other such shingles is closest to their original.  Families whose leader lacks nothing common are left out.
+    """
+    rows = members.select("family", "node", "inside", F.explode("outside").alias("shingle"))
+    shares = rows.groupBy("family", "shingle").agg(F.count("*").alias("n_having"))
+    sizes = members.groupBy("family").agg(F.count("*").alias("size")).filter("size > 2")
+    elected = (
+        rows.join(shares, ["family", "shingle"])
+        .groupBy("family", "node", "inside")
+        .agg(F.avg("n_having").alias("having"))
+        .groupBy("family")
+        .agg(F.max(F.struct("having", "inside", "node")).alias("best"))
+        .join(sizes, "family")
+        .filter("2 * best.having > size")
+        .select("family", F.col("best.node").alias("b"))
+    )
+    everyone = members.select("family", F.col("node").alias("a")).union(elected.select("family", "family"))
+    return everyone.join(elected, "family").filter("a <> b").groupBy("a").agg(F.max("b").alias("b"))
+
+
 MEMBER = ("node", "n", "component", "inside", "missing")
 
 
@@ -383,9 +406,13 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         .agg(F.max(F.struct("count", "leader"))["leader"].alias("leader"))
         .select(F.col("node").alias("a"), F.col("leader").alias("b"))
     )
-    followers = written(compared(followed, sets, docs, width, min(percent, FAMILY_PERCENT)), "followers")
-    links = followers.filter(enough(F.col("inside"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
-    members = followers.toDF("node", "family", "n", "leader_n", "inside", "outside", "missing")
+    names = ["node", "family", "n", "leader_n", "inside", "outside", "missing"]
+    near = min(percent, FAMILY_PERCENT)
+    first = written(compared(followed, sets, docs, width, near), "followers").toDF(*names)
+    second = written(compared(better_leaders(first), sets, docs, width, near), "followers").toDF(*names)
+    similar = first.union(second).filter(enough(F.col("inside"), F.col("n"), F.col("leader_n"), percent))
+    links = similar.select(F.col("node").alias("a"), F.col("family").alias("b"))
+    members = second.union(first.join(second, "node", "left_anti"))
     for more_rounds in reversed(range(1 + FAMILY_ROUNDS)):
         known = members.join(connected_components(links), "node", "left")
         family_rows = written(known.withColumn("component", F.coalesce("component", "node")), "families")
