@@ -44,7 +44,7 @@ def exact_duplicates(docs: DataFrame, content_hash: Callable[[Column], Column] =
         .groupBy(content_hash(F.col("plain")).alias("content_hash"), "plain")
         .agg(
             F.count("*").alias("group_size"),
-            F.max(F.struct("length", (-F.col("doc_id")).alias("order"), "doc_id")).alias("keep"),
+            F.min(F.struct((-F.col("length")).alias("shorter"), F.col("doc_id").isNull().alias("no_id"), "doc_id", "length")).alias("keep"),
         )
         .select(
             "content_hash",

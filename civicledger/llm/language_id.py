@@ -19,6 +19,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from civicledger.llm.words import slices_by_bytes
 
+LETTER = regex.compile(r"\p{L}")
 NOT_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")
 PROFILE_SIZE = 400
 SAMPLE_DOCS = 4000
@@ -31,9 +32,10 @@ def letter_grams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct n-grams of one to three characters within words, and how often each occurs.
 
     An n-gram is a number: 21 bits for each character.  Words are lower-cased
-    runs of letters with a space on both sides; n-grams of spaces alone are left out.
+    runs of letters and their marks with a space on both sides; n-grams of spaces alone are left out.
+    A text without letters has none.
     """
-    words = NOT_LETTERS.sub(" ", text.lower()).strip() if text else ""
+    words = NOT_LETTERS.sub(" ", text.lower()).strip() if text and LETTER.search(text) else ""
     if not words:
         return np.empty(0, np.int64), np.empty(0, np.int64)
     c = np.frombuffer(f" {words} ".encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)

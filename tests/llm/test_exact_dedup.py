@@ -50,6 +50,12 @@ def test_one_whole_row_stays_of_each_group(spark):
     assert {r.doc_id for r in rows} == {e[1] for e in expected()}
 
 
+def test_ids_may_be_text(spark):
+    docs = spark.createDataFrame([("b", "same"), ("a", "same"), (None, "same"), ("c", "sa me")], "doc_id string, text string")
+    assert {r.keep_id for r in exact_duplicates(docs).collect()} == {"c"}
+    assert [r.doc_id for r in drop_exact_duplicates(docs.filter("doc_id is null or doc_id <> 'c'")).collect()] == ["a"]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert exact_duplicates(docs).count() == 0

@@ -34,6 +34,10 @@ def test_texts_without_letters_and_odd_rows(spark):
         assert r.lang_pred == {1: UNKNOWN, 2: UNKNOWN, None: "de", 3: "en"}[r.doc_id] and 0 <= r.score <= 1
 
 
+def test_marks_alone_are_no_letters():
+    assert Profiles({"aa": most_frequent(*letter_grams("a\u0301b")).tolist()}).predict("\u0301 12 \u0302") == (UNKNOWN, 0.0)
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert learn_profiles(empty) == {}
