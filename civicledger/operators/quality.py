@@ -244,63 +244,81 @@ def dq_staging_keeps_snapshots(raw_project: DataFrame, projects: DataFrame) -> D
     return seen.join(projects.select(*_SNAP), _SNAP, "left_anti")
 
 
-# Which column of a table refers to which table.
-REFERENCES = (
-    *[
-        (table, "project_snapshot_key", "fct_project_snapshot")
-        for table in (
-            "bridge_project_participant",
-            "bridge_project_photo_indicator",
-            "bridge_project_ppa",
-            "bridge_project_restriction_area",
-            "fct_commitment",
-            "fct_contract",
-            "fct_feasibility_study",
-            "fct_physical_execution",
-            "fct_status_event",
-        )
-    ],
-    ("bridge_project_ppa", "ppa_key", "dim_ppa"),
-    ("bridge_project_restriction_area", "restriction_area_key", "dim_restriction_area"),
-    ("fct_contract", "supplier_key", "dim_supplier"),
-)
-# Conditions that every row of a table meets (or leaves unknown).
-ROW_RULES = (
-    ("fct_physical_execution", "source_record_count >= 1"),
-    ("fct_physical_execution", "percentage between 0 and 100"),
-    ("project_coverage_current", "display_record_count <= source_record_count"),
-    ("project_coverage_current", "has_data <=> (display_record_count > 0)"),
-)
-# Columns that together occur once.
-UNIQUE_ROWS = (("project_status_history_current", ("ingestion_id", "project_id", "semantic_key")),)
-# Columns that name a row in a report, the first of these that a table has.
-NAMING_COLUMNS = ("source_record_hash", "position", "organization_key", "section_name")
+# What a value must meet wherever a modelled table has a column of that name.
+VALUE_RULES = {
+    "percentage": "between 0 and 100",
+    "latitude": "between -90 and 90",
+    "longitude": "between -180 and 180",
+    "record_count": ">= 1",
+    "source_record_count": ">= 1",
+    "source_count": ">= 1",
+}
+# Columns that name a row in a report, as far as a table has them.
+NAMING_COLUMNS = ("ingestion_id", "project_id", "role", "position", "source_record_hash", "organization_key", "funding_source_name")
+
+
+def modelled_tables(w) -> dict[str, DataFrame]:
+    """All facts, bridges and dimensions of a warehouse, by name."""
+    return {name: getattr(w, name) for name in dir(w) if name.startswith(("fct_", "bridge_", "dim_"))}
 
 
 def _row_name(df: DataFrame) -> Column:
-    own = next(c for c in NAMING_COLUMNS if c in df.columns)
-    columns = [c for c in ("ingestion_id", "project_id", "role", own) if c in df.columns]
-    return F.concat_ws(":", *[F.col(c).cast("string") for c in columns]).alias("record_key")
+    return F.concat_ws(":", *[F.col(c).cast("string") for c in NAMING_COLUMNS if c in df.columns]).alias("record_key")
 
 
-def dq_integrity_suite(w) -> DataFrame:
-    """Rows of the modelled tables that break a declared reference, row rule or uniqueness.
+def missing_targets(tables: dict[str, DataFrame]) -> list[DataFrame]:
+    """Rows that refer to a project snapshot or to a dimension row that does not exist.
 
-    Returns ``failure_type`` (the declaration that fails) and ``record_key``.
+    The references follow from the columns: a table with a load and a project refers to that project's snapshot, and one
+    with a column named like the key of a dimension (its first column) refers to that dimension.  A null key refers to nothing.
     """
+    keys = {df.columns[0]: name for name, df in tables.items() if name.startswith("dim_")}
     broken = []
-    for table, column, target in REFERENCES:
-        df, known = getattr(w, table), getattr(w, target).select(column).distinct()
-        name = F.lit(f"{table}.{column} not in {target}").alias("failure_type")
-        broken.append(df.join(known, column, "left_anti").select(name, _row_name(df)))
-    for table, rule in ROW_RULES:
-        df = getattr(w, table)
-        broken.append(df.filter(f"not ({rule})").select(F.lit(f"{table}: {rule}").alias("failure_type"), _row_name(df)))
-    for table, columns in UNIQUE_ROWS:
-        repeated = getattr(w, table).groupBy(*columns).count().filter("count > 1")
-        name = F.lit(f"{table}: repeated {', '.join(columns)}").alias("failure_type")
-        broken.append(repeated.select(name, F.concat_ws(":", *columns).alias("record_key")))
-    return _union(broken)
+    for name, df in tables.items():
+        references = [([c], keys[c]) for c in df.columns if c in keys and not name.startswith("dim_")]
+        if set(_SNAP) <= set(df.columns) and name != "fct_project_snapshot":
+            references.append((list(_SNAP), "fct_project_snapshot"))
+        for columns, target in references:
+            failure = F.lit(f"{name}.{columns[-1]} not in {target}").alias("failure_type")
+            rows = df.dropna(subset=columns)
+            broken.append(rows.join(tables[target].select(*columns).distinct(), columns, "left_anti").select(failure, _row_name(df)))
+    return broken
+
+
+def values_out_of_range(tables: dict[str, DataFrame]) -> list[DataFrame]:
+    """Rows that break a value rule, each table read once for all of its rules."""
+    broken = []
+    for name, df in tables.items():
+        rules = [f"{column} {rule}" for column, rule in VALUE_RULES.items() if column in df.columns]
+        if rules:
+            failures = F.array_compact(F.array(*[F.when(~F.expr(rule), f"{name}: {rule}") for rule in rules]))
+            broken.append(df.select(F.explode(failures).alias("failure_type"), _row_name(df)))
+    return broken
+
+
+def inconsistent_coverage(coverage: DataFrame) -> DataFrame:
+    """Sections that show more records than arrived, or whose flag disagrees with what they show."""
+    shown, arrived = F.col("display_record_count"), F.col("source_record_count")
+    wrong = (shown > arrived) | ~F.col("has_data").eqNullSafe(shown > 0)
+    name = F.concat_ws(":", "ingestion_id", "project_id", "section_name").alias("record_key")
+    return coverage.filter(wrong).select(F.lit("coverage disagrees with its records").alias("failure_type"), name)
+
+
+def repeated_events(history: DataFrame) -> DataFrame:
+    """Semantic status events that a project lists more than once."""
+    event = ["ingestion_id", "project_id", "semantic_key"]
+    repeated = history.groupBy(*event).count().filter("count > 1")
+    return repeated.select(F.lit("repeated status event").alias("failure_type"), F.concat_ws(":", *event).alias("record_key"))
+
+
+def dq_integrity_suite(w) -> DataFrame:
+    """Rows of the modelled tables that refer to nothing, hold impossible values or contradict each other.
+
+    Returns ``failure_type`` (what is wrong, and where) and ``record_key``.
+    """
+    tables = modelled_tables(w)
+    views = [inconsistent_coverage(w.project_coverage_current), repeated_events(w.project_status_history_current)]
+    return _union(missing_targets(tables) + values_out_of_range(tables) + views)
 
 
 # Published current relations checked by dq_views_use_current.

@@ -10,7 +10,8 @@ parent).  Operations check those facts before any plan is built:
 * ``sum`` refuses a repeated measure;
 * ``join`` of two relations requires the right side to be at the grain of
   the join keys (pre-aggregate it first with ``aggregate``); otherwise the
-  left side's measures become repeated in the result.
+  left side's measures become repeated in the result, as the right side's do
+  where the left side is finer than the keys.
 
 It replaces free-form SQL checking with rules on relation metadata; the
 queries themselves remain ordinary DataFrame plans.
@@ -63,7 +64,7 @@ class Relation:
         return Relation(name or f"{self.name}_by_{'_'.join(by)}", df, tuple(by), frozenset(new), frozenset(), frozenset(self.keys & set(by)))
 
     def join(self, other: "Relation", on: list[str], how: str = "inner") -> "Relation":
-        """Join; a right side finer than ``on`` fans out and marks this side's measures repeated."""
+        """Join; measures of either side repeat, and can't be summed any more, where the other side is finer than ``on``."""
         fans_out = not set(other.grain) <= set(on)
         df = self.df.join(other.df, on, how)
         repeated = set(self.repeated) | set(other.repeated)
@@ -73,6 +74,8 @@ class Relation:
             grain = tuple(dict.fromkeys(self.grain + other.grain))
         else:
             grain = self.grain
+        if not set(self.grain) <= set(on):
+            repeated |= set(other.measures)
         return Relation(f"{self.name}*{other.name}", df, grain, frozenset(measures - repeated), frozenset(repeated), self.keys | other.keys)
 
     def semi(self, other: "Relation", on: list[str]) -> "Relation":

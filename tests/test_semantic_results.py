@@ -34,6 +34,14 @@ def test_parent_measure_after_fan_out_is_refused(spark):
         market.count_distinct("organization_name")
 
 
+def test_parent_measure_joined_to_its_children_is_refused(spark):
+    market, contracts = relations(spark)
+    joined = contracts.join(market, ["project_id"])
+    with pytest.raises(GrainError):
+        joined.sum("planned_investment_amount")
+    assert joined.df.agg(joined.sum("global_value")).first()[0] == 35
+
+
 def test_preaggregated_child_keeps_parent_measures(spark):
     market, contracts = relations(spark)
     per_project = contracts.aggregate(["project_id"], F.max("global_value").alias("max_contract"))
