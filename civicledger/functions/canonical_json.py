@@ -11,6 +11,7 @@ items of one page envelope at a time, inside Spark tasks.
 from __future__ import annotations
 
 import json
+import re
 import sys
 
 import pandas as pd
@@ -98,3 +99,21 @@ def envelope_items(body: Column) -> Column:
 def canonical_json(text: Column) -> Column:
     """Canonical JSON of a JSON text (numbers as written), null when it does not parse."""
     return _text_udf(text)
+
+
+def text_at(payload: str, path: str) -> str | None:
+    """Text of the value at a path like ``$.pins[0].latitude``: strings as they are, all else as canonical JSON."""
+    value = canonical_loads(payload)
+    for name, place in re.findall(r"\.(\w+)|\[(\d+)\]", path):
+        value = value[name] if name else value[int(place)]
+    return value if isinstance(value, str) else canonical_dumps(value)
+
+
+@F.pandas_udf(T.StringType())
+def _text_at_udf(payloads: pd.Series, paths: pd.Series) -> pd.Series:
+    return pd.Series(map(text_at, payloads, paths), dtype=object)
+
+
+def value_as_written(payload: Column, path: Column) -> Column:
+    """Text of the value at ``path`` with numbers as the source wrote them; the value must be there."""
+    return _text_at_udf(payload, path)

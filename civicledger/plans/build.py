@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from civicledger.operators import quality
@@ -103,6 +103,22 @@ def _write(df: DataFrame, path: str, replace_all: bool = False) -> None:
     writer.parquet(path)
 
 
+def _write_loads(spark: SparkSession, df: DataFrame, path: str, loads: tuple[str, ...]) -> None:
+    """Replace what the table holds of ``loads``, also of those that have no rows any more.
+
+    Dynamic overwrite replaces only partitions that get rows.  The write itself reports which loads did; what is left
+    of the others is overwritten with an empty partition.
+    """
+    seen = Observation()
+    _write(df.observe(seen, F.collect_set("ingestion_id").alias("loads")), path)
+    gone = set(loads) - set(seen.get.get("loads") or ())
+    if gone:
+        stored = spark.read.schema(df.schema).parquet(path).filter(F.col("ingestion_id").isin(*gone))
+        for row in stored.select("ingestion_id").distinct().collect():
+            empty = spark.createDataFrame([], df.schema).drop("ingestion_id")
+            empty.write.mode("overwrite").parquet(f"{path}/ingestion_id={row.ingestion_id}")
+
+
 def _write_table(
     spark: SparkSession, source: Warehouse, table: str, out_dir: str, replace_all: bool = False
 ) -> DataFrame:
@@ -110,10 +126,13 @@ def _write_table(
     if table in TABLE_DDL:
         df = enforce(df, table)
     path = f"{out_dir}/{table}"
-    _write(df, path, replace_all)
+    loads = source.raw.loads
+    if loads is not None and not replace_all and "ingestion_id" in df.columns:
+        _write_loads(spark, df, path, loads)
+    else:
+        _write(df, path, replace_all)
     # Read with the plan's schema: an empty table leaves no data file to infer it from.
     written = spark.read.schema(df.schema).parquet(path).select(*df.columns)
-    loads = source.raw.loads
     if loads is not None and "ingestion_id" in df.columns:
         # In an incremental build later layers see only the loads being rebuilt.
         written = written.filter(F.col("ingestion_id").isin(*loads))
@@ -151,10 +170,9 @@ def materialize_warehouse(
 ) -> tuple[str, Warehouse]:
     """Write Silver then Gold under ``out_dir``; return it and a warehouse reading the written tables.
 
-    With ``loads``, only those loads are read and their partitions replaced;
-    partitions of other loads already under ``out_dir`` stay as they are.  A load
-    that has lost all its rows in some table keeps its old ones there; only a full
-    build, which replaces whole tables, removes those.
+    With ``loads``, only those loads are read and their partitions replaced, also
+    where a load has no rows in a table any more; partitions of other loads
+    already under ``out_dir`` stay as they are.
     """
     out_dir = out_dir or new_output_dir(spark, "warehouse")
     wh = Warehouse(RawInputs(spark, raw_dir, tuple(loads) if loads is not None else None))
@@ -168,7 +186,7 @@ def materialize_warehouse(
     if loads is not None:
         # Serve every load from the written tables, not only the rebuilt ones.
         wh = Warehouse.open(spark, raw_dir).with_tables(
-            {t: spark.read.parquet(f"{out_dir}/{t}").select(*getattr(wh, t).columns) for layer in LAYERS for t in layer}
+            {t: spark.read.schema(getattr(wh, t).schema).parquet(f"{out_dir}/{t}") for layer in LAYERS for t in layer}
         )
     for layer in CURRENT_LAYERS:
         _write_layer(spark, wh, layer, out_dir, parallelism, replace_all=True)
@@ -212,9 +230,17 @@ def build_warehouse(
     spark: SparkSession, raw_dir: str, out_dir: str | None = None, loads: list[str] | None = None
 ) -> BuildResult:
     """Write all Silver and Gold tables (of every load, or of ``loads``) under ``out_dir`` and check them."""
-    out_dir, wh = materialize_warehouse(spark, raw_dir, out_dir, loads=loads)
+    return finish_build(*materialize_warehouse(spark, raw_dir, out_dir, loads=loads))
+
+
+def finish_build(out_dir: str, wh: Warehouse) -> BuildResult:
+    """Check the written tables, store what the checks found beside them and publish the current views."""
+    failures = quality_failures(wh)
+    path = f"{out_dir}/quality_failures"
+    failures.write.mode("overwrite").parquet(path)
     publish_current_views(wh)
-    return BuildResult(out_dir=out_dir, row_counts=row_counts(wh), quality_failures=quality_failures(wh), warehouse=wh)
+    stored = wh.spark.read.schema(failures.schema).parquet(path)
+    return BuildResult(out_dir=out_dir, row_counts=row_counts(wh), quality_failures=stored, warehouse=wh)
 
 
 def quality_failures(w: Warehouse) -> DataFrame:

@@ -13,8 +13,7 @@ from civicledger.operators import audit, landing, quality, questions, results
 from civicledger.operators import dashboard as dash
 from civicledger.operators import metrics
 from civicledger.operators.dashboard import DashboardFilters
-from civicledger.plans.build import row_counts
-from civicledger.plans.shared import landed_loads, shared_landing, shared_warehouse
+from civicledger.plans.shared import landed_loads, shared_build, shared_landing, shared_warehouse
 from civicledger.plans.warehouse import Warehouse
 from civicledger.sources import RAW_TABLES, RawInputs
 
@@ -480,8 +479,8 @@ def run_status_rules(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # Whole transform job ----------------------------------------------------------
 def warehouse_build(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Rows per (table, load) of every written Silver and Gold table (building them when needed)."""
-    return row_counts(_wh(spark, raw_dir))
+    """Build, check and publish the warehouse; rows per (table, load) of every written Silver and Gold table."""
+    return shared_build(spark, raw_dir).row_counts
 
 
 # Comparisons between loads and of money --------------------------------------
@@ -500,6 +499,21 @@ def resource_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _wh(spark, raw_dir).resource_changes
 
 
+def organization_profile_current(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each organisation once across all its roles in current works, whether named by tax id or by name alone."""
+    return _wh(spark, raw_dir).organization_profile_current
+
+
+def source_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Paths and types of values in all landed records per load, so that changes of the source's fields show."""
+    return Warehouse.open(spark, raw_dir).source_profile
+
+
+def unreadable_values(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Amounts, dates, numbers and coordinates that the source filled in but typing turned into null."""
+    return _wh(spark, raw_dir).unreadable_values
+
+
 def financial_comparison(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Planned, contracted, committed, settled and paid money by organisation, status, year and municipality."""
     return _wh(spark, raw_dir).financial_comparison

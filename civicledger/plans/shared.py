@@ -19,7 +19,7 @@ from itertools import count
 
 from pyspark.sql import SparkSession
 
-from civicledger.plans.build import materialize_warehouse
+from civicledger.plans.build import BuildResult, finish_build, materialize_warehouse
 from civicledger.plans.landing_job import LandedLoads, land_load
 from civicledger.plans.warehouse import Warehouse
 from civicledger.session import work_dir
@@ -27,7 +27,8 @@ from civicledger.sources import RawInputs
 from civicledger.streaming.inbox import INBOX_FILE, InboxLanding, land_inbox_stream
 
 _LOCK = threading.Lock()
-_WAREHOUSES: dict[tuple, Warehouse] = {}
+_WAREHOUSES: dict[tuple, tuple[str, Warehouse]] = {}
+_BUILDS: dict[tuple, BuildResult] = {}
 _LANDINGS: dict[tuple, InboxLanding] = {}
 
 
@@ -49,8 +50,18 @@ def shared_warehouse(spark: SparkSession, raw_dir: str) -> Warehouse:
     key = _key(spark, raw_dir)
     with _LOCK:
         if key not in _WAREHOUSES:
-            _WAREHOUSES[key] = materialize_warehouse(spark, raw_dir)[1]
-        return _WAREHOUSES[key]
+            _WAREHOUSES[key] = materialize_warehouse(spark, raw_dir)
+        return _WAREHOUSES[key][1]
+
+
+def shared_build(spark: SparkSession, raw_dir: str) -> BuildResult:
+    """The shared warehouse, checked and with its current views published."""
+    shared_warehouse(spark, raw_dir)
+    key = _key(spark, raw_dir)
+    with _LOCK:
+        if key not in _BUILDS:
+            _BUILDS[key] = finish_build(*_WAREHOUSES[key])
+        return _BUILDS[key]
 
 
 def lasting_folder(spark: SparkSession, label: str, inbox: str) -> str:

@@ -9,15 +9,15 @@ Catalyst can reuse common sub-plans.  Nothing here runs a Spark action;
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicledger.functions import normalize_text
-from civicledger.operators import comparison, gold, history, items, staging
+from civicledger.operators import comparison, gold, history, items, organizations, profiling, staging
 from civicledger.operators import current as cur
-from civicledger.sources import RawInputs
+from civicledger.sources import RAW_TABLES, RawInputs
 
 
 class Warehouse:
@@ -270,6 +270,32 @@ class Warehouse:
         tables = (self.stg_project, self.project_investment_items, self.stg_geometry, self.stg_contract, self.stg_commitment)
         return comparison.national_comparison(*[cur.of_current(rows, self.current_ingestion) for rows in tables])
 
+    @cached_property
+    def organization_profile_current(self) -> DataFrame:
+        return organizations.organization_profile(
+            self.project_participant_current, self.contract_current, self.market_overview_current
+        )
+
+    @cached_property
+    def unreadable_values(self) -> DataFrame:
+        cleaned_from = {
+            "raw_project": ("stg_project", "project_investment_items", "project_axis_items", "project_pins"),
+            "raw_geometry": ("stg_geometry",),
+            "raw_contract": ("stg_contract",),
+            "raw_commitment": ("stg_commitment",),
+            "raw_physical_execution": ("stg_physical_execution",),
+            "raw_status_history": ("stg_status_history",),
+        }
+        found = [
+            profiling.unreadable_values({name: getattr(self, name) for name in names}, self.raw[raw])
+            for raw, names in cleaned_from.items()
+        ]
+        return reduce(DataFrame.unionByName, found)
+
+    @cached_property
+    def source_profile(self) -> DataFrame:
+        return profiling.source_profile({name: self.raw[name] for name in RAW_TABLES})
+
     @cached_property
     def current_projects(self) -> DataFrame:
         return cur.of_current(self.fct_project_snapshot, self.current_ingestion)

@@ -137,6 +137,25 @@ def test_incremental_build_equals_full_build(spark, sf001):
     assert spark_rows(result.warehouse.market_overview_current) == spark_rows(full_build.warehouse.market_overview_current)
 
 
+def test_incremental_build_drops_a_load_that_lost_its_rows(spark, data_root, tmp_path):
+    small, out = os.path.join(data_root, "sf0.001"), str(tmp_path / "out")
+    before = {(r.table_name, r.ingestion_id): r.row_count for r in build_warehouse(spark, small, out).row_counts.collect()}
+    load = max(load for table, load in before if table == "stg_contract")
+    landed = tmp_path / "landed"
+    landed.mkdir()
+    for name in os.listdir(small):
+        if name != "raw_contract.parquet":
+            (landed / name).symlink_to(os.path.join(small, name))
+    contracts = spark.read.parquet(os.path.join(small, "raw_contract.parquet"))
+    contracts.filter(contracts.ingestion_id != load).write.parquet(str(landed / "raw_contract.parquet"))
+    result = build_warehouse(spark, str(landed), out, loads=[load])
+    after = {(r.table_name, r.ingestion_id): r.row_count for r in result.row_counts.collect()}
+    assert after == {key: n for key, n in before.items() if key not in (("stg_contract", load), ("fct_contract", load))}
+    # Checks of the build are stored beside the tables and its current views can be queried by name.
+    assert spark.read.parquet(f"{out}/quality_failures").count() == result.quality_failures.count()
+    assert spark.table("market_overview_current").count() == result.warehouse.market_overview_current.count()
+
+
 def test_loads_in_a_new_state_count_as_unbuilt(spark, tmp_path):
     from pyspark.sql import functions as F
 
