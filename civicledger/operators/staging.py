@@ -37,9 +37,21 @@ from civicledger.functions import (
 _RAW_COLUMNS = ("ingestion_id", "page_number", "record_index", "record_hash", "fetched_at")
 
 
-def parse_payload(raw: DataFrame) -> DataFrame:
-    """Keep the landing columns needed downstream and parse ``payload`` once as ``v``."""
-    return raw.select(*_RAW_COLUMNS, F.try_parse_json("payload").alias("v"))
+def parse_payload(raw: DataFrame, **written: str) -> DataFrame:
+    """Keep the landing columns needed downstream and parse ``payload`` once as ``v``.
+
+    Each further argument names a column for the text of a member as the source wrote it.
+    """
+    parsed = raw.select(*_RAW_COLUMNS, "payload", F.try_parse_json("payload").alias("v"))
+    texts = [_as_written(member).alias(name) for name, member in written.items()]
+    return parsed.select(*_RAW_COLUMNS, "v", *texts)
+
+
+def _as_written(member: str) -> Column:
+    """Member text that keeps 7 and 7.0 apart, which are equal in ``v``; landed payloads have no blanks around values."""
+    number = F.regexp_extract("payload", rf'[{{,]"{member}":(-?[0-9][0-9.eE+-]*)', 1)
+    text = json_text(F.col("v"), member)
+    return F.when(json_integer_text(F.col("v"), member).isNull() & text.isNotNull() & (number != ""), number).otherwise(text)
 
 
 def keep_latest(df: DataFrame, partition: list[Column], order: list[Column]) -> DataFrame:
@@ -312,11 +324,8 @@ def stg_physical_execution(raw_execution: DataFrame) -> DataFrame:
     never gathers its copies in one task.
     """
     v = F.col("v")
-    parsed = parse_payload(raw_execution).select(
-        "*",
-        json_text(v, "id_projeto_investimento").alias("_k_project"),
-        F.coalesce(json_text(v, "id_execucao_fisica"), F.col("record_hash")).alias("_k_execution"),
-    )
+    parsed = parse_payload(raw_execution, _k_project="id_projeto_investimento", _k_execution="id_execucao_fisica")
+    parsed = parsed.withColumn("_k_execution", F.coalesce("_k_execution", "record_hash"))
     key = ["ingestion_id", "_k_project", "_k_execution"]
     counts = parsed.groupBy(*key).agg(F.count(F.lit(1)).alias("source_record_count"))
     counts = counts.select(*[F.col(k).alias(f"_c{k}") for k in key], "source_record_count")
@@ -338,14 +347,13 @@ def stg_physical_execution(raw_execution: DataFrame) -> DataFrame:
 
 def source_identity(raw: DataFrame, id_member: str) -> DataFrame:
     """``ingestion_id, source_record_hash`` of every landed record with the untrimmed texts that identify it."""
-    v = F.col("v")
     return (
-        parse_payload(raw)
+        parse_payload(raw, project_text="id_projeto_investimento", id_text=id_member)
         .select(
             "ingestion_id",
             F.col("record_hash").alias("source_record_hash"),
-            json_text(v, "id_projeto_investimento").alias("project_text"),
-            F.coalesce(json_text(v, id_member), F.col("record_hash")).alias("id_text"),
+            "project_text",
+            F.coalesce("id_text", "record_hash").alias("id_text"),
         )
         .distinct()
     )
@@ -353,15 +361,11 @@ def source_identity(raw: DataFrame, id_member: str) -> DataFrame:
 
 def stg_status_history(raw_status: DataFrame) -> DataFrame:
     """One row per (load, raw project text, raw event id); equal content under other ids stays apart."""
-    parsed = parse_payload(raw_status)
+    parsed = parse_payload(raw_status, project_text="id_projeto_investimento", id_text="id_historico_situacao_investimento")
     v = F.col("v")
     kept = keep_latest(
         parsed,
-        [
-            F.col("ingestion_id"),
-            json_text(v, "id_projeto_investimento"),
-            F.coalesce(json_text(v, "id_historico_situacao_investimento"), F.col("record_hash")),
-        ],
+        [F.col("ingestion_id"), F.col("project_text"), F.coalesce("id_text", "record_hash")],
         _latest_by_hash(),
     )
     return kept.select(

@@ -97,6 +97,15 @@ def test_current_is_latest_reports_incomplete_newer_load(spark, sf001):
     assert [r["ingestion_id"] for r in rows] == expected
 
 
+def test_ids_are_told_apart_as_written(spark):
+    ids = (7, 7.0, "7", 7, "x")
+    executions = [("a", 1, i, {"id_projeto_investimento": "p", "id_execucao_fisica": n}, i) for i, n in enumerate(ids)]
+    rows = staging.stg_physical_execution(raw_rows(spark, executions)).collect()
+    assert sorted(r.source_record_count for r in rows) == [1, 1, 3]
+    events = [("a", 1, i, {"id_projeto_investimento": "p", "id_historico_situacao_investimento": n}, i) for i, n in enumerate(ids)]
+    assert staging.stg_status_history(raw_rows(spark, events)).count() == 3
+
+
 def test_quality_checks_pass_on_odd_data(spark, data_root):
     odd = os.path.join(data_root, "odd")
     for name in ("dq_scope", "dq_snapshot_relationships", "dq_staging_keeps_snapshots", "dq_metadata_reconcile"):
