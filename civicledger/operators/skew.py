@@ -7,6 +7,10 @@ large-side row gets a salt in ``0..salts-1`` from a hash of a column that is
 unique per row (deterministic, so a retried task sees the same salt), and the
 small side — one row per key — is repeated once per salt.  The small side
 grows by the salt factor only, never with the data.
+
+The repeated side is always shuffled.  Spark estimates its size without the
+repetition, so it would broadcast, through the driver's memory, a table many
+times as large as its limit for broadcasts.
 """
 
 from __future__ import annotations
@@ -25,4 +29,4 @@ def salted_join(
         raise ValueError("salted joins keep every large-side row once: use inner or left")
     salted_large = large.withColumn("_salt", F.pmod(F.xxhash64(F.col(spread_by)), F.lit(salts)))
     salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint"))))
-    return salted_large.join(salted_small, [*on, "_salt"], how).drop("_salt")
+    return salted_large.join(salted_small.hint("merge"), [*on, "_salt"], how).drop("_salt")

@@ -88,3 +88,13 @@ def test_salted_join_equals_plain_join_with_a_hot_key(spark):
     plain = sorted(tuple(r) for r in large.join(small, ["ingestion_id", "project_id"]).select(*cols).collect())
     salted = sorted(tuple(r) for r in salted_join(large, small, ["ingestion_id", "project_id"], "source_record_hash", 7).select(*cols).collect())
     assert salted == plain and len(plain) == 202
+
+
+def test_salted_join_does_not_broadcast_the_repeated_side(spark):
+    from civicledger.operators.skew import salted_join
+
+    small = spark.range(100).withColumnRenamed("id", "project_id")
+    large = spark.range(1000).selectExpr("id % 100 as project_id", "cast(id as string) as source_record_hash")
+    joined = salted_join(large, small, ["project_id"], "source_record_hash")
+    assert "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == 1000
