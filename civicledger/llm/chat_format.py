@@ -1,10 +1,9 @@
 """Chat formatting with one training example for each assistant turn.
 
 Every assistant turn becomes an example of its own: all turns before it are its
-context, and only its text is trainable.  An example holds the part of the
-context that the example before it lacks, so all examples together are as long
-as the conversation, however many turns it has; ``with_contexts`` writes whole
-contexts out where they are wanted.
+context, and only its text is trainable.  Together the examples grow with the
+square of a conversation's turns, so they are made inside the task that holds
+the conversation and are not shuffled.
 
 Turns are marked ``<|role|>`` and ``<|end|>``.  Control strings inside a text,
 ours and those of common chat templates, get a backslash after their first
@@ -15,7 +14,7 @@ taken for a mark.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TURN_END = "<|end|>\n"
@@ -49,57 +48,78 @@ def unescape_role(role: Column) -> Column:
 
 
 def training_examples(turns: DataFrame) -> DataFrame:
-    """One row per assistant turn: ``conv_id, example, added, target``.
+    """One row per assistant turn: ``conv_id, example, context, target, is_last``.
 
     ``turns`` has ``conv_id, turn, role, text``.  Turns go by number (null
     first), then role and text; repeated rows stay repeated.  Null text or role
     counts as empty; a null ``conv_id`` is a conversation of its own.
 
-    ``target`` is the reply, the only trainable text.  ``added`` is the context
-    since the reply before it, up to the mark that opens this one.  Examples
-    count from 0 in each conversation.  Turns after the last reply follow as one
-    more row without a target.
+    ``context`` holds all turns before the reply, up to the mark that opens it;
+    ``target`` is the reply, the only trainable text.  Examples count from 0 in
+    each conversation.  Where turns follow the last reply, one more row without
+    a target holds the whole conversation.
     """
     role = F.coalesce("role", F.lit(""))
-    marked = turns.select(
-        "conv_id",
-        "turn",
-        role.alias("role"),
-        escape(F.coalesce("text", F.lit(""))).alias("text"),
-    )
-    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    is_reply = F.col("role") == "assistant"
-    earlier_replies = F.sum(is_reply.cast("long")).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    mark = F.concat(F.lit("<|"), escape_role(F.col("role")), F.lit("|>\n"))
-    placed = marked.select(
-        "conv_id",
-        F.coalesce(earlier_replies, F.lit(0)).alias("example"),
-        F.row_number().over(order).alias("place"),
-        F.when(is_reply, mark).otherwise(F.concat(mark, "text", F.lit(TURN_END))).alias("context"),
-        F.when(is_reply, F.col("text")).alias("target"),
+    said = F.struct("turn", role.alias("role"), escape(F.coalesce("text", F.lit(""))).alias("text"))
+    conversations = turns.groupBy("conv_id").agg(F.array_sort(F.collect_list(said)).alias("said"))
+
+    def mark(turn: Column) -> Column:
+        return F.concat(F.lit("<|"), escape_role(turn["role"]), F.lit("|>\n"))
+
+    def placed(turn: Column, place: Column) -> Column:
+        is_reply = turn["role"] == "assistant"
+        return F.struct(
+            place.alias("before"),
+            F.when(is_reply, mark(turn)).otherwise(F.concat(mark(turn), turn["text"], F.lit(TURN_END))).alias("opening"),
+            F.when(is_reply, turn["text"]).alias("target"),
+        )
+
+    ends = F.filter(
+        F.transform("said", placed), lambda t: t["target"].isNotNull() | (t["before"] == F.size("said") - 1)
     )
-    contexts = F.array_sort(F.collect_list(F.struct("place", "context")))
-    return placed.groupBy("conv_id", "example").agg(
-        F.array_join(contexts["context"], "").alias("added"), F.max("target").alias("target")
+    rendered = F.transform("said", lambda t: F.concat(mark(t), t["text"], F.lit(TURN_END)))
+    return (
+        conversations.select("conv_id", rendered.alias("rendered"), ends.alias("ends"))
+        .select("conv_id", "rendered", F.size("ends").alias("n"), F.posexplode("ends").alias("example", "end"))
+        .select(
+            "conv_id",
+            F.col("example").cast("long").alias("example"),
+            F.concat(F.array_join(F.slice("rendered", 1, F.col("end.before")), ""), "end.opening").alias("context"),
+            F.col("end.target").alias("target"),
+            (F.col("example") == F.col("n") - 1).alias("is_last"),
+        )
     )
 
 
 def with_contexts(examples: DataFrame) -> DataFrame:
-    """``conv_id, example, context, target`` with all preceding turns in ``context``; grows with the square of the turns."""
-    earlier = Window.partitionBy("conv_id").orderBy("example").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.collect_list(F.concat("added", "target", F.lit(TURN_END))).over(earlier)
-    whole = examples.select("conv_id", "example", F.concat(F.array_join(before, ""), "added").alias("context"), "target")
-    return whole.filter(F.col("target").isNotNull())
+    """The examples to train on, those with a reply: ``conv_id, example, context, target``."""
+    return examples.filter(F.col("target").isNotNull()).select("conv_id", "example", "context", "target")
 
 
 def join_examples(examples: DataFrame) -> DataFrame:
-    """One row per conversation: ``conv_id, formatted, targets``, the whole formatted text and its replies in order."""
-    parts = F.array_sort(F.collect_list(F.struct("example", "added", "target")))
-    closed = F.transform("parts", lambda e: F.concat(e["added"], F.coalesce(F.concat(e["target"], F.lit(TURN_END)), F.lit(""))))
+    """One row per conversation: ``conv_id, formatted, targets, n_examples, example_chars``.
+
+    ``formatted`` is the whole formatted text, which the last example holds, and
+    ``targets`` are the replies of all examples in order.  ``example_chars``
+    counts the characters of all contexts and replies.
+    """
+    whole = F.concat("context", F.coalesce(F.concat("target", F.lit(TURN_END)), F.lit("")))
+    parts = examples.select(
+        "conv_id",
+        "example",
+        "target",
+        F.when(F.col("is_last"), whole).alias("formatted"),
+        (F.length("context") + F.coalesce(F.length("target"), F.lit(0))).alias("chars"),
+    )
     return (
-        examples.groupBy("conv_id")
-        .agg(parts.alias("parts"))
-        .select("conv_id", F.array_join(closed, "").alias("formatted"), F.array_compact(F.col("parts.target")).alias("targets"))
+        parts.groupBy("conv_id")
+        .agg(
+            F.max("formatted").alias("formatted"),
+            F.array_sort(F.collect_list(F.struct("example", "target"))).alias("parts"),
+            F.count("target").alias("n_examples"),
+            F.sum("chars").alias("example_chars"),
+        )
+        .select("conv_id", "formatted", F.array_compact(F.col("parts.target")).alias("targets"), "n_examples", "example_chars")
     )
 
 
@@ -123,6 +143,8 @@ def round_trip_digests(examples: DataFrame) -> DataFrame:
         read_turns(F.col("formatted")).alias("turns"),
         F.array_join(F.transform("targets", unescape), "").alias("loss"),
         F.length("formatted").alias("n"),
+        "n_examples",
+        "example_chars",
     )
     canonical = F.concat_ws("", F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))))
     return read.select(
@@ -132,4 +154,6 @@ def round_trip_digests(examples: DataFrame) -> DataFrame:
         F.length("loss").cast("long").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"),
         F.col("n").cast("long").alias("formatted_chars"),
+        "n_examples",
+        "example_chars",
     )

@@ -69,6 +69,21 @@ def test_each_reply_is_a_row_with_all_earlier_turns(examples):
     assert second.target.startswith("second") and "be brief" in second.context
 
 
+def test_an_example_row_holds_its_whole_context(examples):
+    rows = {r.example: r for r in examples.filter("conv_id = 1").collect()}
+    assert sorted(rows) == [0, 1, 2]
+    assert rows[1].context.startswith(rows[0].context + rows[0].target + "<|end|>\n")
+    assert rows[2].target is None and rows[2].context.startswith(rows[1].context + rows[1].target + "<|end|>\n")
+    read = next(r for r in round_trip_digests(examples).collect() if r.conv_id == 1)
+    assert read.n_examples == 2
+    assert read.example_chars == sum(len(r.context) + len(r.target or "") for r in rows.values())
+
+
+def test_examples_are_not_shuffled(examples):
+    plan = round_trip_digests(examples)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "conv_id long, turn int, role string, text string")
     assert round_trip_digests(training_examples(empty)).count() == 0
