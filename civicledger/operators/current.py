@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicledger.functions import MISSING, hash_key, sentinel
+from civicledger.operators.skew import shuffled
 from civicledger.sources import EXPECTED_RESOURCES
 
 IN_EXECUTION = "Em execução"
@@ -83,7 +84,7 @@ def market_overview_current(
     totals = project_investment_totals(of_current(investments, current))
     axis = (
         of_current(axis_items, current)
-        .join(projects.select(*key), key, "left_semi")
+        .join(shuffled(projects.select(*key)), key, "left_semi")
         .groupBy(*key)
         .agg(
             _joined_distinct(F.col("axis_name")).alias("axis_name"),
@@ -100,9 +101,9 @@ def market_overview_current(
         )
     )
     return (
-        projects.join(totals, key, "left")
-        .join(axis, key, "left")
-        .join(places, key, "left")
+        projects.join(shuffled(totals), key, "left")
+        .join(shuffled(axis), key, "left")
+        .join(shuffled(places), key, "left")
         .select(
             "project_id",
             "project_name",
@@ -200,7 +201,7 @@ def project_location_current(
     )
     pin = (
         of_current(pins, current)
-        .join(projects, key, "left_semi")
+        .join(shuffled(projects), key, "left_semi")
         .select(
             "ingestion_id",
             "project_id",
@@ -215,7 +216,7 @@ def project_location_current(
         )
     )
     amounts = market.select("ingestion_id", "project_id", "planned_investment_amount")
-    return geo.unionByName(pin).join(amounts, key, "left").select(
+    return geo.unionByName(pin).join(shuffled(amounts), key, "left").select(
         "project_id",
         "row_type",
         "geometry_id",
@@ -323,7 +324,7 @@ def project_coverage_current(
         .unionByName(
             counts(events, "status_history", rows, F.lit(0).cast("bigint")).drop("display_record_count")
             .join(
-                history.groupBy("ingestion_id", "project_id").agg(rows.alias("display_record_count")),
+                shuffled(history.groupBy("ingestion_id", "project_id").agg(rows.alias("display_record_count"))),
                 key,
                 "full_outer",
             )
@@ -342,7 +343,7 @@ def project_coverage_current(
         F.explode(F.array(*[F.lit(s) for s in COVERAGE_SECTIONS])).alias("section_name"),
     )
     zero = F.lit(0).cast("bigint")
-    joined = projects.join(per_section, [*key, "section_name"], "left")
+    joined = projects.join(shuffled(per_section), [*key, "section_name"], "left")
     display = F.coalesce("display_record_count", zero)
     return joined.select(
         "project_id",

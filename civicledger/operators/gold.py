@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicledger.functions import MISSING, clean_text, hash_key, organization_key, sentinel
-from civicledger.operators.skew import salted_join
+from civicledger.operators.skew import salted_join, shuffled
 
 # Scope of the published warehouse (compared exactly: case and Unicode form matter).
 SCOPE_UF = "CE"
@@ -86,7 +86,7 @@ def _salted_to_spine(children: DataFrame, spine: DataFrame) -> DataFrame:
 def fct_planned_investment(items: DataFrame, spine: DataFrame) -> DataFrame:
     """Exact planned investment per snapshot and funding source (null source is its own group)."""
     return (
-        items.join(spine.select(*SNAPSHOT_KEY), SNAPSHOT_KEY, "left_semi")
+        items.join(shuffled(spine.select(*SNAPSHOT_KEY)), SNAPSHOT_KEY, "left_semi")
         .groupBy("ingestion_id", "project_id", "funding_source_name")
         .agg(
             F.sum("amount").alias("planned_investment_amount"),
@@ -210,7 +210,7 @@ def project_locations(geometries: DataFrame, spine: DataFrame) -> DataFrame:
 
 def in_scope_items(items: DataFrame, spine: DataFrame) -> DataFrame:
     """Child items whose record belongs to an in-scope project snapshot."""
-    return items.join(spine.select(*SNAPSHOT_KEY), SNAPSHOT_KEY, "left_semi")
+    return items.join(shuffled(spine.select(*SNAPSHOT_KEY)), SNAPSHOT_KEY, "left_semi")
 
 
 def dim_organization(spine: DataFrame, participants: DataFrame) -> DataFrame:
@@ -252,7 +252,7 @@ def bridge_project_axis_type(axis_items: DataFrame, spine: DataFrame) -> DataFra
     return (
         in_scope_items(axis_items, spine)
         .select(*SNAPSHOT_KEY, "position", axis_type_key().alias("axis_type_key"))
-        .join(_snapshot_cols(spine), SNAPSHOT_KEY)
+        .join(shuffled(_snapshot_cols(spine)), SNAPSHOT_KEY)
     )
 
 
@@ -301,7 +301,7 @@ def dim_funding_source(investments: DataFrame) -> DataFrame:
 
 
 def _bridge(items: DataFrame, spine: DataFrame, *cols) -> DataFrame:
-    return items.join(_snapshot_cols(spine), SNAPSHOT_KEY).select(*SNAPSHOT_KEY, "project_snapshot_key", *cols)
+    return items.join(shuffled(_snapshot_cols(spine)), SNAPSHOT_KEY).select(*SNAPSHOT_KEY, "project_snapshot_key", *cols)
 
 
 def dim_location(locations: DataFrame) -> DataFrame:

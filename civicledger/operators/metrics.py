@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from civicledger.operators.current import IN_EXECUTION
 from civicledger.operators.ranking import global_row_number
+from civicledger.operators.skew import shuffled
 
 
 def _geometry_places(locations: DataFrame) -> DataFrame:
@@ -66,11 +67,11 @@ def active_over_80_by_municipality(market: DataFrame, locations: DataFrame, exec
     active = (
         market.filter(F.col("source_status") == IN_EXECUTION)
         .select("project_id")
-        .join(executions.filter(F.col("percentage") > 80).select("project_id"), "project_id", "left_semi")
+        .join(shuffled(executions.filter(F.col("percentage") > 80).select("project_id")), "project_id", "left_semi")
         .withColumn("_hit", F.lit(1))
     )
     return (
-        places.join(active, "project_id", "left")
+        places.join(shuffled(active), "project_id", "left")
         .groupBy("municipality_name")
         .agg(F.count_distinct(F.when(F.col("_hit") == 1, F.col("project_id"))).alias("project_count"))
     )

@@ -10,7 +10,8 @@ grows by the salt factor only, never with the data.
 
 The repeated side is always shuffled.  Spark estimates its size without the
 repetition, so it would broadcast, through the driver's memory, a table many
-times as large as its limit for broadcasts.
+times as large as its limit for broadcasts.  Other tables with a row or more
+per project need the same where they are joined: see :func:`shuffled`.
 """
 
 from __future__ import annotations
@@ -21,6 +22,15 @@ from pyspark.sql import functions as F
 DEFAULT_SALTS = 16
 
 
+def shuffled(df: DataFrame) -> DataFrame:
+    """``df`` as one side of a join that shuffles both, for tables that grow with the landed records.
+
+    Spark judges a written table by its compressed files.  In the driver's memory its rows take many times that, and
+    jobs that run at once each hold a copy.
+    """
+    return df.hint("merge")
+
+
 def salted_join(
     large: DataFrame, small: DataFrame, on: list[str], spread_by: str, salts: int = DEFAULT_SALTS, how: str = "inner"
 ) -> DataFrame:
@@ -29,4 +39,4 @@ def salted_join(
         raise ValueError("salted joins keep every large-side row once: use inner or left")
     salted_large = large.withColumn("_salt", F.pmod(F.xxhash64(F.col(spread_by)), F.lit(salts)))
     salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint"))))
-    return salted_large.join(salted_small.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    return salted_large.join(shuffled(salted_small), [*on, "_salt"], how).drop("_salt")

@@ -33,6 +33,7 @@ from civicledger.functions import (
     json_text,
     normalize_text,
 )
+from civicledger.operators.skew import shuffled
 
 _RAW_COLUMNS = ("ingestion_id", "page_number", "record_index", "record_hash", "fetched_at")
 
@@ -330,7 +331,7 @@ def stg_physical_execution(raw_execution: DataFrame) -> DataFrame:
     counts = parsed.groupBy(*key).agg(F.count(F.lit(1)).alias("source_record_count"))
     counts = counts.select(*[F.col(k).alias(f"_c{k}") for k in key], "source_record_count")
     kept = keep_latest(parsed, [F.col(k) for k in key], _latest_by_hash()).join(
-        counts, [F.col(k).eqNullSafe(F.col(f"_c{k}")) for k in key]
+        shuffled(counts), [F.col(k).eqNullSafe(F.col(f"_c{k}")) for k in key]
     )
     return kept.select(
         "ingestion_id",

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import decimal
 import random
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from civicledger.operators import metrics
 from civicledger.operators.ranking import global_row_number
+from civicledger.plans import jobs
 
 
 def test_global_row_number_matches_sorting(spark):
@@ -98,3 +101,24 @@ def test_salted_join_does_not_broadcast_the_repeated_side(spark):
     joined = salted_join(large, small, ["project_id"], "source_record_hash")
     assert "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString()
     assert joined.count() == 1000
+
+
+def test_items_of_projects_are_shuffled_to_their_snapshots(spark):
+    from civicledger.operators import gold
+
+    pins = spark.sql("select 'r' ingestion_id, 'p' project_id, 1 position, 'pin' pin_name, 1.0 latitude, 2.0 longitude")
+    spine = spark.sql("select 'r' ingestion_id, 'p' project_id, 'k' project_snapshot_key")
+    for joined in (gold.bridge_project_pin(pins, spine), gold.in_scope_items(pins, spine)):
+        assert "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString()
+        assert joined.count() == 1
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        "active_over_80_by_municipality",
+    ],
+)
+def test_nothing_is_broadcast_by_project_or_record(spark, sf001, query):
+    plan = getattr(jobs, query)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"BroadcastHashJoin \[[^\]]*(?:project_id|record_hash)[^\]]*\]", plan) == []
