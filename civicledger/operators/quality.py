@@ -17,6 +17,7 @@ from civicledger.functions import clean_text, json_text, sentinel
 from civicledger.operators.audit import RUN_STATES
 from civicledger.operators.current import IN_EXECUTION
 from civicledger.operators.gold import SCOPE_NATURE, SCOPE_SPECIES, SCOPE_UF
+from civicledger.operators.skew import shuffled
 
 DEC = "decimal(38,6)"
 _SNAP = ["ingestion_id", "project_id"]
@@ -119,7 +120,7 @@ def dq_snapshot_relationships(
     parents = spine.select(*_SNAP)
     return _union(
         [
-            child.select(*_SNAP).join(parents, _SNAP, "left_anti").select(F.lit(name).alias("failure_type"), *_SNAP)
+            child.select(*_SNAP).join(shuffled(parents), _SNAP, "left_anti").select(F.lit(name).alias("failure_type"), *_SNAP)
             for name, child in (
                 ("planned_investment", investments),
                 ("location", locations),
