@@ -386,7 +386,7 @@ def rows_with_attributes(facts: DataFrame, raw: DataFrame, attributes, current:
     ``attributes`` reads them from the landed rows; only those of the current load are parsed.
     """
     return of_current(facts, current).join(
-        attributes(of_current(raw, current)), ["ingestion_id", "source_record_hash"], "left"
+        shuffled(attributes(of_current(raw, current))), ["ingestion_id", "source_record_hash"], "left"
     )
 
 
