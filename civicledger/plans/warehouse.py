@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from civicledger.functions import normalize_text
 from civicledger.operators import comparison, gold, history, items, organizations, profiling, staging
 from civicledger.operators import current as cur
+from civicledger.operators.skew import shuffled
 from civicledger.sources import RAW_TABLES, RawInputs
 
 
@@ -233,7 +234,8 @@ class Warehouse:
             return [F.col(name), F.when(F.col(name).isNull(), F.col("source_record_hash")).alias("instead")]
 
         def by_source_text(rows: DataFrame, raw: str, id_member: str) -> DataFrame:
-            return rows.join(staging.source_identity(self.raw[raw], id_member), ["ingestion_id", "source_record_hash"])
+            identity = staging.source_identity(self.raw[raw], id_member)
+            return rows.join(shuffled(identity), ["ingestion_id", "source_record_hash"])
 
         study = [F.col("project_id"), F.col("study_type"), normalize_text(F.col("study_specification")).alias("specification")]
         source_texts = [F.col("project_text"), F.col("id_text")]
