@@ -86,7 +86,7 @@ def top_project_by_municipality(market: DataFrame, locations: DataFrame) -> Data
     """Per municipality, the located project with the largest planned investment (nulls last, then id)."""
     amount = F.col("planned_investment_amount")
     cands = _geometry_places(locations).join(
-        market.select("project_id", "project_name", "planned_investment_amount"), "project_id"
+        shuffled(market.select("project_id", "project_name", "planned_investment_amount")), "project_id"
     )
     best = cands.groupBy("municipality_name").agg(
         _best(
