@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicledger.functions.canonical_json import value_as_written
+from civicledger.operators.skew import shuffled
 
 # Ship this module's code with its tasks, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -159,7 +160,7 @@ def unreadable_values(tables: Mapping[str, DataFrame], raw: DataFrame) -> DataFr
     rows = reduce(DataFrame.unionByName, [_untyped(name, table) for name, table in tables.items()])
     payloads = raw.select(*key, "payload").dropDuplicates(key).withColumn("v", F.try_parse_json("payload"))
     filled = (
-        rows.join(payloads, key)
+        rows.join(shuffled(payloads), key)
         .select("table_name", "ingestion_id", "payload", "v", F.explode("missing").alias("m"))
         .filter(F.trim(F.try_variant_get("v", F.col("m.path"), "string")) != "")
     )

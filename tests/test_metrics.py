@@ -122,6 +122,7 @@ def test_items_of_projects_are_shuffled_to_their_snapshots(spark):
         "project_carryover_totals_current",
         "resource_changes",
         "top_project_by_municipality",
+        "unreadable_values",
     ],
 )
 def test_nothing_is_broadcast_by_project_or_record(spark, sf001, query):
