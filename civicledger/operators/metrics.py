@@ -158,8 +158,8 @@ def child_counts_by_organization(market: DataFrame, contracts: DataFrame, partic
     p = participants.groupBy("project_id").agg(F.count_distinct("organization_key").alias("_participants"))
     return (
         market.select("project_id", "organization_name")
-        .join(c, "project_id", "left")
-        .join(p, "project_id", "left")
+        .join(shuffled(c), "project_id", "left")
+        .join(shuffled(p), "project_id", "left")
         .groupBy("organization_name")
         .agg(F.sum("_contracts").alias("contract_count"), F.sum("_participants").alias("participant_count"))
     )
