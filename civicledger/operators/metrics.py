@@ -150,7 +150,7 @@ def max_contract_by_organization(market: DataFrame, contracts: DataFrame) -> Dat
 def contract_and_commitment_per_project(contracts: DataFrame, commitments: DataFrame) -> DataFrame:
     c = contracts.groupBy("project_id").agg(F.max("global_value").alias("max_contract_value"))
     m = commitments.groupBy("project_id").agg(F.sum("committed").alias("committed_total"))
-    return c.join(m, "project_id")
+    return c.join(shuffled(m), "project_id")
 
 
 def child_counts_by_organization(market: DataFrame, contracts: DataFrame, participants: DataFrame) -> DataFrame:
