@@ -180,7 +180,7 @@ def dq_silver_gold_reconcile(
     )
     s_count = silver_projects.groupBy("ingestion_id").agg(F.count(F.lit(1)).alias("s"))
     s_sum = (
-        investment_items.join(silver_projects, _SNAP, "left_semi")
+        investment_items.join(shuffled(silver_projects), _SNAP, "left_semi")
         .groupBy("ingestion_id")
         .agg(F.sum("amount").alias("s"))
     )
