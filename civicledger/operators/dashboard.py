@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from civicledger.functions import NOT_INFORMED, blank_to_null, label, strip_outer_whitespace, utc_date
 from civicledger.operators.current import IN_EXECUTION
 from civicledger.operators.ranking import grouped_row_number
+from civicledger.operators.skew import shuffled
 
 # Planned-investment bands: (inclusive upper bound, label), then the label above the last bound.
 INVESTMENT_BANDS = (
@@ -140,7 +141,7 @@ def filter_projects(
         located = locations.filter(label(F.col("municipality_name")).isin(*sorted(f.municipality))).select(
             "project_id"
         )
-        out = out.join(located, "project_id", "left_semi")
+        out = out.join(shuffled(located), "project_id", "left_semi")
     return out.select("project_id")
 
 
@@ -150,12 +151,12 @@ def filtered_kpis(
     """Headline figures of the filtered set, as one row (0 counts for an empty set)."""
     f = filters or DashboardFilters()
     chosen = filter_projects(market, locations, current, f)
-    projects = market.join(chosen, "project_id", "left_semi").agg(
+    projects = market.join(shuffled(chosen), "project_id", "left_semi").agg(
         F.count(F.lit(1)).alias("project_count"),
         F.sum("planned_investment_amount").alias("planned_investment_amount"),
         F.count_if(F.col("source_status") == IN_EXECUTION).alias("execution_project_count"),
     )
-    geo = locations.filter(F.col("row_type") == "geometry").join(chosen, "project_id", "left_semi")
+    geo = locations.filter(F.col("row_type") == "geometry").join(shuffled(chosen), "project_id", "left_semi")
     if f.municipality:
         geo = geo.filter(label(F.col("municipality_name")).isin(*sorted(f.municipality)))
     municipalities = geo.agg(F.count_distinct("ibge_code")).scalar()
