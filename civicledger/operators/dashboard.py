@@ -172,7 +172,7 @@ def filtered_status_counts(
     market: DataFrame, locations: DataFrame, current: DataFrame, filters: DashboardFilters | None = None
 ) -> DataFrame:
     chosen = filter_projects(market, locations, current, filters)
-    counts = market.join(chosen, "project_id", "left_semi").groupBy("source_status").agg(
+    counts = market.join(shuffled(chosen), "project_id", "left_semi").groupBy("source_status").agg(
         F.count(F.lit(1)).alias("project_count")
     )
     # The status list is small (one row per distinct status), so one ordered window is fine.

@@ -127,6 +127,7 @@ def test_items_of_projects_are_shuffled_to_their_snapshots(spark):
         "contract_and_commitment_per_project",
         "dq_silver_gold_reconcile",
         "filtered_kpis",
+        "filtered_status_counts",
     ],
 )
 def test_nothing_is_broadcast_by_project_or_record(spark, sf001, query):
