@@ -20,11 +20,20 @@ from civicledger.llm.packing import pack_documents
 from civicledger.sources.tables import read_table
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Hands texts to the Python workers in batches of about 4 MB for the rest of the session.
+
+    Spark's limit of 64 MB holds for each task, and a batch has a copy in the executor's JVM and in the worker.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without a language: null texts and texts without letters.
 
     A corpus without labels gives no profiles to compare with; its texts with letters stay.
     """
+    limit_batches(spark)
     predicted = identify_language(docs, learn_profiles(docs))
     return predicted.filter(~F.col("lang_pred").eqNullSafe(UNKNOWN)).select(docs.columns)
 
@@ -36,6 +45,7 @@ def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def keep_one_of_similar_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group linked by 80 % of five-word shingles in common."""
+    limit_batches(spark)
     return drop_similar_documents(docs, width=5, percent=80)
 
 
@@ -46,6 +56,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenises all documents and places them in sequences of 2048 tokens."""
+    limit_batches(spark)
     return pack_documents(docs)
 
 

@@ -1,3 +1,4 @@
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,3 +60,16 @@ def test_whole_run_and_empty_table(spark, docs, tmp_path):
     docs.limit(0).write.parquet(str(tmp_path / "empty" / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path / "full")).count() > 0
     assert corpus_pipeline.run(spark, str(tmp_path / "empty")).count() == 0
+
+
+@pytest.mark.parametrize("stage", ["keep_known_languages", "keep_one_of_similar_texts", "pack_into_sequences"])
+def test_texts_reach_the_workers_in_small_batches(spark, docs, stage):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["n_bytes"])
+
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    getattr(corpus_pipeline, stage)(spark, docs.limit(0), "")
+    texts = spark.range(0, 9000, 1, 1).select(F.repeat(F.lit("x"), 1000).alias("text"))
+    found = [r.n_bytes for r in texts.mapInArrow(sizes, "n_bytes long").collect()]
+    assert sum(found) > 9_000_000 and max(found) < 5_000_000
