@@ -380,27 +380,32 @@ NULLABLE_KEY_COLUMNS = {("fct_planned_investment", "funding_source_name")}
 
 
 def dq_unique_keys(w) -> DataFrame:
-    """Rows ``(table_name, check, key_value, row_count)`` for duplicated or null declared keys."""
+    """Rows ``(table_name, check, key_value, row_count)`` for duplicated or null declared keys.
+
+    Each table is read and grouped once for both checks.
+    """
     parts = []
     for table, cols in DECLARED_KEYS.items():
-        df = getattr(w, table)
-        key_text = F.concat_ws("||", *[sentinel(F.col(c)) for c in cols])
+        required = [F.col(c) for c in cols if (table, c) not in NULLABLE_KEY_COLUMNS]
+        repeated = F.when(F.col("row_count") > 1, F.lit("unique"))
+        has_null = F.when(reduce(lambda a, b: a | b, [c.isNull() for c in required]), F.lit("not_null"))
         parts.append(
-            df.groupBy(*cols)
+            getattr(w, table)
+            .groupBy(*cols)
             .agg(F.count(F.lit(1)).alias("row_count"))
-            .filter(F.col("row_count") > 1)
-            .select(F.lit(table).alias("table_name"), F.lit("unique").alias("check"), key_text.alias("key_value"), "row_count")
-        )
-        required = [c for c in cols if (table, c) not in NULLABLE_KEY_COLUMNS]
-        if required:
-            null_any = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required])
-            parts.append(
-                df.filter(null_any)
-                .groupBy(key_text.alias("key_value"))
-                .agg(F.count(F.lit(1)).alias("row_count"))
-                .select(F.lit(table).alias("table_name"), F.lit("not_null").alias("check"), "key_value", "row_count")
+            .filter(repeated.isNotNull() | has_null.isNotNull())
+            .withColumn("check", F.explode(F.array_compact(F.array(repeated, has_null))))
+            .select(
+                F.lit(table).alias("table_name"),
+                "check",
+                F.concat_ws("||", *[sentinel(F.col(c)) for c in cols]).alias("key_value"),
+                # Different keys may have one text: null keys are counted by text, repeated ones each for itself.
+                F.when(F.col("check") == "unique", F.to_json(F.struct(*cols))).alias("key"),
+                "row_count",
             )
-    return _union(parts)
+        )
+    counted = _union(parts).groupBy("table_name", "check", "key_value", "key").agg(F.sum("row_count").alias("row_count"))
+    return counted.drop("key")
 
 
 def dq_not_null(df: DataFrame, table: str, columns: list[str]) -> DataFrame:

@@ -6,7 +6,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from civicledger.operators.quality import dq_integrity_suite, modelled_tables
+from civicledger.functions.columns import MISSING
+from civicledger.operators.quality import DECLARED_KEYS, dq_integrity_suite, dq_unique_keys, modelled_tables
 from civicledger.plans import jobs
 from civicledger.plans.warehouse import Warehouse
 
@@ -66,3 +67,24 @@ def test_landed_tables_have_only_known_faults(spark, data_root, folder):
     # The source itself holds percentages above 100 and pins that lie off the map.
     off_the_map = {f"{table}: {c}" for table in ("dim_pin", "bridge_project_pin") for c in ("latitude between -90 and 90", "longitude between -180 and 180")}
     assert found <= {"fct_physical_execution: percentage between 0 and 100"} | off_the_map
+
+
+def test_repeated_and_null_keys_are_found_with_one_shuffle_of_each_table(spark):
+    def keys(table, *rows):
+        columns = DECLARED_KEYS[table]
+        return spark.createDataFrame(list(rows), ", ".join(f"{c} string" for c in columns))
+
+    tables = {table: keys(table) for table in DECLARED_KEYS}
+    tables["stg_contract"] = keys("stg_contract", ("r", "a"), ("r", "a"), ("r", "b"), (None, "c"), ("s", None), ("s", None))
+    tables["fct_planned_investment"] = keys("fct_planned_investment", ("r", "p", None), ("r", "q||x", "y"), ("r", "q", "x||y"))
+    tables["dim_ppa"] = keys("dim_ppa", (None,), ("k",))
+    found = dq_unique_keys(SimpleNamespace(**tables))
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("dim_ppa", "not_null", MISSING, 1),
+        ("stg_contract", "not_null", f"{MISSING}||c", 1),
+        ("stg_contract", "not_null", f"s||{MISSING}", 2),
+        ("stg_contract", "unique", "r||a", 2),
+        ("stg_contract", "unique", f"s||{MISSING}", 2),
+    ]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("LogicalRDD") + plan.count("ExistingRDD") + plan.count("LocalTableScan") == len(DECLARED_KEYS)
