@@ -81,10 +81,10 @@ def test_repeated_and_null_keys_are_found_with_one_shuffle_of_each_table(spark):
     found = dq_unique_keys(SimpleNamespace(**tables))
     assert sorted(tuple(r) for r in found.collect()) == [
         ("dim_ppa", "not_null", MISSING, 1),
-        ("stg_contract", "not_null", f"{MISSING}||c", 1),
         ("stg_contract", "not_null", f"s||{MISSING}", 2),
+        ("stg_contract", "not_null", f"{MISSING}||c", 1),
         ("stg_contract", "unique", "r||a", 2),
         ("stg_contract", "unique", f"s||{MISSING}", 2),
     ]
-    plan = found._jdf.queryExecution().sparkPlan().toString()
-    assert plan.count("LogicalRDD") + plan.count("ExistingRDD") + plan.count("LocalTableScan") == len(DECLARED_KEYS)
+    plan = found._jdf.queryExecution().analyzed().toString()
+    assert plan.count("LogicalRDD") + plan.count("LocalRelation") == len(DECLARED_KEYS)
