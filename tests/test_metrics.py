@@ -130,6 +130,7 @@ def test_items_of_projects_are_shuffled_to_their_snapshots(spark):
         "filtered_status_counts",
         "project_participant_current",
         "contract_count_current",
+        "dq_view_grain",
     ],
 )
 def test_nothing_is_broadcast_by_project_or_record(spark, sf001, query):
