@@ -133,6 +133,7 @@ def test_items_of_projects_are_shuffled_to_their_snapshots(spark):
         "dq_view_grain",
         "project_commitment_totals_current",
         "project_coverage_current",
+        "project_location_rows",
     ],
 )
 def test_nothing_is_broadcast_by_project_or_record(spark, sf001, query):
