@@ -137,6 +137,7 @@ def test_items_of_projects_are_shuffled_to_their_snapshots(spark):
         "project_participants",
         "project_ppa_current",
         "projects_by_registration_year",
+        "registration_period_projects",
     ],
 )
 def test_nothing_is_broadcast_by_project_or_record(spark, sf001, query):
