@@ -38,7 +38,7 @@ FREQUENT = 4  # documents from which on a shingle's frequency is noted
 MOST_FREQUENT_LISTED = 500_000  # of these shingles, so many at most are sent to the tasks; the others count as rare
 FILTER_WORDS = 1 << 21  # 64-bit words (16 MB) of the filter that leaves out shingles found in one set only
 MOST_BROADCAST = 500_000  # ids sent to every task instead of being joined by a shuffle
-FAMILY_PERCENT = 50  # of the union in common with a leader, from which on a document belongs to its family
+FAMILY_PERCENT = 10  # of the union in common with a leader, from which on a document belongs to its family
 FAMILY_ROUNDS = 2  # times that members look for a closer one to link to before all that are left are paired
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
 
@@ -173,7 +173,10 @@ class RepeatedShingles:
 
 
 def prefix_index(sets: DataFrame, percent: int) -> DataFrame:
-    """``shingle, node, n, required, common``: one row for each shingle of each prefix that other sets may have."""
+    """``shingle, node, n, required, common``: one row for each shingle of each prefix that other sets may have.
+
+    It is written at once, so that the driver need not keep what it sent to the tasks.
+    """
     repeated = sets.sparkSession.sparkContext.broadcast(RepeatedShingles(sets))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,7 +199,9 @@ def prefix_index(sets: DataFrame, percent: int) -> DataFrame:
 
     columns = "node long, n long, prefix array<bigint>, required int, common float"
     chosen = sets.select("node", "n", "noted").mapInArrow(prefixes, columns)
-    return chosen.select(F.explode("prefix").alias("shingle"), "node", "n", "required", "common")
+    index = written(chosen.select(F.explode("prefix").alias("shingle"), "node", "n", "required", "common"), "shingle-index")
+    repeated.destroy()
+    return index
 
 
 def compared(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -352,7 +357,8 @@ def candidates_by_prefix(shared: DataFrame, family_rows: DataFrame, sets: DataFr
     seeking = mixed.filter("seeks").drop("seeks")
     seeking = seeking.select("shingle", *[F.col(c).alias(f"{c}_b") for c in seeking.columns if c != "shingle"])
     # The leader has no row of its own in the family: it was compared with all members.
-    enough_inside = F.coalesce(enough(most_inside(), F.col("n"), F.col("n_b"), percent), F.lit(False))
+    both_members = F.col("inside").isNotNull() & F.col("inside_b").isNotNull()
+    enough_inside = both_members & enough(most_inside(), F.col("n"), F.col("n_b"), percent)
     pairs = seeking.join(mixed, "shingle").filter(
         can_be_similar(F.col("n"), F.col("bits"), F.col("n_b"), F.col("bits_b"), percent)
         & F.expr("component <> component_b and (not seeks or node > node_b)")
@@ -388,7 +394,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         ),
         "shingle-sets",
     )
-    index = written(prefix_index(sets, percent), "shingle-index")
+    index = prefix_index(sets, percent)
     leaders = (
         index.groupBy("shingle")
         .agg(F.count("*").alias("n_nodes"), F.max(F.struct("common", "node"))["node"].alias("leader"))
@@ -396,12 +402,12 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         .select("shingle", "leader")
     )
     shared = written(index.join(leaders, "shingle"), "shared-shingles")
-    # Near copies share a good part of their prefixes; what shares less is left to the exact join.
+    # Copies that have grown far apart share few prefix shingles; outside the family they would meet all its members.
     followed = (
         shared.filter("node <> leader")
-        .groupBy("node", "leader", "n")
+        .groupBy("node", "leader", "required")
         .count()
-        .filter(F.col("count") * 300 >= (100 - percent) * F.col("n"))
+        .filter("2 * count >= required")
         .groupBy("node")
         .agg(F.max(F.struct("count", "leader"))["leader"].alias("leader"))
         .select(F.col("node").alias("a"), F.col("leader").alias("b"))

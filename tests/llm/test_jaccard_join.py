@@ -72,15 +72,15 @@ def test_components_equal_brute_force(spark, width, percent):
     assert got == brute(rows, width, percent)
 
 
-def family(seed, size, edits, of_copies=0.3):
+def family(seed, size, edits, of_copies=0.3, n_words=150, rates=(0.005, 0.02, 0.04)):
     """Copies of one made-up original, a share of them ``of_copies``; ``edits`` are substitute, delete, insert."""
     rng = random.Random(seed)
     vocabulary = [f"w{i}" for i in range(5000)]
-    texts = [rng.choices(vocabulary, k=150)]
+    texts = [rng.choices(vocabulary, k=n_words)]
     for _ in range(size):
         base = texts[0] if rng.random() >= of_copies else rng.choice(texts)
         words = []
-        rate = rng.choice([0.005, 0.02, 0.04])
+        rate = rng.choice(rates)
         for word in base:
             edit = rng.choice(edits) if rng.random() < rate else None
             words += [rng.choice(vocabulary)] if edit == "substitute" else [] if edit == "delete" else [word]
@@ -98,6 +98,20 @@ def test_copies_that_grew_apart_equal_brute_force(spark, edits):
     assert 5 < len({component for _, _, component in expected}) < 200
 
 
+def test_long_copies_that_grew_far_apart_are_not_compared_with_all_others(spark, monkeypatch):
+    counts = []
+
+    def counted(pairs, *args):
+        counts.append(pairs.count())
+        return compared(pairs, *args)
+
+    monkeypatch.setattr(jaccard_join, "compared", counted)
+    copies = family(4, 160, ["substitute"], of_copies=0, n_words=1000, rates=(0.005, 0.1))
+    found = similar_documents(spark.createDataFrame(copies, "doc_id long, text string"), 5, 80)
+    assert sorted(map(tuple, found.select("doc_id", "n_shingles", "component_id").collect()), key=repr) == brute(copies, 5, 80)
+    assert sum(counts) < 5 * len(copies)
+
+
 def test_texts_compared_grow_with_a_family_and_not_with_its_square(spark, monkeypatch):
     counts = []
 
